@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import compare_with_sql
+from support import compare_with_sql
 from loanlens.operators import features as feat
 from loanlens.plans import feature_jobs as jobs
 from loanlens.reference_sql import sql_text
