@@ -1,8 +1,8 @@
 -- Fourteen bureau-credit features per client (NaN amounts are missing).
 WITH b AS (
   SELECT SK_ID_CURR, SK_ID_BUREAU, CREDIT_ACTIVE, CREDIT_DAY_OVERDUE, DAYS_CREDIT,
-         CASE WHEN isnan(AMT_CREDIT_SUM) THEN NULL ELSE AMT_CREDIT_SUM END AS amt,
-         CASE WHEN isnan(AMT_CREDIT_SUM_DEBT) THEN NULL ELSE AMT_CREDIT_SUM_DEBT END AS debt
+         CASE WHEN (CAST(AMT_CREDIT_SUM AS VARCHAR) LIKE '%nan') THEN NULL ELSE AMT_CREDIT_SUM END AS amt,
+         CASE WHEN (CAST(AMT_CREDIT_SUM_DEBT AS VARCHAR) LIKE '%nan') THEN NULL ELSE AMT_CREDIT_SUM_DEBT END AS debt
   FROM bureau WHERE SK_ID_CURR IS NOT NULL
 )
 SELECT SK_ID_CURR,

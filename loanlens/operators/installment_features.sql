@@ -6,10 +6,10 @@ WITH loans AS (
 ),
 i AS (
   SELECT SK_ID_PREV,
-         CASE WHEN isnan(DAYS_INSTALMENT) THEN NULL ELSE DAYS_INSTALMENT END AS due_day,
-         CASE WHEN isnan(DAYS_ENTRY_PAYMENT) THEN NULL ELSE DAYS_ENTRY_PAYMENT END AS pay_day,
-         CASE WHEN isnan(AMT_INSTALMENT) THEN NULL ELSE AMT_INSTALMENT END AS due_amt,
-         CASE WHEN isnan(AMT_PAYMENT) THEN NULL ELSE AMT_PAYMENT END AS paid_amt
+         CASE WHEN (CAST(DAYS_INSTALMENT AS VARCHAR) LIKE '%nan') THEN NULL ELSE DAYS_INSTALMENT END AS due_day,
+         CASE WHEN (CAST(DAYS_ENTRY_PAYMENT AS VARCHAR) LIKE '%nan') THEN NULL ELSE DAYS_ENTRY_PAYMENT END AS pay_day,
+         CASE WHEN (CAST(AMT_INSTALMENT AS VARCHAR) LIKE '%nan') THEN NULL ELSE AMT_INSTALMENT END AS due_amt,
+         CASE WHEN (CAST(AMT_PAYMENT AS VARCHAR) LIKE '%nan') THEN NULL ELSE AMT_PAYMENT END AS paid_amt
   FROM installments
 ),
 h AS (

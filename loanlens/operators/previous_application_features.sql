@@ -1,10 +1,10 @@
 -- Twelve earlier-application features per client; rows count as stored.
 WITH p AS (
   SELECT SK_ID_CURR, SK_ID_PREV, NAME_CONTRACT_STATUS, DAYS_DECISION,
-         CASE WHEN isnan(AMT_APPLICATION) THEN NULL ELSE AMT_APPLICATION END AS app_amt,
-         CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END AS credit_amt,
-         CASE WHEN isnan(AMT_DOWN_PAYMENT) THEN NULL ELSE AMT_DOWN_PAYMENT END AS down,
-         CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END AS goods
+         CASE WHEN (CAST(AMT_APPLICATION AS VARCHAR) LIKE '%nan') THEN NULL ELSE AMT_APPLICATION END AS app_amt,
+         CASE WHEN (CAST(AMT_CREDIT AS VARCHAR) LIKE '%nan') THEN NULL ELSE AMT_CREDIT END AS credit_amt,
+         CASE WHEN (CAST(AMT_DOWN_PAYMENT AS VARCHAR) LIKE '%nan') THEN NULL ELSE AMT_DOWN_PAYMENT END AS down,
+         CASE WHEN (CAST(AMT_GOODS_PRICE AS VARCHAR) LIKE '%nan') THEN NULL ELSE AMT_GOODS_PRICE END AS goods
   FROM previous_application WHERE SK_ID_CURR IS NOT NULL
 )
 SELECT SK_ID_CURR,
