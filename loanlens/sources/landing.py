@@ -70,3 +70,9 @@ def land_tables(tables: dict[str, DataFrame], landing: str) -> list[tuple[str, i
         write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), posixpath.join(landing, name))
         out.append((name, int(obs.get["rows"]), len(df.columns)))
     return out
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
