@@ -145,9 +145,12 @@ def loan_owners(previous: DataFrame) -> DataFrame:
     Ownership comes from ``previous_application`` only; the history tables'
     own client column is ignored.
     """
+    # Hash-partitioned on the loan key once: the distinct and the joins on the
+    # loan key then reuse that partitioning instead of shuffling again.
     return (previous
             .where(F.col(LOAN).isNotNull() & F.col(CLIENT).isNotNull())
             .select(LOAN, CLIENT)
+            .repartition(LOAN)
             .distinct())
 
 

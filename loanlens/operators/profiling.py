@@ -185,6 +185,18 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
                  f"{label} int, count bigint, pct double, neg_pos_ratio double")
 
 
+def class_weights(df: DataFrame, label: str = LABEL, key: str = CLIENT) -> DataFrame:
+    """Distinct clients per class and the weight for positives, negatives /
+    positives (null without positives). Re-sent copies of a client count once:
+    (client, label) pairs are deduplicated map-side before one small shuffle."""
+    pairs = df.where(F.col(key).isNotNull()).select(key, label).distinct()
+    counts = pairs.agg(F.count(F.when(F.col(label) == 0, 1)).alias("negatives"),
+                       F.count(F.when(F.col(label) == 1, 1)).alias("positives"))
+    return counts.select(
+        "negatives", "positives",
+        (F.col("negatives").cast("double") / F.nullif(F.col("positives"), F.lit(0))).alias("pos_weight"))
+
+
 def _long_values(df: DataFrame, variables: list[str], keep: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(v).alias("variable"), present(F.col(f"`{v}`").cast("double")).alias("value"))
                       for v in variables])

@@ -55,6 +55,11 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_balance(_app(spark, data_dir))
 
 
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight for positive labels in class-weighted training: negatives / positives."""
+    return profiling.class_weights(_app(spark, data_dir))
+
+
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.numeric_summary(read_table(spark, data_dir, "bureau"))
 

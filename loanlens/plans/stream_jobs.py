@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans.sampling_jobs import source_key
 from loanlens.session import workspace
-from loanlens.sources.tables import read_table, table_path
+from loanlens.sources.tables import read_table, stream_table
 from loanlens.streaming import jobs as streams
 
 
@@ -18,9 +18,7 @@ def stream_installment_features(spark: SparkSession, data_dir: str) -> DataFrame
     """
     streams.use_rocksdb_state(spark)
     previous = read_table(spark, data_dir, "previous_application")
-    schema = spark.read.parquet(table_path(data_dir, "installments")).schema
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
-        table_path(data_dir, "installments"))
+    rows = stream_table(spark, data_dir, "installments")
     table, checkpoint = streams.stream_paths(
         workspace(spark, "streams", "installment_features", source_key(data_dir)))
     streams.start_installment_stream(rows, previous, table, checkpoint).awaitTermination()

@@ -33,6 +33,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return trim_headers(spark.read.parquet(table_path(data_dir, name)))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table written by Spark) on its file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int = 1) -> DataFrame:
+    """One source table read as a stream of its Parquet files, at most
+    ``max_files_per_trigger`` files per micro-batch.
+
+    File streams watch folders: a table stored as a folder streams that
+    folder, a table stored as one file streams the data folder restricted to
+    that file name, so files added later under the same name pattern arrive
+    as new batches.
+    """
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return trim_headers(reader.parquet(path))
+    return trim_headers(reader.option("pathGlobFilter", posixpath.basename(path)).parquet(data_dir))
+
+
 def load_tables(spark: SparkSession, data_dir: str,
                 names: tuple[str, ...] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """A catalog of lazy frames by table name."""

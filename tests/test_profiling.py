@@ -14,7 +14,7 @@ from support import compare_with_sql, duck
 
 PROFILE_JOBS = [
     "table_overview", "column_info", "columns_by_type", "key_cardinality", "missing_report",
-    "missing_bands", "value_counts", "distinct_values", "class_balance", "numeric_summary",
+    "missing_bands", "value_counts", "distinct_values", "class_balance", "class_weights", "numeric_summary",
     "describe_by_label", "target_rate_by_category", "correlation_matrix", "target_correlations",
     "sentinel_report", "exceedance_report", "histogram", "box_stats", "bureau_eda_report",
 ]
