@@ -37,19 +37,43 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str,
     data = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     distinct = (data.groupBy(*groups, F.col(value).cast("double").alias("_v"))
                 .agg(F.count(F.lit(1)).alias("_c"))).cache()
-    stats = distinct.groupBy(*groups).agg(F.sum("_c").alias("_n"), F.min("_v").alias("_lo"),
-                                          F.max("_v").alias("_hi")).collect()
+    stats = distinct.groupBy(*groups).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"),
+                                          F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).collect()
+    spark = long.sparkSession
+    gschema = ", ".join(f"`{g}` {long.schema[g].dataType.simpleString()}" for g in groups)
     # target: (group key, rank) -> resolved value
+    resolved: dict[tuple, float] = {}
     windows: dict[tuple, list] = {}
+    small = [r for r in stats if r["_d"] <= FETCH_LIMIT]
+    if small:
+        # Groups with few distinct values are fetched whole (bounded by the
+        # limit per group) and their ranks read off directly.
+        keys = spark.createDataFrame([tuple(r[g] for g in groups) for r in small], gschema)
+        keys = F.broadcast(keys.select(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)]))
+        match = F.lit(True)
+        for i, g in enumerate(groups):
+            match = match & distinct[g].eqNullSafe(F.col(f"_k{i}"))
+        values: dict[tuple, list] = {}
+        for r in distinct.join(keys, match).select(*groups, "_v", "_c").collect():
+            values.setdefault(tuple(r[g] for g in groups), []).append((r["_v"], r["_c"]))
+        for r in small:
+            key = tuple(r[g] for g in groups)
+            ordered = sorted(values.get(key, []))
+            ranks = sorted({rank for f in fractions for rank in _rank_positions(int(r["_n"]), f)[:2]})
+            seen, i = 0, 0
+            for v, c in ordered:
+                seen += c
+                while i < len(ranks) and ranks[i] <= seen:
+                    resolved[(key, ranks[i])] = float(v)
+                    i += 1
     for r in stats:
+        if r["_d"] <= FETCH_LIMIT:
+            continue
         key = tuple(r[g] for g in groups)
         n = int(r["_n"])
         for f in fractions:
             for rank in _rank_positions(n, f)[:2]:
                 windows.setdefault((key, rank), [float(r["_lo"]), float(r["_hi"]), 0])
-    resolved: dict[tuple, float] = {}
-    spark = long.sparkSession
-    gschema = ", ".join(f"`{g}` {long.schema[g].dataType.simpleString()}" for g in groups)
     while windows:
         items = list(windows.items())
         tdf = spark.createDataFrame(

@@ -292,9 +292,12 @@ def calibration_curve(scored: DataFrame, n_bins: int = 10, label: str = LABEL,
 
 
 def class_weights(df: DataFrame, label: str = LABEL, key: str | None = "SK_ID_CURR") -> DataFrame:
-    """Negatives, positives and the positive-class weight ``negatives / positives``."""
-    rows = df.dropDuplicates([key]) if key else df
-    return (rows.agg(F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("negatives"),
-                     F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("positives"))
+    """Negatives, positives and the positive-class weight ``negatives / positives``
+    (null without positives). With a ``key``, re-sent copies of a client count
+    once: distinct (key, label) pairs are deduplicated map-side before one
+    small shuffle."""
+    rows = df.where(F.col(key).isNotNull()).select(key, label).distinct() if key else df
+    return (rows.agg(F.count(F.when(F.col(label) == 0, 1)).alias("negatives"),
+                     F.count(F.when(F.col(label) == 1, 1)).alias("positives"))
             .select("negatives", "positives",
                     F.try_divide(F.col("negatives").cast("double"), F.col("positives")).alias("pos_weight")))

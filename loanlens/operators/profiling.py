@@ -185,18 +185,6 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
                  f"{label} int, count bigint, pct double, neg_pos_ratio double")
 
 
-def class_weights(df: DataFrame, label: str = LABEL, key: str = CLIENT) -> DataFrame:
-    """Distinct clients per class and the weight for positives, negatives /
-    positives (null without positives). Re-sent copies of a client count once:
-    (client, label) pairs are deduplicated map-side before one small shuffle."""
-    pairs = df.where(F.col(key).isNotNull()).select(key, label).distinct()
-    counts = pairs.agg(F.count(F.when(F.col(label) == 0, 1)).alias("negatives"),
-                       F.count(F.when(F.col(label) == 1, 1)).alias("positives"))
-    return counts.select(
-        "negatives", "positives",
-        (F.col("negatives").cast("double") / F.nullif(F.col("positives"), F.lit(0))).alias("pos_weight"))
-
-
 def _long_values(df: DataFrame, variables: list[str], keep: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(v).alias("variable"), present(F.col(f"`{v}`").cast("double")).alias("value"))
                       for v in variables])
@@ -294,27 +282,32 @@ def t_test_by_label(df: DataFrame, variables: list[str] = KEY_VARIABLES, label:
                           "t double, p_value double, significant boolean")
 
 
-def _corr(a: Column, b: Column) -> Column:
-    """Pearson correlation over rows where both are present; NULL when
-    either side is constant there or there are fewer than two rows."""
-    a2 = F.when(b.isNotNull(), a)
-    b2 = F.when(a.isNotNull(), b)
-    return F.try_divide(F.covar_samp(a2, b2), F.stddev_samp(a2) * F.stddev_samp(b2))
+def _pairwise_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> list[tuple[int, float | None]]:
+    """``(n, corr)`` of each pair over the rows where both are present.
+
+    Each row is unfolded into one ``(pair, a, b)`` entry per pair and grouped
+    by pair: one scan, small expressions that stay in generated code, and a
+    map-side partial aggregate that leaves one row per pair and task to
+    shuffle. A pair with no complete row gets ``(0, None)``.
+    """
+    names = sorted({c for pair in pairs for c in pair})
+    short = {c: f"v{i}" for i, c in enumerate(names)}
+    vals = df.select(*[present(F.col(f"`{c}`").cast("double")).alias(short[c]) for c in names])
+    entries = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(short[a]).alias("a"), F.col(short[b]).alias("b"))
+                        for k, (a, b) in enumerate(pairs)])
+    complete = vals.select(F.inline(entries)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    got = {r["pair"]: (int(r["n"]), r["corr"]) for r in complete.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b")).alias("corr")).collect()}
+    return [got.get(k, (0, None)) for k in range(len(pairs))]
 
 
 def correlation_matrix(df: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, each over its complete rows."""
-    vals = {c: present(F.col(f"`{c}`").cast("double")) for c in columns}
-    exprs = []
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    for k, (a, b) in enumerate(pairs):
-        both = vals[a].isNotNull() & vals[b].isNotNull()
-        exprs.append(F.count(F.when(both, F.lit(1))).alias(f"n{k}"))
-        exprs.append(_corr(vals[a], vals[b]).alias(f"c{k}"))
-    row = df.agg(*exprs).first()
     got = {}
-    for k, (a, b) in enumerate(pairs):
-        got[(a, b)] = got[(b, a)] = (int(row[f"n{k}"]), row[f"c{k}"])
+    for (a, b), stats in zip(pairs, _pairwise_correlations(df, pairs)):
+        got[(a, b)] = got[(b, a)] = stats
     out = [(a, b, *got[(a, b)]) for a in columns for b in columns]
     return _rows(df, out, "col_a string, col_b string, n bigint, corr double")
 
@@ -324,14 +317,8 @@ def label_correlations(df: DataFrame, label: str = LABEL, exclude: tuple[str, ..
     """Each numeric column's correlation with the label, ranked by value
     descending (nulls last, ties by name)."""
     columns = [c for c in numeric_columns(df) if c != label and c not in exclude]
-    y = F.col(label).cast("double")
-    exprs = []
-    for k, c in enumerate(columns):
-        v = present(F.col(f"`{c}`").cast("double"))
-        exprs.append(F.count(F.when(v.isNotNull() & y.isNotNull(), 1)).alias(f"n{k}"))
-        exprs.append(_corr(v, y).alias(f"c{k}"))
-    row = df.agg(*exprs).first()
-    items = [(c, int(row[f"n{k}"]), row[f"c{k}"]) for k, c in enumerate(columns)]
+    stats = _pairwise_correlations(df, [(c, label) for c in columns])
+    items = [(c, n, r) for c, (n, r) in zip(columns, stats)]
     items.sort(key=lambda t: (t[2] is None, -(t[2] or 0.0), t[0]))
     if with_n:
         return _rows(df, [(i + 1, c, n, r) for i, (c, n, r) in enumerate(items)],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import cleaning, profiling
+from loanlens.operators import cleaning, evaluation, profiling
 from loanlens.plans.feature_jobs import feature_table
 from loanlens.sources.tables import SOURCE_TABLES, load_tables, read_table
 
@@ -57,7 +57,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight for positive labels in class-weighted training: negatives / positives."""
-    return profiling.class_weights(_app(spark, data_dir))
+    return evaluation.class_weights(_app(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ def build_session(app_name: str = "loanlens", master: str | None = None,
         builder = builder.master(master)
     builder = (builder
                .config("spark.ui.enabled", "false")
+               # Wide reports build hundreds of column expressions on the driver;
+               # recording the Python call site of each one costs milliseconds.
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -27,6 +27,7 @@ def spark():
                .appName("loanlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
                .config("spark.loanlens.workdir", os.path.join(work, "work"))

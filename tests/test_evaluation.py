@@ -94,3 +94,39 @@ def test_class_weights(spark):
     df = spark.createDataFrame([(1, 0), (1, 0), (2, 0), (3, 1)], "SK_ID_CURR long, TARGET int")
     row = evaluation.class_weights(df).first()
     assert (row.negatives, row.positives, row.pos_weight) == (2, 1, 2.0)
+
+
+def test_class_weights_without_positives(spark):
+    df = spark.createDataFrame([(1, 0), (2, 0), (None, 0)], "SK_ID_CURR long, TARGET int")
+    row = evaluation.class_weights(df).first()
+    assert (row.negatives, row.positives, row.pos_weight) == (2, 0, None)
+
+
+def _platt_loss(rows, a, b):
+    pos = sum(1 for _, y, s in rows if y == 1)
+    neg = len(rows) - pos
+    total = 0.0
+    for _, y, s in rows:
+        t = (pos + 1) / (pos + 2) if y == 1 else 1 / (neg + 2)
+        f = a * s + b
+        total += t * math.log1p(math.exp(f)) + (1 - t) * math.log1p(math.exp(-f))
+    return total
+
+
+def test_sigmoid_fit_is_the_optimum(spark):
+    rows = [(1, 0, 0.1), (2, 0, 0.2), (3, 1, 0.2), (4, 0, 0.3), (5, 1, 0.59), (6, 1, 0.8),
+            (7, 0, 0.05), (8, 0, 0.9), (9, None, 0.4)]
+    df = spark.createDataFrame(rows + [(10, 1, float("nan"))], "SK_ID_CURR long, TARGET int, score double")
+    a, b, loss = calibration.fit_sigmoid(df)
+    kept = [r for r in rows if r[1] is not None]
+    base = _platt_loss(kept, a, b)
+    for da, db in [(1e-5, 0), (-1e-5, 0), (0, 1e-5), (0, -1e-5)]:
+        assert _platt_loss(kept, a + da, b + db) >= base - 1e-12
+    assert loss == pytest.approx(base / len(kept), rel=1e-9)
+
+
+def test_sigmoid_fit_single_class(spark):
+    df = spark.createDataFrame([(1, 0, 0.1), (2, 0, 0.4), (3, 0, 0.7)], "SK_ID_CURR long, TARGET int, score double")
+    a, b, loss = calibration.fit_sigmoid(df)
+    q = [1 / (1 + math.exp(a * s + b)) for s in (0.1, 0.4, 0.7)]
+    assert all(v == pytest.approx(1 / 5, abs=1e-6) for v in q)

@@ -95,6 +95,22 @@ def test_quantiles_refine_past_fetch_limit(spark, monkeypatch):
         assert math.isclose(q, float(np.quantile(values, f)), rel_tol=1e-12)
 
 
+def test_quantiles_mix_small_and_refined_groups(spark, monkeypatch):
+    from loanlens.functions import quantiles
+    monkeypatch.setattr(quantiles, "FETCH_LIMIT", 50)
+    monkeypatch.setattr(quantiles, "BUCKETS", 8)
+    wide = [float(i % 313) * 0.25 for i in range(3000)]
+    few = [3.0, 1.0, 1.0, 2.0, 7.5]
+    rows = [("wide", v) for v in wide] + [(None, v) for v in few] + [("one", 4.0)]
+    rows += [("wide", float("nan")), (None, None)]
+    df = spark.createDataFrame(rows, "grp string, v double")
+    fractions = [0.25, 0.5, 0.75]
+    got = quantiles.exact_quantiles(df, ["grp"], "v", fractions)
+    for key, vals in [("wide", wide), (None, few), ("one", [4.0])]:
+        for f in fractions:
+            assert math.isclose(got[(key,)][f], float(np.quantile(vals, f)), rel_tol=1e-12)
+
+
 def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1, 0, 5.0), (2, 1, 5.0), (3, 0, 5.0)], "SK_ID_CURR long, TARGET int, c double")
     row = profiling.label_correlations(df).first()
