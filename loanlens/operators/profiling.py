@@ -423,8 +423,10 @@ def density_curve(df: DataFrame, column: str = "AMT_INCOME_TOTAL", points: int =
     """Gaussian kernel density on an even grid from min to max, Scott's
     bandwidth ``s * n^(-1/5)``, also scaled to a histogram's counts.
 
-    The grid is small and fixed, so the density at every grid point is one
-    aggregate column: the table is scanned once, with no join.
+    Values are first collapsed to distinct ``(value, count)`` rows (map-side
+    partial aggregates, so repeated amounts cost one kernel each); each
+    distinct value is then unfolded over the grid points and the weighted
+    kernels summed per point.
     """
     v = present(F.col(column).cast("double"))
     s = df.agg(F.count(v).alias("n"), F.stddev_samp(v).alias("sd"), F.min(v).alias("lo"),
@@ -439,13 +441,18 @@ def density_curve(df: DataFrame, column: str = "AMT_INCOME_TOTAL", points: int =
     else:
         h = sd * n ** (-0.2)
         norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-        data = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-        sums = data.agg(*[F.sum(F.exp(-0.5 * F.pow((F.lit(x) - F.col("_v")) / F.lit(h), 2))).alias(f"d{k}")
-                          for k, x in enumerate(xs)]).first()
+        counts = (df.select(v.alias("_v")).where(F.col("_v").isNotNull())
+                  .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
+        # The grid point x_k computed as in the Python list above.
+        x = F.lit(lo) + F.lit(hi - lo) * F.col("_k") / F.lit(points - 1)
+        kernel = F.col("_c") * F.exp(-0.5 * F.pow((x - F.col("_v")) / F.lit(h), 2))
+        unfolded = counts.select("_v", "_c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_k"))
+        sums = {r["_k"]: float(r["_d"]) for r in
+                unfolded.groupBy("_k").agg(F.sum(kernel).alias("_d")).collect()}
         scale = n * (hi - lo) / hist_bins
         rows = []
         for k in range(points):
-            d = float(sums[f"d{k}"]) * norm
+            d = sums[k] * norm
             rows.append((k, xs[k], d, d * scale))
     return _rows(df, rows, "point int, x double, density double, count_scaled double")
 
