@@ -44,7 +44,7 @@ class Tree:
                 continue
             x = X[:, f]
             if self.categorical[n]:
-                cat = np.clip(np.nan_to_num(x, nan=-1).astype(np.int64), -1, self.left_table.shape[1] - 1)
+                cat = np.clip(np.nan_to_num(x, nan=-1.0), -1, self.left_table.shape[1] - 1).astype(np.int64)
                 out[n] = np.where(cat >= 0, self.left_table[n, np.maximum(cat, 0)], False)
             else:
                 out[n] = x <= self.threshold[n]
@@ -59,7 +59,7 @@ class Tree:
             if not inner.any():
                 return self.value[idx]
             x = X[rows, np.where(inner, f, 0)]
-            cat = np.clip(np.nan_to_num(x, nan=-1).astype(np.int64), -1, self.left_table.shape[1] - 1)
+            cat = np.clip(np.nan_to_num(x, nan=-1.0), -1, self.left_table.shape[1] - 1).astype(np.int64)
             go_cat = np.where(cat >= 0, self.left_table[idx, np.maximum(cat, 0)], False)
             go_left = np.where(self.categorical[idx], go_cat, x <= self.threshold[idx])
             idx = np.where(inner, np.where(go_left, self.left[idx], self.right[idx]), idx)

@@ -77,10 +77,13 @@ def installment_state(installments: DataFrame, previous: DataFrame) -> DataFrame
 def start_installment_stream(installments: DataFrame, previous: DataFrame, table: str,
                              checkpoint: str, available_now: bool = True, **trigger) -> StreamingQuery:
     """Keep per-client instalment sums current in the streaming state and
-    append each batch's changed clients, tagged with the batch id, to ``table``."""
+    append each batch's changed clients, with their current features and the
+    batch id, to ``table``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+        (feat.installment_client_features(batch)
+         .withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("append").parquet(table))
 
     writer = (installment_state(installments, previous).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(append))
@@ -89,18 +92,18 @@ def start_installment_stream(installments: DataFrame, previous: DataFrame, table
 
 
 def current_installment_features(spark: SparkSession, table: str, previous: DataFrame) -> DataFrame:
-    """The instalment features now: each client's latest sums (a replayed
-    batch writes identical rows, so the latest batch decides), joined to
-    every client of ``previous_application`` (no rows: the defaults)."""
-    cols = CLIENT_SUMS + CLIENT_MAX + CLIENT_TOTALS
+    """The instalment features now: each client's row from the latest batch
+    that changed it (a replayed batch writes identical rows), and for every
+    other client of ``previous_application`` the features of no rows."""
+    cols = feat.INSTALLMENT_FEATURES
     latest = (spark.read.parquet(table).groupBy(CLIENT)
               .agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_s"))
               .select(CLIENT, *[F.col(f"_s.{c}").alias(c) for c in cols]))
     clients = feat.loan_owners(previous).select(CLIENT).distinct()
-    joined = clients.join(latest, CLIENT, "left").select(
-        CLIENT, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in CLIENT_SUMS],
-        *[F.col(c) for c in CLIENT_MAX + CLIENT_TOTALS])
-    return feat.installment_client_features(joined)
+    empty = clients.join(latest, CLIENT, "left_anti").select(
+        CLIENT, *[F.lit(0).cast("long").alias(c) for c in CLIENT_SUMS],
+        *[F.lit(None).cast("double").alias(c) for c in CLIENT_MAX + CLIENT_TOTALS])
+    return latest.unionByName(feat.installment_client_features(empty).select(CLIENT, *cols))
 
 
 def stream_paths(base: str) -> tuple[str, str]:
