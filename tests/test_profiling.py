@@ -115,3 +115,16 @@ def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1, 0, 5.0), (2, 1, 5.0), (3, 0, 5.0)], "SK_ID_CURR long, TARGET int, c double")
     row = profiling.label_correlations(df).first()
     assert row.column_name == "c" and row.corr is None
+
+
+def test_correlation_matrix_pairs_without_complete_rows(spark):
+    nan = float("nan")
+    df = spark.createDataFrame(
+        [(1.0, None, 2.0), (2.0, None, nan), (3.0, None, 7.0), (4.0, None, 1.0)], "a double, b double, c double")
+    got = {(r.col_a, r.col_b): (r.n, r.corr) for r in profiling.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert len(got) == 9
+    assert got[("a", "b")] == (0, None) and got[("b", "b")] == (0, None)
+    a, c = np.array([1.0, 3.0, 4.0]), np.array([2.0, 7.0, 1.0])
+    assert got[("a", "c")][0] == 3 and got[("c", "a")] == got[("a", "c")]
+    assert math.isclose(got[("a", "c")][1], float(np.corrcoef(a, c)[0, 1]), rel_tol=1e-12)
+    assert got[("a", "a")] == (4, pytest.approx(1.0))
