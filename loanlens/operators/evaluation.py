@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import zero_divide
+from loanlens.operators.ordering import round_metrics
 
 LABEL = "TARGET"
 SCORE = "score"
@@ -105,12 +106,16 @@ def threshold_sweep(scored: DataFrame, thresholds: list[float] = SWEEP_GRID,
 
 
 def operating_table(scored: DataFrame, thresholds: list[float] = OPERATING_GRID,
-                    label: str = LABEL, score: str = SCORE) -> DataFrame:
-    """False-positive rate, recall, precision and predicted positives per threshold."""
+                    label: str = LABEL, score: str = SCORE, places: int | None = None) -> DataFrame:
+    """False-positive rate, recall, precision and predicted positives per
+    threshold; the rates rounded half to even when ``places`` is given."""
     c = grid_confusion(scored, thresholds, label, score)
     r = _rates(c)
-    return c.select("threshold", r["fp_rate"].alias("fp_rate"), r["recall"].alias("recall"),
-                    r["precision"].alias("precision"), r["positives_pred"].alias("positives_pred"))
+    table = c.select("threshold", r["fp_rate"].alias("fp_rate"), r["recall"].alias("recall"),
+                     r["precision"].alias("precision"), r["positives_pred"].alias("positives_pred"))
+    if places is None:
+        return table
+    return round_metrics(table, places, ["fp_rate", "recall", "precision"])
 
 
 def threshold_shortlist(scored: DataFrame, thresholds: list[float] = SHORTLIST,

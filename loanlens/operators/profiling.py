@@ -154,15 +154,26 @@ def _unpivot_strings(df: DataFrame, columns: list[str], extra: list[str] | None
     return df.select(*extra, F.inline(pairs))
 
 
-def value_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Count and share of every non-null value of each string column."""
+def value_counts(df: DataFrame, columns: list[str] | None = None, top: int | None = None) -> DataFrame:
+    """Count and share of every non-null value of each string column; with
+    ``top``, only each column's ``top`` most frequent values (ties by value)."""
     columns = columns if columns is not None else string_columns(df)
     counts = (_unpivot_strings(df, columns).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
     totals = counts.groupBy("column_name").agg(F.sum("count").alias("_total"))
-    return (counts.join(F.broadcast(totals), "column_name")
-            .select("column_name", "value", "count",
-                    (F.col("count") / F.col("_total")).alias("share")))
+    shares = (counts.join(F.broadcast(totals), "column_name")
+              .select("column_name", "value", "count",
+                      (F.col("count") / F.col("_total")).alias("share")))
+    if top is None or not columns:
+        return shares
+    # One per-partition top-k per column (the shared counts are computed once
+    # and reused), never a window holding a whole column's values.
+    parts = [shares.where(F.col("column_name") == F.lit(c))
+             .orderBy(F.col("count").desc(), F.col("value").asc()).limit(top) for c in columns]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def distinct_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
