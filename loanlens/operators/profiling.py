@@ -166,14 +166,12 @@ def value_counts(df: DataFrame, columns: list[str] | None = None, top: int | Non
                       (F.col("count") / F.col("_total")).alias("share")))
     if top is None or not columns:
         return shares
-    # One per-partition top-k per column (the shared counts are computed once
-    # and reused), never a window holding a whole column's values.
-    parts = [shares.where(F.col("column_name") == F.lit(c))
-             .orderBy(F.col("count").desc(), F.col("value").asc()).limit(top) for c in columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # A row-number limit per column: Spark keeps each column's top values
+    # within every partition before the shuffle (a partial group limit), so
+    # no task ever holds all of a column's values.
+    order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
+    return (shares.withColumn("_r", F.row_number().over(order))
+            .where(F.col("_r") <= top).drop("_r"))
 
 
 def distinct_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
