@@ -7,12 +7,16 @@ score is missing are left out.
 Threshold tables take one scan: each row is put in the bucket of the
 number of grid thresholds at or below its score, and the at-most-K+1
 bucket counts are summed from the top. ROC needs running sums over the
-distinct scores; those are computed inside score-range buckets with
-broadcast bucket offsets, so no window ever sees the whole scored set.
+distinct scores; those are computed inside equal-size score ranges (cut at
+approximate quantiles) with broadcast range offsets, so no window ever sees
+the whole scored set.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -193,19 +197,21 @@ def per_score_counts(scored: DataFrame, label: str = LABEL, score: str = SCORE)
                  F.sum(1 - F.col("_y")).cast("long").alias("_neg")))
 
 
-def _running_from_top(per_score: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
+def _running_from_top(per_score: DataFrame, buckets: int | None = None) -> DataFrame:
     """Add ``_pos_ge`` and ``_neg_ge``: label counts at scores >= each score.
 
-    Scores are cut into equal-width ranges between their min and max; a
-    window runs inside each range, and the (bounded) table of range totals
-    gives each range its offset through a broadcast join.
+    The distinct scores are cut into ranges of about equal size at their
+    approximate quantiles (however the scores crowd together); a window runs
+    inside each range, and the (bounded) table of range totals gives each
+    range its offset through a broadcast join.
     """
-    lo, hi = per_score.agg(F.min("_s"), F.max("_s")).first()
-    lo = 0.0 if lo is None else float(lo)
-    width = max((0.0 if hi is None else float(hi)) - lo, 1e-300)
-    b = F.least(F.floor((F.col("_s") - F.lit(lo)) / F.lit(width) * buckets),
-                F.lit(buckets - 1)).cast("int")
-    with_b = per_score.withColumn("_b", b)
+    buckets = buckets or SCORE_BUCKETS
+    probs = [k / buckets for k in range(1, buckets)]
+    cuts = sorted(set(per_score.approxQuantile("_s", probs, 1.0 / (4 * buckets))))
+    inner = [c for c in cuts if math.isfinite(c)] or [0.0]
+    splits = [float("-inf")] + inner + [float("inf")]
+    with_b = Bucketizer(splits=splits, inputCol="_s", outputCol="_bd").transform(per_score)
+    with_b = with_b.withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
     totals = with_b.groupBy("_b").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
     above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b",

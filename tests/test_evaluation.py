@@ -130,3 +130,23 @@ def test_sigmoid_fit_single_class(spark):
     a, b, loss = calibration.fit_sigmoid(df)
     q = [1 / (1 + math.exp(a * s + b)) for s in (0.1, 0.4, 0.7)]
     assert all(v == pytest.approx(1 / 5, abs=1e-6) for v in q)
+
+
+def test_auc_and_curve_with_crowded_scores(spark, monkeypatch):
+    monkeypatch.setattr(evaluation, "SCORE_BUCKETS", 4)
+    # Most scores crowd near 0.05, with ties across labels and a few far out.
+    rows = [(i, i % 3 == 0, 0.05 + (i % 7) * 1e-6) for i in range(60)]
+    rows += [(100 + i, i % 2 == 0, s) for i, s in enumerate([0.9, 0.9, 0.5, 0.3, 0.05, float("inf")])]
+    rows += [(200, True, None), (201, None, 0.4), (202, False, float("nan"))]
+    df = spark.createDataFrame([(k, None if y is None else int(y), s) for k, y, s in rows],
+                               "SK_ID_CURR long, TARGET int, score double")
+    kept = [(int(y), s) for _, y, s in rows if y is not None and s is not None and not math.isnan(s)]
+    pos = [s for y, s in kept if y == 1]
+    neg = [s for y, s in kept if y == 0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    assert evaluation.roc_auc(df).first().auc == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+    for r in evaluation.roc_curve(df).collect():
+        if r.threshold is None:
+            continue
+        assert r.tpr == pytest.approx(sum(p >= r.threshold for p in pos) / len(pos))
+        assert r.fpr == pytest.approx(sum(n >= r.threshold for n in neg) / len(neg))
