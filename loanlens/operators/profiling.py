@@ -53,14 +53,12 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def _missing_counts(df: DataFrame) -> dict[str, int]:
-    """Null-or-NaN count of every column, from one aggregate."""
+def _missing_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """Row count and the null-or-NaN count of every column, from one aggregate."""
     exprs = [F.sum(F.when(is_missing(F.col(f"`{f.name}`"), f.dataType), 1).otherwise(0))
-             .alias(f.name) for f in df.schema.fields]
-    if not exprs:
-        return {}
-    row = df.agg(*exprs).first()
-    return {f.name: int(row[f.name] or 0) for f in df.schema.fields}
+             .alias(f"m{i}") for i, f in enumerate(df.schema.fields)]
+    row = df.agg(F.count(F.lit(1)).alias("_rows"), *exprs).first()
+    return int(row["_rows"]), {f.name: int(row[f"m{i}"] or 0) for i, f in enumerate(df.schema.fields)}
 
 
 def _rows(df: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
@@ -128,8 +126,7 @@ def key_cardinality(df: DataFrame, client: str = CLIENT, credit: str = "SK_ID_BU
 
 def missing_report(df: DataFrame, top_k: int | None = None, min_count: int | None = None) -> DataFrame:
     """Missing count and percent of each column with missing values, most first."""
-    rows = df.count()
-    counts = _missing_counts(df)
+    rows, counts = _missing_counts(df)
     items = [(c, n) for c, n in counts.items() if n > 0 and (min_count is None or n > min_count)]
     items.sort(key=lambda t: (-t[1], t[0]))
     if top_k is not None:
@@ -140,8 +137,8 @@ def missing_report(df: DataFrame, top_k: int | None = None, min_count: int | Non
 
 def missing_bands(df: DataFrame) -> DataFrame:
     """Columns whose missing percent lies in (0,10], (10,50] and (50,100]."""
-    rows = df.count()
-    pct = [100.0 * n / rows for n in _missing_counts(df).values()] if rows else []
+    rows, counts = _missing_counts(df)
+    pct = [100.0 * n / rows for n in counts.values()] if rows else []
     bands = [("(0,10]", 0, 10), ("(10,50]", 10, 50), ("(50,100]", 50, 100)]
     return _rows(df, [(name, sum(1 for p in pct if lo < p <= hi)) for name, lo, hi in bands],
                  "band string, columns bigint")

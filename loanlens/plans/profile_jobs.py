@@ -110,7 +110,7 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing figures of the built client feature table."""
-    return profiling.missing_report(feature_table(spark, data_dir).cache())
+    return profiling.missing_report(feature_table(spark, data_dir))
 
 
 def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
