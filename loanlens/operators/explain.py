@@ -146,4 +146,8 @@ def kernel_attributions(vectors: DataFrame, ensemble: Ensemble, background: np.n
                 yield pd.DataFrame({CLIENT: np.full(len(names), key), "feature": names,
                                     "attribution": phi, "base_value": base, "probability": fx})
 
-    return vectors.mapInPandas(explain, KERNEL_SCHEMA)
+    # Each row costs (coalitions x background) model evaluations, so the rows
+    # are spread over every core first rather than left in the few partitions
+    # a small sample arrives in.
+    spread = vectors.repartition(vectors.sparkSession.sparkContext.defaultParallelism, CLIENT)
+    return spread.mapInPandas(explain, KERNEL_SCHEMA)
