@@ -104,3 +104,30 @@ def test_unseen_categories_score(spark, sf001, small):
     scored = models.score(PipelineModel.load(md.path), new, ["SK_ID_CURR"])
     assert scored.count() == new.count()
     assert scored.where(F.col("score").isNull()).count() == 0
+
+
+def test_held_out_accuracy_on_a_known_signal(spark):
+    from loanlens.operators import evaluation
+
+    # Made-up applicants: default risk rises with `risk` and in region "C";
+    # `noise` carries nothing. Some values are missing or NaN, and validation
+    # has a region never seen in training.
+    rng = np.random.default_rng(7)
+
+    def rows(n, start, regions):
+        out = []
+        for i in range(n):
+            risk = float(rng.normal())
+            region = regions[i % len(regions)]
+            logit = 2.0 * risk + (1.5 if region == "C" else 0.0) - 1.0
+            y = int(rng.random() < 1 / (1 + math.exp(-logit)))
+            shown = None if i % 17 == 0 else (float("nan") if i % 19 == 0 else risk)
+            out.append((start + i, y, shown, float(rng.normal()), None if i % 23 == 0 else region))
+        return out
+
+    schema = "SK_ID_CURR long, TARGET int, risk double, noise double, region string"
+    train = spark.createDataFrame(rows(1500, 0, ["A", "B", "C"]), schema)
+    val = spark.createDataFrame(rows(600, 10_000, ["A", "B", "C", "D"]), schema)
+    model = models.fit_model(train, models.with_rounds(models.UNWEIGHTED, 15))
+    auc = evaluation.roc_auc(models.score(model, val, ["SK_ID_CURR", "TARGET"])).first().auc
+    assert auc > 0.8
