@@ -11,18 +11,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    NumericType,
-    StringType,
-)
-
-from loanlens.functions.columns import is_missing, present, zero_divide
+from pyspark.sql.types import IntegerType, LongType, NumericType, StringType
+
+from loanlens.functions.columns import is_missing, present
 from loanlens.functions.quantiles import exact_quantiles
 from loanlens.functions.stats import student_t_two_sided_p
 

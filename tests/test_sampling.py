@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 import posixpath
 
-from pyspark.sql import functions as F
-
 from loanlens.operators import sampling
 from loanlens.plans import sampling_jobs
 from loanlens.session import workspace
