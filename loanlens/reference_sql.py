@@ -19,3 +19,18 @@ def sql_files() -> dict[str, Path]:
 
 def sql_text(name: str) -> str:
     return sql_files()[name].read_text()
+
+
+# The per-table statements whose features the client feature table appends,
+# in column order.
+FEATURE_TABLE_PARTS = ("previous_application_features", "bureau_features",
+                       "pos_cash_features", "installment_features")
+
+
+def feature_table_sql() -> str:
+    """The client feature table as one statement: every distinct application
+    row, then each per-table statement's features, left-joined on the client."""
+    parts = [f"LEFT JOIN (\n{sql_text(name)}\n) t{i} ON t{i}.SK_ID_CURR = a.SK_ID_CURR"
+             for i, name in enumerate(FEATURE_TABLE_PARTS)]
+    columns = ", ".join(["a.*"] + [f"t{i}.* EXCLUDE (SK_ID_CURR)" for i in range(len(parts))])
+    return (f"SELECT {columns}\nFROM (SELECT DISTINCT * FROM application) a\n" + "\n".join(parts))

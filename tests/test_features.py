@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from support import compare_with_sql
 from loanlens.operators import features as feat
 from loanlens.plans import feature_jobs as jobs
-from loanlens.reference_sql import sql_text
+from loanlens.reference_sql import feature_table_sql, sql_text
 
 FEATURE_JOBS = [
     "bureau_features",
@@ -86,6 +86,13 @@ def test_loan_summary_cases(hand_tables):
     assert _approx(got[5], (1, 0, 0))
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_feature_table_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    compare_with_sql(jobs.build_feature_table(spark, data_dir), data_dir, feature_table_sql(),
+                     rel=1e-9, abs_=1e-9)
+
+
 def test_feature_table_keeps_one_row_per_client(spark, odd_dir):
     df = jobs.build_feature_table(spark, odd_dir)
     app = spark.read.parquet(f"{odd_dir}/application.parquet")
