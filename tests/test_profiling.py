@@ -16,7 +16,7 @@ PROFILE_JOBS = [
     "table_overview", "column_info", "columns_by_type", "key_cardinality", "missing_report",
     "missing_bands", "value_counts", "distinct_values", "class_balance", "class_weights", "numeric_summary",
     "describe_by_label", "target_rate_by_category", "correlation_matrix", "target_correlations",
-    "sentinel_report", "exceedance_report", "histogram", "box_stats", "bureau_eda_report",
+    "sentinel_report", "exceedance_report", "histogram", "box_stats", "density_curve", "bureau_eda_report",
 ]
 CLEANING_JOBS = ["bureau_debt_cleaned", "application_drop_keywords", "dedupe_applications",
                  "category_codes", "index_categories"]
