@@ -25,8 +25,9 @@ from loanlens.operators.ordering import round_metrics
 
 LABEL = "TARGET"
 SCORE = "score"
-# Score-range buckets for running sums over distinct scores.
-SCORE_BUCKETS = 4096
+# Score ranges for running sums over distinct scores: each window holds about
+# 1/1024 of the distinct scores.
+SCORE_BUCKETS = 1024
 
 
 def percent_grid(first: int, last: int) -> list[float]:
@@ -207,7 +208,7 @@ def _running_from_top(per_score: DataFrame, buckets: int | None = None) -> DataF
     """
     buckets = buckets or SCORE_BUCKETS
     probs = [k / buckets for k in range(1, buckets)]
-    cuts = sorted(set(per_score.approxQuantile("_s", probs, 1.0 / (4 * buckets))))
+    cuts = sorted(set(per_score.approxQuantile("_s", probs, 1.0 / (2 * buckets))))
     inner = [c for c in cuts if math.isfinite(c)] or [0.0]
     splits = [float("-inf")] + inner + [float("inf")]
     with_b = Bucketizer(splits=splits, inputCol="_s", outputCol="_bd").transform(per_score)
