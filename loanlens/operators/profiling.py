@@ -13,7 +13,8 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, NumericType, StringType
+from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType, NumericType, StringType,
+                               StructField)
 
 from loanlens.functions.columns import is_missing, present
 from loanlens.functions.quantiles import exact_quantiles
@@ -48,9 +49,13 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def _missing_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
     """Row count and the null-or-NaN count of every column, from one aggregate."""
-    exprs = [F.sum(F.when(is_missing(F.col(f"`{f.name}`"), f.dataType), 1).otherwise(0))
-             .alias(f"m{i}") for i, f in enumerate(df.schema.fields)]
-    row = df.agg(F.count(F.lit(1)).alias("_rows"), *exprs).first()
+    def missing_sql(f: StructField) -> str:
+        c = f"`{f.name.replace('`', '``')}`"
+        nan = f" OR isnan({c})" if isinstance(f.dataType, (DoubleType, FloatType)) else ""
+        return f"{c} IS NULL{nan}"
+
+    exprs = [f"sum(CASE WHEN {missing_sql(f)} THEN 1 ELSE 0 END) AS m{i}" for i, f in enumerate(df.schema.fields)]
+    row = df.selectExpr("count(1) AS _rows", *exprs).first()
     return int(row["_rows"]), {f.name: int(row[f"m{i}"] or 0) for i, f in enumerate(df.schema.fields)}
 
 
@@ -291,10 +296,13 @@ def _pairwise_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> list[
     """
     names = sorted({c for pair in pairs for c in pair})
     short = {c: f"v{i}" for i, c in enumerate(names)}
-    vals = df.select(*[present(F.col(f"`{c}`").cast("double")).alias(short[c]) for c in names])
-    entries = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(short[a]).alias("a"), F.col(short[b]).alias("b"))
-                        for k, (a, b) in enumerate(pairs)])
-    complete = vals.select(F.inline(entries)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    # Written as SQL text: one expression per call instead of hundreds of
+    # small column objects built one by one on the driver.
+    vals = df.selectExpr(*[f"nanvl(CAST(`{c.replace('`', '``')}` AS DOUBLE), CAST(NULL AS DOUBLE)) AS {short[c]}"
+                           for c in names])
+    entries = ", ".join(f"named_struct('pair', {k}, 'a', {short[a]}, 'b', {short[b]})"
+                        for k, (a, b) in enumerate(pairs))
+    complete = vals.selectExpr(f"inline(array({entries}))").where("a IS NOT NULL AND b IS NOT NULL")
     got = {r["pair"]: (int(r["n"]), r["corr"]) for r in complete.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"),
         F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b")).alias("corr")).collect()}
