@@ -47,14 +47,20 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
+def _missing_sql(f: StructField) -> str:
+    """SQL condition: the field is NULL, or NaN for floating-point fields."""
+    c = f"`{f.name.replace('`', '``')}`"
+    nan = f" OR isnan({c})" if isinstance(f.dataType, (DoubleType, FloatType)) else ""
+    return f"({c} IS NULL{nan})"
+
+
 def _missing_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
-    """Row count and the null-or-NaN count of every column, from one aggregate."""
-    def missing_sql(f: StructField) -> str:
-        c = f"`{f.name.replace('`', '``')}`"
-        nan = f" OR isnan({c})" if isinstance(f.dataType, (DoubleType, FloatType)) else ""
-        return f"{c} IS NULL{nan}"
+    """Row count and the null-or-NaN count of every column, from one aggregate.
 
-    exprs = [f"sum(CASE WHEN {missing_sql(f)} THEN 1 ELSE 0 END) AS m{i}" for i, f in enumerate(df.schema.fields)]
+    The wide aggregate is written as SQL text: one expression string per
+    column instead of many small column objects built on the driver.
+    """
+    exprs = [f"sum(CASE WHEN {_missing_sql(f)} THEN 1 ELSE 0 END) AS m{i}" for i, f in enumerate(df.schema.fields)]
     row = df.selectExpr("count(1) AS _rows", *exprs).first()
     return int(row["_rows"]), {f.name: int(row[f"m{i}"] or 0) for i, f in enumerate(df.schema.fields)}
 
@@ -67,9 +73,8 @@ def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, columns, the first ten column names and missing cells per table."""
     parts = []
     for name, df in tables.items():
-        missing = sum((F.sum(F.when(is_missing(F.col(f"`{f.name}`"), f.dataType), 1).otherwise(0))
-                       for f in df.schema.fields), F.lit(0))
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"), missing.cast("long").alias("missing_cells"))
+        flags = " + ".join(f"CASE WHEN {_missing_sql(f)} THEN 1 ELSE 0 END" for f in df.schema.fields) or "0"
+        parts.append(df.selectExpr("count(1) AS rows", f"CAST(sum({flags}) AS BIGINT) AS missing_cells")
                      .select(F.lit(name).alias("table_name"), "rows",
                              F.lit(len(df.columns)).cast("long").alias("columns"),
                              F.lit(", ".join(df.columns[:10])).alias("first_columns"),
