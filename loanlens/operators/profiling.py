@@ -85,17 +85,22 @@ def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _sql_string(text: str) -> str:
+    """A SQL string literal of ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column_info(df: DataFrame) -> DataFrame:
-    """Type and count of present (neither null nor NaN) values per column."""
+    """Type and count of present (neither null nor NaN) values per column,
+    from one aggregate written as SQL text."""
     fields = df.schema.fields
-    counts = df.agg(*[F.count(F.when(~is_missing(F.col(f"`{f.name}`"), f.dataType), 1)).alias(f.name)
-                      for f in fields])
-    stack = F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
-                 F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.col(f"`{f.name}`").cast("long").alias("non_missing"))
-        for i, f in enumerate(fields)]))
-    return counts.select(stack)
+    counts = df.selectExpr(*[f"count(CASE WHEN NOT {_missing_sql(f)} THEN 1 END) AS c{i}"
+                             for i, f in enumerate(fields)])
+    rows = ", ".join(
+        f"named_struct('column_name', {_sql_string(f.name)}, 'position', {i + 1}, "
+        f"'data_type', {_sql_string(f.dataType.simpleString())}, 'non_missing', CAST(c{i} AS BIGINT))"
+        for i, f in enumerate(fields))
+    return counts.selectExpr(f"inline(array({rows}))")
 
 
 def columns_by_type(df: DataFrame) -> DataFrame:

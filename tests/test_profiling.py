@@ -128,3 +128,11 @@ def test_correlation_matrix_pairs_without_complete_rows(spark):
     assert got[("a", "c")][0] == 3 and got[("c", "a")] == got[("a", "c")]
     assert math.isclose(got[("a", "c")][1], float(np.corrcoef(a, c)[0, 1]), rel_tol=1e-12)
     assert got[("a", "a")] == (4, pytest.approx(1.0))
+
+
+def test_column_info_with_awkward_names(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(1, "x", 1.0), (2, None, nan), (None, "y", 2.0)],
+                               "`it's` long, `a\\b` string, `c.d` double")
+    got = [tuple(r) for r in profiling.column_info(df).collect()]
+    assert got == [("it's", 1, "bigint", 2), ("a\\b", 2, "string", 2), ("c.d", 3, "double", 2)]
