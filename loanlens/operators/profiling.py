@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType, NumericType, StringType,
                                StructField)
 
-from loanlens.functions.columns import is_missing, present
+from loanlens.functions.columns import present
 from loanlens.functions.quantiles import exact_quantiles
 from loanlens.functions.stats import student_t_two_sided_p
 
@@ -199,10 +199,18 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
                  f"{label} int, count bigint, pct double, neg_pos_ratio double")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _long_values(df: DataFrame, variables: list[str], keep: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(v).alias("variable"), present(F.col(f"`{v}`").cast("double")).alias("value"))
-                      for v in variables])
-    return df.select(*keep, F.inline(pairs)).where(F.col("value").isNotNull())
+    """``(*keep, variable, value)``: one row per present (neither null nor
+    NaN) value of each variable, as a double."""
+    pairs = ", ".join(
+        f"named_struct('variable', {_sql_string(v)}, "
+        f"'value', nanvl(CAST({_quoted(v)} AS DOUBLE), CAST(NULL AS DOUBLE)))" for v in variables)
+    return (df.selectExpr(*[_quoted(k) for k in keep], f"inline(array({pairs}))")
+            .where(F.col("value").isNotNull()))
 
 
 def describe_by_label(df: DataFrame, variables: list[str] = KEY_VARIABLES, label: str = LABEL,
