@@ -6,7 +6,7 @@ code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
@@ -62,3 +62,20 @@ def zero_divide(num: Column, den: Column) -> Column:
 def days_to_months(c: Column) -> Column:
     """A signed day offset as whole months ago: ``floor(|days| / 30)``."""
     return F.floor(F.abs(c) / F.lit(30)).cast("long")
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal of ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unpivot_columns(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+    """``(*keep, column_name, value)``: one row per column of each input row
+    (values as stored, nulls included), built from one SQL expression."""
+    pairs = ", ".join(f"named_struct('column_name', {sql_string(c)}, 'value', {quoted(c)})" for c in columns)
+    return df.selectExpr(*[quoted(k) for k in keep or []], f"inline(array({pairs}))")

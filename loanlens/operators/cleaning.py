@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loanlens.functions.columns import present
+from loanlens.functions.columns import present, unpivot_columns
 
 CLIENT = "SK_ID_CURR"
 # Building-statistic suffixes dropped from the applicant table, and two sparse columns.
@@ -40,12 +40,6 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
-def _unpivot(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"))
-                      for c in columns])
-    return df.select(*keep, F.inline(pairs))
-
-
 def rank_distinct_values(values: DataFrame) -> DataFrame:
     """``(column_name, value, code)``: 0-based rank of each distinct non-null
     value within its column, in code-point order.
@@ -70,7 +64,7 @@ def category_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     """Ordered category codes of every string column; NULL gets code -1 (a
     row only when the column has nulls)."""
     columns = columns if columns is not None else string_columns(df)
-    long = _unpivot(df, columns, [])
+    long = unpivot_columns(df, columns, [])
     codes = rank_distinct_values(long)
     nulls = (long.where(F.col("value").isNull()).select("column_name").distinct()
              .select("column_name", F.lit(None).cast("string").alias("value"), F.lit(-1).alias("code")))
@@ -83,12 +77,12 @@ def index_categories(train: DataFrame, apply_to: DataFrame, key: str = CLIENT,
     applied to ``apply_to``: one row per (key, column) with the stored value
     and its index; an unseen or missing value gets the shared index k."""
     columns = columns if columns is not None else string_columns(train)
-    codes = rank_distinct_values(_unpivot(train.distinct(), columns, []))
+    codes = rank_distinct_values(unpivot_columns(train.distinct(), columns, []))
     k = codes.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("_k"))
     names = train.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     all_k = F.broadcast(names.join(k, "column_name", "left")
                         .select("column_name", F.coalesce("_k", F.lit(0)).alias("_k")))
-    long = _unpivot(apply_to, columns, [key])
+    long = unpivot_columns(apply_to, columns, [key])
     return (long.join(codes, ["column_name", "value"], "left")
             .join(all_k, "column_name")
             .select(key, "column_name", "value",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType, NumericType, StringType,
                                StructField)
 
-from loanlens.functions.columns import present
+from loanlens.functions.columns import present, quoted, sql_string, unpivot_columns
 from loanlens.functions.quantiles import exact_quantiles
 from loanlens.functions.stats import student_t_two_sided_p
 
@@ -49,7 +49,7 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def _missing_sql(f: StructField) -> str:
     """SQL condition: the field is NULL, or NaN for floating-point fields."""
-    c = f"`{f.name.replace('`', '``')}`"
+    c = quoted(f.name)
     nan = f" OR isnan({c})" if isinstance(f.dataType, (DoubleType, FloatType)) else ""
     return f"({c} IS NULL{nan})"
 
@@ -85,11 +85,6 @@ def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _sql_string(text: str) -> str:
-    """A SQL string literal of ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def column_info(df: DataFrame) -> DataFrame:
     """Type and count of present (neither null nor NaN) values per column,
     from one aggregate written as SQL text."""
@@ -97,8 +92,8 @@ def column_info(df: DataFrame) -> DataFrame:
     counts = df.selectExpr(*[f"count(CASE WHEN NOT {_missing_sql(f)} THEN 1 END) AS c{i}"
                              for i, f in enumerate(fields)])
     rows = ", ".join(
-        f"named_struct('column_name', {_sql_string(f.name)}, 'position', {i + 1}, "
-        f"'data_type', {_sql_string(f.dataType.simpleString())}, 'non_missing', CAST(c{i} AS BIGINT))"
+        f"named_struct('column_name', {sql_string(f.name)}, 'position', {i + 1}, "
+        f"'data_type', {sql_string(f.dataType.simpleString())}, 'non_missing', CAST(c{i} AS BIGINT))"
         for i, f in enumerate(fields))
     return counts.selectExpr(f"inline(array({rows}))")
 
@@ -152,18 +147,11 @@ def missing_bands(df: DataFrame) -> DataFrame:
                  "band string, columns bigint")
 
 
-def _unpivot_strings(df: DataFrame, columns: list[str], extra: list[str] | None = None) -> DataFrame:
-    extra = extra or []
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"))
-                      for c in columns])
-    return df.select(*extra, F.inline(pairs))
-
-
 def value_counts(df: DataFrame, columns: list[str] | None = None, top: int | None = None) -> DataFrame:
     """Count and share of every non-null value of each string column; with
     ``top``, only each column's ``top`` most frequent values (ties by value)."""
     columns = columns if columns is not None else string_columns(df)
-    counts = (_unpivot_strings(df, columns).where(F.col("value").isNotNull())
+    counts = (unpivot_columns(df, columns).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
     totals = counts.groupBy("column_name").agg(F.sum("count").alias("_total"))
     shares = (counts.join(F.broadcast(totals), "column_name")
@@ -183,7 +171,7 @@ def distinct_values(df: DataFrame, columns: list[str] | None = None) -> DataFram
     """Distinct values (null included) of each string column with the distinct
     count excluding null."""
     columns = columns if columns is not None else string_columns(df)
-    values = _unpivot_strings(df, columns).distinct()
+    values = unpivot_columns(df, columns).distinct()
     n = values.groupBy("column_name").agg(F.count("value").alias("n_distinct"))
     return values.join(F.broadcast(n), "column_name").select("column_name", "value", "n_distinct")
 
@@ -199,17 +187,13 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
                  f"{label} int, count bigint, pct double, neg_pos_ratio double")
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _long_values(df: DataFrame, variables: list[str], keep: list[str]) -> DataFrame:
     """``(*keep, variable, value)``: one row per present (neither null nor
     NaN) value of each variable, as a double."""
     pairs = ", ".join(
-        f"named_struct('variable', {_sql_string(v)}, "
-        f"'value', nanvl(CAST({_quoted(v)} AS DOUBLE), CAST(NULL AS DOUBLE)))" for v in variables)
-    return (df.selectExpr(*[_quoted(k) for k in keep], f"inline(array({pairs}))")
+        f"named_struct('variable', {sql_string(v)}, "
+        f"'value', nanvl(CAST({quoted(v)} AS DOUBLE), CAST(NULL AS DOUBLE)))" for v in variables)
+    return (df.selectExpr(*[quoted(k) for k in keep], f"inline(array({pairs}))")
             .where(F.col("value").isNotNull()))
 
 
@@ -266,7 +250,7 @@ def target_rate_by_category(df: DataFrame, variables: list[str] = KEY_CATEGORIES
                             label: str = LABEL) -> DataFrame:
     """Default rate, count and defaults per category value, with the overall rate."""
     overall = df.agg(F.avg(label)).first()[0]
-    long = _unpivot_strings(df, variables, [label]).where(F.col("value").isNotNull())
+    long = unpivot_columns(df, variables, [label]).where(F.col("value").isNotNull())
     return (long.groupBy(F.col("column_name").alias("variable"), "value")
             .agg(F.count(F.lit(1)).alias("count"), F.sum(label).cast("long").alias("defaults"))
             .select("variable", "value", "count", "defaults",
@@ -316,7 +300,7 @@ def _pairwise_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> list[
     short = {c: f"v{i}" for i, c in enumerate(names)}
     # Written as SQL text: one expression per call instead of hundreds of
     # small column objects built one by one on the driver.
-    vals = df.selectExpr(*[f"nanvl(CAST(`{c.replace('`', '``')}` AS DOUBLE), CAST(NULL AS DOUBLE)) AS {short[c]}"
+    vals = df.selectExpr(*[f"nanvl(CAST({quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS {short[c]}"
                            for c in names])
     entries = ", ".join(f"named_struct('pair', {k}, 'a', {short[a]}, 'b', {short[b]})"
                         for k, (a, b) in enumerate(pairs))
