@@ -80,9 +80,10 @@ def client_profile_lookup(spark: SparkSession, data_dir: str,
     """Side-by-side profile of the chosen clients; unknown keys are logged."""
     application = read_table(spark, data_dir, "application")
     if keys is None:
-        wanted = profile_keys(spark, application)
-    else:
-        wanted = spark.createDataFrame([(int(k),) for k in keys], f"{feat.CLIENT} long")
+        # The chosen keys are a short list; fixing them once keeps the
+        # seeded sample from being recomputed in every branch of the lookup.
+        keys = [r[0] for r in profile_keys(spark, application).collect()]
+    wanted = spark.createDataFrame([(int(k),) for k in keys], f"{feat.CLIENT} long")
     unknown = [r[0] for r in feat.unknown_clients(application, wanted).collect()]
     if unknown:
         print(f"client_profile_lookup: keys not found in application: {sorted(unknown)}")
