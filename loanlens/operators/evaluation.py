@@ -50,13 +50,19 @@ def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
+def _count_below(column: str, op: str, values: list[float]) -> Column:
+    """How many of ``values`` satisfy ``column op value``, as one SQL
+    expression (values written exactly, as parsed doubles)."""
+    terms = [f"CASE WHEN {column} {op} CAST('{v!r}' AS DOUBLE) THEN 1 ELSE 0 END" for v in values]
+    return F.expr(" + ".join(terms) if terms else "0")
+
+
 def grid_confusion(scored: DataFrame, thresholds: list[float], label: str = LABEL,
                    score: str = SCORE) -> DataFrame:
     """``(threshold, tn, fp, fn, tp)`` at each threshold, in one scan."""
     grid = sorted(set(float(t) for t in thresholds))
     data = _valid(scored, label, score)
-    bucket = sum((F.when(F.col("_s") >= F.lit(t), F.lit(1)).otherwise(F.lit(0)) for t in grid),
-                 F.lit(0))
+    bucket = _count_below("_s", ">=", grid)
     counts = (data.groupBy(bucket.alias("_b"))
               .agg(F.sum("_y").cast("long").alias("_pos"),
                    F.sum(1 - F.col("_y")).cast("long").alias("_neg")))
@@ -296,7 +302,7 @@ def calibration_curve(scored: DataFrame, n_bins: int = 10, label: str = LABEL,
     """
     data = _valid(scored, label, score)
     edges = [k / n_bins for k in range(1, n_bins)]
-    b = sum((F.when(F.col("_s") > F.lit(e), F.lit(1)).otherwise(F.lit(0)) for e in edges), F.lit(0))
+    b = _count_below("_s", ">", edges)
     return (data.groupBy(b.cast("int").alias("bin"))
             .agg(F.count(F.lit(1)).alias("count"),
                  F.avg("_s").alias("mean_score"),
