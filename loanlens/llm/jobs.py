@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, quality_rules, secrets, shards
+from loanlens.llm import bpe, ngram_join, quality_rules, secrets, shards
 from loanlens.session import ensure_checkpoint_dir
 
 SHARDS = 40
@@ -40,6 +40,11 @@ def tokenize_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.round_trip(table(spark, data_dir, "documents"), tokenizer_file(), keep=["doc_id"])
 
 
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return ngram_join.link_near_copies(table(spark, data_dir, "documents"))
+
+
 def shuffle_into_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into shards in random order, with row counts one apart at most."""
     return shards.assign(table(spark, data_dir, "documents"), SHARDS).select(
