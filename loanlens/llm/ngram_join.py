@@ -7,9 +7,10 @@ The join is exact. Texts with equal sets form a class, and only classes are comp
    of hashed counts; it affects cost only, not the result.
 2. Classes that share such a shingle form a group, named by its smallest member. Groups of one name are merged, so a
    family of near copies that shares hundreds of shingles is compared once or a few times, not once for each shingle.
-3. Groups are cut into tiles of bounded size, and each pair of blocks is one tile. In a tile, sets are banded
-   by size, and hashed bitmaps bound each overlap from above: a bit that only one side has proves a shingle that the
-   other lacks. What the bound leaves is intersected exactly. A tile reports links that join
+3. Groups are cut into tiles of bounded size, and each pair of blocks is one tile. A first pass over the tiles holds
+   hashed bitmaps only, whose width follows the size band of the set. A bit that only one side has proves a
+   shingle that the other lacks, which bounds the overlap from above. Sets that could match no other are done.
+   The second pass intersects the sorted shingles of the others exactly. A tile reports links that join
    its parts together, at most one for each member, never all pairs.
 4. Links are contracted to connected components by alternating star steps.
 """
@@ -32,8 +33,8 @@ WORDS = 5
 #: Least similarity in hundredths.
 LEAST = 80
 COUNTERS = 1 << 18
-#: Shingles in one block of a tile: 16 MB.
-BLOCK = 2_000_000
+#: Bytes in one block of a tile.
+BLOCK = 16 << 20
 
 
 def shingle_sets(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +67,7 @@ def set_ids(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``(key, _text, _set, n_shingles)`` for each text, and one row of hashed shingle counts for each task."""
+    """``(key, _text, _set, n_shingles, _bits)`` for each text, and one row of hashed shingle counts for each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
@@ -75,16 +76,16 @@ def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 counts += np.bincount((keys % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(key), part.column("_text"), pa.array(set_ids(keys, first)), pa.array(np.diff(first)),
-                     pa.nulls(part.num_rows, pa.binary())], names=names)
+                     pa.array(bitmaps(keys, first), pa.binary()), pa.nulls(part.num_rows, pa.binary())], names=names)
         if counts.any():
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                 pa.array([counts.tobytes()])], names=names)
+                 pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])], names=names)
 
-    names = [key, "_text", "_set", "n_shingles", "_counts"]
+    names = [key, "_text", "_set", "n_shingles", "_bits", "_counts"]
     rows = docs.select(key, text, F.xxhash64(text).alias("_text"))
     schema = (StructType().add(key, rows.schema[key].dataType).add("_text", "long").add("_set", "long")
-              .add("n_shingles", "long").add("_counts", "binary"))
+              .add("n_shingles", "long").add("_bits", "binary").add("_counts", "binary"))
     kind = to_arrow_type(schema[key].dataType)
     return rows.mapInArrow(run, schema)
 
@@ -146,12 +147,47 @@ def groups(docs: DataFrame, text: str, counts: np.ndarray) -> DataFrame:
     return members.union(members.select("group", F.col("group").alias("set"))).distinct()
 
 
-def bitmaps(codes: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
-    """A bitmap of ``width`` bits for each set."""
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    out = np.zeros((len(first) - 1, width), bool)
-    out[owner, codes % np.uint64(width)] = True
-    return np.packbits(out, axis=1).view(np.uint64)
+def bitmap_width(n: np.ndarray) -> np.ndarray:
+    """Bits of the bitmap of a set of ``n`` shingles: the power of two from ``4 * n`` on. Sets that can be similar
+    have equal widths or one twice the other's."""
+    return 1 << np.maximum(6, np.ceil(np.log2(np.maximum(4 * n, 1)))).astype(np.int64)
+
+
+def bitmaps(keys: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """A bitmap of each set, as 64-bit words."""
+    n = np.diff(first)
+    width = bitmap_width(n)
+    start = np.concatenate([[0], np.cumsum(width)])
+    out = np.zeros(start[-1], bool)
+    out[np.repeat(start[:-1], n) + (keys & np.repeat(width - 1, n).astype(np.uint64)).astype(np.int64)] = True
+    packed = np.packbits(out, bitorder="little").tobytes()
+    return [packed[a:b] for a, b in zip(start[:-1] // 8, start[1:] // 8)]
+
+
+def possible_partners(sizes: np.ndarray, maps: list[np.ndarray], block: np.ndarray) -> np.ndarray:
+    """Which sets of a tile have another that their bitmaps don't rule out."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, block = sizes[order], block[order]
+    across = len(np.unique(block)) > 1
+    width = np.array([len(maps[i]) for i in order])
+    bands = {w: (int(np.searchsorted(width, w)), np.stack([maps[i] for i in order[width == w]])) for w in np.unique(width)}
+    hit = np.zeros(len(order), bool)
+    for i, size in enumerate(sizes):
+        low, mine = int(np.searchsorted(sizes, (LEAST * size + 99) // 100)), maps[order[i]]
+        while low < i:  # one band at a time, with the own bitmap folded to its width
+            at, rows = bands[width[low]]
+            near = np.arange(low, min(i, at + len(rows)))
+            own = np.bitwise_or.reduce(mine.reshape(-1, width[low]), axis=0)
+            other = rows[near - at]
+            most = np.minimum(size - np.bitwise_count(own & ~other).sum(axis=1, dtype=np.int64),
+                              sizes[near] - np.bitwise_count(other & ~own).sum(axis=1, dtype=np.int64))
+            found = near[(100 * most >= LEAST * (size + sizes[near] - most)) & ((block[near] != block[i]) | (not across))]
+            hit[found] = True
+            hit[i] |= len(found) > 0
+            low = near[-1] + 1
+    out = np.zeros(len(order), bool)
+    out[order] = hit
+    return out
 
 
 def tile_links(sets: list[np.ndarray], block: np.ndarray) -> list[tuple[int, int]]:
@@ -160,34 +196,15 @@ def tile_links(sets: list[np.ndarray], block: np.ndarray) -> list[tuple[int, int
     sizes = np.array([len(sets[i]) for i in order])
     block = block[order]
     across = len(np.unique(block)) > 1
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    flat = np.concatenate([sets[i] for i in order])
     part = np.arange(len(order))
     links: list[tuple[int, int]] = []
-    band, bits, band_from = 0, None, 0
     for i, size in enumerate(sizes):
-        low = int(np.searchsorted(sizes, (LEAST * size + 99) // 100))
-        if size > band:  # a new size band: wider bitmaps for all that it can be compared with
-            band = int(size * 5 // 4) + 1
-            top, band_from = int(np.searchsorted(sizes, band, "right")), low
-            bits = bitmaps(flat[first[low]:first[top]], first[low:top + 1] - first[low], max(64, 1 << int(4 * band - 1).bit_length()))
-        near = np.arange(low, i)
+        near, own, step = np.arange(int(np.searchsorted(sizes, (LEAST * size + 99) // 100)), i)[::-1], sets[order[i]], 4
         near = near[(part[near] != part[i]) & ((block[near] != block[i]) | (not across))]
-        if not len(near):
-            continue
-        mine = bits[i - band_from]
-        lacks = np.bitwise_count(mine & ~bits[near - band_from]).sum(axis=1, dtype=np.int64)
-        extra = np.bitwise_count(bits[near - band_from] & ~mine).sum(axis=1, dtype=np.int64)
-        most = np.minimum(size - lacks, sizes[near] - extra)
-        possible = 100 * most >= LEAST * (size + sizes[near] - most)
-        near, most = near[possible], most[possible]
-        near = near[np.argsort(-most, kind="stable")]
-        own, step = flat[first[i]:first[i + 1]], 4
         while len(near):
             now, near, step = near[:step], near[step:], min(256, 4 * step)
-            ends = np.concatenate([[0], np.cumsum(sizes[now])])
-            theirs = np.concatenate([flat[first[j]:first[j + 1]] for j in now])
-            same = per_group(own[np.minimum(np.searchsorted(own, theirs), size - 1)] == theirs, ends)
+            theirs = np.concatenate([sets[order[j]] for j in now])
+            same = per_group(own[np.minimum(np.searchsorted(own, theirs), size - 1)] == theirs, np.concatenate([[0], np.cumsum(sizes[now])]))
             for j in now[100 * same >= LEAST * (size + sizes[now] - same)]:
                 if part[j] != part[i]:
                     links.append((int(order[i]), int(order[j])))
@@ -196,15 +213,30 @@ def tile_links(sets: list[np.ndarray], block: np.ndarray) -> list[tuple[int, int
     return links
 
 
+def tiles(members: DataFrame, size: str) -> DataFrame:
+    """Deal the members of each group into blocks of about ``BLOCK`` bytes, and every pair of blocks into a tile
+    ``(group, i, j)``; ``k`` is the row's own block."""
+    blocks = members.groupBy("group").agg(F.ceil(F.sum(F.expr(size)) / BLOCK).cast("int").alias("blocks"), F.count("*").alias("_n"))
+    return (members.join(blocks.where("_n > 1").drop("_n"), "group")
+            .withColumn("k", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+            .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("i", F.least("k", "j")).withColumn("j", F.greatest("k", "j")).drop("blocks"))
+
+
 def similar_sets(docs: DataFrame, described: DataFrame, members: DataFrame, text: str) -> DataFrame:
     """``(a, b)``: enough links between sets to connect all that are similar."""
-    sizes = described.where("n_shingles > 0").groupBy("_set").agg(F.min("_text").alias("_text"), F.max("n_shingles").alias("n"))
-    members = members.join(sizes, members["set"] == sizes["_set"]).drop("_set")
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
-    k = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("k")
-    tiles = (members.join(blocks, "group").select("group", "set", "_text", "blocks", k)
-             .select("group", "set", "_text", "k", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
-             .select("group", "set", "_text", "k", F.least("k", "j").alias("i"), F.greatest("k", "j").alias("j")))
+    known = described.where("n_shingles > 0").select(F.col("_set").alias("set"), "_text", "n_shingles", "_bits").dropDuplicates(["set"])
+
+    def screen(tile: pa.Table) -> pa.Table:
+        maps = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("_bits")]
+        hit = possible_partners(tile.column("n_shingles").to_numpy(), maps, tile.column("k").to_numpy())
+        return tile.select(["group", "set", "_text", "n_shingles"]).filter(pa.array(hit))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids = tile.column("set").to_numpy()
+        links = tile_links([np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")], tile.column("k").to_numpy())
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,17 +245,12 @@ def similar_sets(docs: DataFrame, described: DataFrame, members: DataFrame, text
                 yield pa.RecordBatch.from_arrays([part.column("_text"), pa.array(
                     [keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["_text", "shingles"])
 
-    wanted = members.select("_text").distinct()
-    sets = (docs.select(F.xxhash64(text).alias("_text"), text).join(wanted, "_text", "left_semi")
+    left = (tiles(members.join(known, "set"), "n_shingles / 2").groupBy("group", "i", "j")
+            .applyInArrow(screen, "group long, set long, _text long, n_shingles long").distinct().checkpoint())
+    sets = (docs.select(F.xxhash64(text).alias("_text"), text).join(left.select("_text").distinct(), "_text", "left_semi")
             .dropDuplicates(["_text"]).mapInArrow(arrays, "_text long, shingles binary"))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        ids = tile.column("set").to_numpy()
-        links = tile_links([np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")], tile.column("k").to_numpy())
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": ids[a], "b": ids[b]})
-
-    return tiles.join(sets, "_text").groupBy("group", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    return (tiles(left, "8 * n_shingles").join(sets, "_text").select("group", "i", "j", "k", "set", "shingles")
+            .groupBy("group", "i", "j").applyInArrow(compare, "a long, b long").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -85,3 +85,17 @@ def test_long_chain_of_links(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 999), (5000, 5000)], "a long, b long")
     roots = {r.node: r.root for r in ngram_join.components(links).collect()}
     assert roots == {i: 0 for i in range(n + 1)} | {999: 999, 1000: 999}
+
+
+def test_bitmaps_rule_out_no_similar_pair():
+    rng = np.random.default_rng(2)
+    sets = []
+    for n in (1, 4, 5, 16, 17, 60, 64, 70, 300):
+        base = rng.integers(0, 1 << 60, n, dtype=np.uint64)
+        for _ in range(6):
+            kept = base[rng.random(n) > rng.choice([0, 0.05, 0.1, 0.3])]
+            sets.append(np.unique(np.concatenate([kept, rng.integers(0, 1 << 60, 1 + n // 20, dtype=np.uint64)])))
+    maps = [np.frombuffer(x, np.uint64) for x in ngram_join.bitmaps(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))]
+    hit = ngram_join.possible_partners(np.array([len(x) for x in sets]), maps, np.zeros(len(sets), int))
+    similar = [any(i != j and len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
+    assert all(hit[np.array(similar)]) and not all(hit)
