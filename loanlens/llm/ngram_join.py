@@ -148,9 +148,9 @@ def groups(docs: DataFrame, text: str, counts: np.ndarray) -> DataFrame:
 
 
 def bitmap_width(n: np.ndarray) -> np.ndarray:
-    """Bits of the bitmap of a set of ``n`` shingles: the power of two from ``4 * n`` on. Sets that can be similar
+    """Bits of the bitmap of a set of ``n`` shingles: the power of two from ``2 * n`` on. Sets that can be similar
     have equal widths or one twice the other's."""
-    return 1 << np.maximum(6, np.ceil(np.log2(np.maximum(4 * n, 1)))).astype(np.int64)
+    return 1 << np.maximum(6, np.ceil(np.log2(np.maximum(2 * n, 1)))).astype(np.int64)
 
 
 def bitmaps(keys: np.ndarray, first: np.ndarray) -> list[bytes]:
@@ -245,7 +245,7 @@ def similar_sets(docs: DataFrame, described: DataFrame, members: DataFrame, text
                 yield pa.RecordBatch.from_arrays([part.column("_text"), pa.array(
                     [keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["_text", "shingles"])
 
-    left = (tiles(members.join(known, "set"), "n_shingles / 2").groupBy("group", "i", "j")
+    left = (tiles(members.join(known, "set"), "n_shingles / 3").groupBy("group", "i", "j")
             .applyInArrow(screen, "group long, set long, _text long, n_shingles long").distinct().checkpoint())
     sets = (docs.select(F.xxhash64(text).alias("_text"), text).join(left.select("_text").distinct(), "_text", "left_semi")
             .dropDuplicates(["_text"]).mapInArrow(arrays, "_text long, shingles binary"))
