@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, ngram_join, quality_rules, secrets, shards
+from loanlens.llm import bpe, decontaminate, labelled, ngram_join, quality_rules, secrets, shards, toxicity
 from loanlens.session import ensure_checkpoint_dir
 
 SHARDS = 40
+#: About as many labelled documents at most are used to fit a model.
+LABELLED = 20_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +47,24 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.link_near_copies(table(spark, data_dir, "documents"))
 
 
+def fold(of: int) -> Column:
+    """A document's fold among ``of``, by the checksum of its key."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a grammar fitted on four of five folds of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    examples = labelled.sample(docs, table(spark, data_dir, "labels").where(fold(5) != 0), "toxic", LABELLED)
+    return toxicity.score(docs, toxicity.fit(examples), keep=["doc_id"]).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def shuffle_into_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into shards in random order, with row counts one apart at most."""
     return shards.assign(table(spark, data_dir, "documents"), SHARDS).select(
