@@ -33,7 +33,7 @@ PIECES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: The split rule of byte-level vocabularies with 50,257 ids.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 #: Entries that the tables of seen pieces, words and token pairs gather before their older half goes.
-KEPT = 300_000
+KEPT = 200_000
 NEVER = 1 << 60
 
 

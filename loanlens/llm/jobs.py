@@ -11,12 +11,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, decontaminate, labelled, ngram_join, quality_rules, secrets, shards, toxicity
+from loanlens.llm import (
+    bpe,
+    byte_cnn,
+    decontaminate,
+    labelled,
+    language,
+    ngram_join,
+    quality_rules,
+    secrets,
+    shards,
+    toxicity,
+    warc,
+)
 from loanlens.session import ensure_checkpoint_dir
 
 SHARDS = 40
 #: About as many labelled documents at most are used to fit a model.
 LABELLED = 20_000
+#: The same for the network, which is trained on the driver.
+TRAINED = 4_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,6 +79,31 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a network trained on three of four folds of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    examples = labelled.sample(docs, table(spark, data_dir, "labels").where(fold(4) != 2), "quality", TRAINED)
+    return byte_cnn.score(docs, byte_cnn.fit(examples), keep=["doc_id"]).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every web page; a document's source takes the place of a host."""
+    docs, pages = table(spark, data_dir, "documents"), table(spark, data_dir, "pages")
+    none = F.lit(None)
+    rows = docs.select("doc_id", none.cast("long").alias("page_id"), "text", F.col("source").alias("host"), none.cast("string").alias("declared")).union(
+        pages.select(none.cast("long"), "page_id", language.visible(F.col("html")), F.lower(F.regexp_extract("url", "^[a-zA-Z]+://([^/:?#]+)", 1)),
+                     language.declared(F.col("html"))))
+    return language.identify(rows, *language.learn(docs)).select("doc_id", "page_id", "language", "probability", "declared", "host")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list what comes back from them."""
+    archives = warc.write(table(spark, data_dir, "pages"), warc.new_folder(spark))
+    return warc.read(archives, payloads=False).where("not gap").select(
+        F.col("record").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def shuffle_into_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into shards in random order, with row counts one apart at most."""
     return shards.assign(table(spark, data_dir, "documents"), SHARDS).select(
