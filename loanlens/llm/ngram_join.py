@@ -33,6 +33,8 @@ WORDS = 5
 #: Least similarity in hundredths.
 LEAST = 80
 COUNTERS = 1 << 18
+#: Bits of the filter that picks the texts whose shingles are compared. A full one costs time, not results.
+FILTER = 1 << 25
 #: Bytes in one block of a tile.
 BLOCK = 16 << 20
 
@@ -223,6 +225,20 @@ def tiles(members: DataFrame, size: str) -> DataFrame:
             .withColumn("i", F.least("k", "j")).withColumn("j", F.greatest("k", "j")).drop("blocks"))
 
 
+def hash_filter(rows: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of the column's hashes, of fixed size however many there are."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER, bool)
+        for batch in batches:
+            bits[batch.column(column).to_numpy() & (FILTER - 1)] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()])], names=["bits"])
+
+    total = np.zeros(FILTER // 8, np.uint8)
+    for row in rows.select(column).coalesce(4).mapInArrow(mark, "bits binary").toLocalIterator():
+        total |= np.frombuffer(row["bits"], np.uint8)
+    return total
+
+
 def similar_sets(docs: DataFrame, described: DataFrame, members: DataFrame, text: str) -> DataFrame:
     """``(a, b)``: enough links between sets to connect all that are similar."""
     known = described.where("n_shingles > 0").select(F.col("_set").alias("set"), "_text", "n_shingles", "_bits").dropDuplicates(["set"])
@@ -240,15 +256,17 @@ def similar_sets(docs: DataFrame, described: DataFrame, members: DataFrame, text
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            at = batch.column("_text").to_numpy() & (FILTER - 1)
+            for part in slices(batch.filter(pa.array(picked.value[at >> 3] >> (7 - (at & 7)) & 1 == 1)), text):
                 keys, first = shingle_sets(part.column(text))
                 yield pa.RecordBatch.from_arrays([part.column("_text"), pa.array(
                     [keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["_text", "shingles"])
 
     left = (tiles(members.join(known, "set"), "n_shingles / 3").groupBy("group", "i", "j")
             .applyInArrow(screen, "group long, set long, _text long, n_shingles long").distinct().checkpoint())
-    sets = (docs.select(F.xxhash64(text).alias("_text"), text).join(left.select("_text").distinct(), "_text", "left_semi")
-            .dropDuplicates(["_text"]).mapInArrow(arrays, "_text long, shingles binary"))
+    picked = docs.sparkSession.sparkContext.broadcast(hash_filter(left, "_text"))
+    sets = (docs.select(F.xxhash64(text).alias("_text"), text).mapInArrow(arrays, "_text long, shingles binary")
+            .dropDuplicates(["_text"]))
     return (tiles(left, "8 * n_shingles").join(sets, "_text").select("group", "i", "j", "k", "set", "shingles")
             .groupBy("group", "i", "j").applyInArrow(compare, "a long, b long").distinct())
 
