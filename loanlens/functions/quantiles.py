@@ -1,24 +1,21 @@
 """Exact order statistics without holding a group on one task.
 
 Values are first collapsed to distinct ``(group, value, count)`` rows, so a
-value repeated a billion times is one row. Each wanted rank is then found
-by histogram refinement: the group's current value window is cut into
-equal-width buckets, one aggregate counts rows per bucket, and the bucket
-holding the rank becomes the next window. Bucket index is monotone in the
-value, so each bucket is a contiguous value range. Once a window holds few
-enough distinct values they are fetched and the rank is read off exactly.
-Every step moves only bounded tables (targets x buckets) to the driver.
+value repeated a billion times is one row. The distinct values are cut into
+ranges of about equal size at approximate quantiles. Running counts inside each
+range, offset by the small table of range totals, give every value its exact
+ranks; only the values that hold a wanted rank reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
-FETCH_LIMIT = 20_000
+RANGES = 256
 
 
 def _rank_positions(n: int, fraction: float) -> tuple[int, int, float]:
@@ -33,109 +30,42 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str,
                     fractions: list[float]) -> dict[tuple, dict[float, float | None]]:
     """Linear-interpolation quantiles at ``f * (count - 1)`` of the sorted
     non-missing values, per group. Returns ``{group key: {fraction: value}}``.
+
+    Infinite values have ranks like any other; between two equal values,
+    infinite or not, nothing is interpolated.
     """
     data = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     distinct = (data.groupBy(*groups, F.col(value).cast("double").alias("_v"))
-                .agg(F.count(F.lit(1)).alias("_c"))).cache()
-    stats = distinct.groupBy(*groups).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"),
-                                          F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).collect()
-    spark = long.sparkSession
-    gschema = ", ".join(f"`{g}` {long.schema[g].dataType.simpleString()}" for g in groups)
-    # target: (group key, rank) -> resolved value
-    resolved: dict[tuple, float] = {}
-    windows: dict[tuple, list] = {}
-    small = [r for r in stats if r["_d"] <= FETCH_LIMIT]
-    if small:
-        # Groups with few distinct values are fetched whole (bounded by the
-        # limit per group) and their ranks read off directly.
-        keys = spark.createDataFrame([tuple(r[g] for g in groups) for r in small], gschema)
-        keys = F.broadcast(keys.select(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)]))
-        match = F.lit(True)
-        for i, g in enumerate(groups):
-            match = match & distinct[g].eqNullSafe(F.col(f"_k{i}"))
-        values: dict[tuple, list] = {}
-        for r in distinct.join(keys, match).select(*groups, "_v", "_c").collect():
-            values.setdefault(tuple(r[g] for g in groups), []).append((r["_v"], r["_c"]))
-        for r in small:
-            key = tuple(r[g] for g in groups)
-            ordered = sorted(values.get(key, []))
-            ranks = sorted({rank for f in fractions for rank in _rank_positions(int(r["_n"]), f)[:2]})
-            seen, i = 0, 0
-            for v, c in ordered:
-                seen += c
-                while i < len(ranks) and ranks[i] <= seen:
-                    resolved[(key, ranks[i])] = float(v)
-                    i += 1
-    for r in stats:
-        if r["_d"] <= FETCH_LIMIT:
-            continue
-        key = tuple(r[g] for g in groups)
-        n = int(r["_n"])
-        for f in fractions:
-            for rank in _rank_positions(n, f)[:2]:
-                windows.setdefault((key, rank), [float(r["_lo"]), float(r["_hi"]), 0])
-    while windows:
-        items = list(windows.items())
-        tdf = spark.createDataFrame(
-            [(*key, i, lo, hi) for i, ((key, _), (lo, hi, _)) in enumerate(items)],
-            f"{gschema}, _t int, _wlo double, _whi double")
-        t = F.broadcast(tdf.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
-                                   "_t", "_wlo", "_whi"))
-        same_group = F.lit(True)
-        for i, g in enumerate(groups):
-            same_group = same_group & distinct[g].eqNullSafe(F.col(f"_g{i}"))
-        inside = (distinct.join(t, same_group)
-                  .where((F.col("_v") >= F.col("_wlo")) & (F.col("_v") <= F.col("_whi"))))
-        width = F.greatest(F.col("_whi") - F.col("_wlo"), F.lit(1e-300))
-        bucket = F.least(F.floor((F.col("_v") - F.col("_wlo")) / width * BUCKETS),
-                         F.lit(BUCKETS - 1)).cast("int")
-        per_bucket = (inside.groupBy("_t", bucket.alias("_b"))
-                      .agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"),
-                           F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))).collect()
-        by_target: dict[int, list] = {}
-        for r in per_bucket:
-            by_target.setdefault(r["_t"], []).append(r)
-        fetch: list[int] = []
-        next_windows: dict[tuple, list] = {}
-        for i, (target, (lo, hi, offset)) in enumerate(items):
-            rows = sorted(by_target.get(i, []), key=lambda r: r["_b"])
-            if sum(r["_d"] for r in rows) <= FETCH_LIMIT:
-                fetch.append(i)
-                continue
-            need = target[1] - offset
-            seen = 0
-            for r in rows:
-                if seen + r["_n"] >= need:
-                    if r["_d"] == 1 or r["_lo"] == r["_hi"]:
-                        resolved[target] = float(r["_lo"])
-                    else:
-                        next_windows[target] = [float(r["_lo"]), float(r["_hi"]), offset + seen]
-                    break
-                seen += r["_n"]
-        if fetch:
-            wanted = spark.createDataFrame([(i,) for i in fetch], "_t int")
-            got = (inside.join(F.broadcast(wanted), "_t").select("_t", "_v", "_c").collect())
-            vals: dict[int, list] = {}
-            for r in got:
-                vals.setdefault(r["_t"], []).append((r["_v"], r["_c"]))
-            for i in fetch:
-                target, (_, _, offset) = items[i]
-                need = target[1] - offset
-                seen = 0
-                for v, c in sorted(vals.get(i, [])):
-                    seen += c
-                    if seen >= need:
-                        resolved[target] = float(v)
-                        break
-        windows = next_windows
+                .agg(F.count(F.lit(1)).alias("_c"))).persist()
+    cuts = distinct.approxQuantile("_v", [k / RANGES for k in range(1, RANGES)], 1 / (2 * RANGES))
+    inner = sorted({c for c in cuts if math.isfinite(c)}) or [0.0]
+    ranged = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_v", outputCol="_b").transform(distinct)
+    group = Window.partitionBy(*groups)
+    totals = (ranged.groupBy(*groups, "_b").agg(F.sum("_c").alias("_r"))
+              .select(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)], F.col("_b").alias("_kb"),
+                      F.sum("_r").over(group).alias("_n"),
+                      (F.sum("_r").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_r")).alias("_before")))
+    same = F.col("_b") == F.col("_kb")
+    for i, g in enumerate(groups):
+        same = same & ranged[g].eqNullSafe(F.col(f"_k{i}"))
+    within = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    running = (ranged.withColumn("_to", F.sum("_c").over(within)).join(totals, same)
+               .withColumn("_to", F.col("_to") + F.col("_before")))
+    wanted = F.lit(False)
+    for f in fractions:
+        low = F.floor(F.lit(float(f)) * (F.col("_n") - 1)) + 1
+        for rank in (low, F.least(low + 1, F.col("_n"))):
+            wanted = wanted | ((F.col("_to") - F.col("_c") < rank) & (rank <= F.col("_to")))
+    found: dict[tuple, list] = {}
+    for r in running.where(wanted).select(*groups, "_v", "_to", "_n").collect():
+        found.setdefault(tuple(r[g] for g in groups), []).append((r["_to"], r["_v"], r["_n"]))
     distinct.unpersist()
     out: dict[tuple, dict[float, float | None]] = {}
-    for r in stats:
-        key = tuple(r[g] for g in groups)
-        n = int(r["_n"])
+    for key, rows in found.items():
+        rows.sort()
         out[key] = {}
         for f in fractions:
-            lo_rank, hi_rank, w = _rank_positions(n, f)
-            a, b = resolved[(key, lo_rank)], resolved[(key, hi_rank)]
-            out[key][f] = a + (b - a) * w
+            low, high, w = _rank_positions(int(rows[0][2]), f)
+            a, b = (next(v for to, v, _ in rows if to >= rank) for rank in (low, high))
+            out[key][f] = a if a == b or w == 0 else a + (b - a) * w
     return out

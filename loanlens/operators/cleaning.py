@@ -73,11 +73,11 @@ def category_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 def index_categories(train: DataFrame, apply_to: DataFrame, key: str = CLIENT,
                      columns: list[str] | None = None) -> DataFrame:
-    """Alphabetical category indexes learnt on ``train`` (distinct rows),
+    """Alphabetical category indexes learnt on ``train``,
     applied to ``apply_to``: one row per (key, column) with the stored value
     and its index; an unseen or missing value gets the shared index k."""
     columns = columns if columns is not None else string_columns(train)
-    codes = rank_distinct_values(unpivot_columns(train.distinct(), columns, []))
+    codes = rank_distinct_values(unpivot_columns(train, columns, []))
     k = codes.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("_k"))
     names = train.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     all_k = F.broadcast(names.join(k, "column_name", "left")

@@ -240,8 +240,8 @@ def roc_auc(scored: DataFrame, label: str = LABEL, score: str = SCORE) -> DataFr
     """
     run = _running_from_top(per_score_counts(scored, label, score))
     acc = run.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"),
-                  F.sum(F.col("_pos") * F.col("_neg_ge")).alias("_A"),
-                  F.sum(F.col("_pos") * F.col("_neg")).alias("_B"))
+                  F.sum(F.col("_pos").cast("double") * F.col("_neg_ge")).alias("_A"),
+                  F.sum(F.col("_pos").cast("double") * F.col("_neg")).alias("_B"))
     pn = F.col("_P").cast("double") * F.col("_N")
     return acc.select(F.coalesce(F.col("_P"), F.lit(0)).cast("long").alias("positives"),
                       F.coalesce(F.col("_N"), F.lit(0)).cast("long").alias("negatives"),

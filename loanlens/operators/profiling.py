@@ -74,7 +74,7 @@ def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         flags = " + ".join(f"CASE WHEN {_missing_sql(f)} THEN 1 ELSE 0 END" for f in df.schema.fields) or "0"
-        parts.append(df.selectExpr("count(1) AS rows", f"CAST(sum({flags}) AS BIGINT) AS missing_cells")
+        parts.append(df.selectExpr("count(1) AS rows", f"CAST(coalesce(sum({flags}), 0) AS BIGINT) AS missing_cells")
                      .select(F.lit(name).alias("table_name"), "rows",
                              F.lit(len(df.columns)).cast("long").alias("columns"),
                              F.lit(", ".join(df.columns[:10])).alias("first_columns"),

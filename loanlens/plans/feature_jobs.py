@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.operators import features as feat
 from loanlens.sources.tables import read_table
 
-# Clients worth a look in a profile: the one with the longest history here,
-# and the good, bad and many-loan examples checked by hand in earlier studies.
-PROFILE_EXAMPLE_CLIENTS = [100001, 265600, 100234, 265681]
+# The client with the longest history, and a key that no applicant has, so that the report of unknown keys shows.
+PROFILE_EXAMPLE_CLIENTS = [100001, 0]
 
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_keys(spark: SparkSession, application: DataFrame, sample_size: int = 10,
                  seed: int = 42) -> DataFrame:
-    """The clients to profile: the hand-picked examples plus a seeded sample
+    """The clients to profile: two fixed keys plus a seeded sample
     of applicants, so the lookup covers known and unknown keys alike."""
     from loanlens.operators.sampling import sample_keys
     examples = spark.createDataFrame([(k,) for k in PROFILE_EXAMPLE_CLIENTS], f"{feat.CLIENT} long")

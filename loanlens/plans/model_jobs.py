@@ -7,6 +7,7 @@ its parameters and input (fitting and saving it first when there is none).
 
 from __future__ import annotations
 
+import math
 import posixpath
 
 import numpy as np
@@ -180,6 +181,18 @@ def _round_auc(vectors: DataFrame, ensemble, bins: int = 1 << 20) -> list[tuple[
     return sorted((int(r["round"]), float(r["auc"])) for r in auc.collect())
 
 
+def stopping_round(aucs: list[tuple[int, float]], patience: int) -> tuple[int, bool]:
+    """The best round so far when ``patience`` rounds have brought no gain, and whether that happened.
+    Later rounds play no part, so the answer doesn't depend on how many were fitted."""
+    best_round, best_auc = 0, -math.inf
+    for round_, auc in aucs:
+        if auc > best_auc:
+            best_round, best_auc = round_, auc
+        elif round_ - best_round >= patience:
+            return best_round, True
+    return best_round, False
+
+
 def train_weighted_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted boosted trees with early stopping on validation AUC.
 
@@ -194,11 +207,11 @@ def train_weighted_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         md = ModelData(spark, data_dir, "weighted", models.with_rounds(models.WEIGHTED, cap))
         vectors = models.feature_vectors(md.model, md.val, [CLIENT, LABEL])
         aucs = _round_auc(vectors, md.ensemble)
-        best_round, best_auc = max(aucs, key=lambda t: (t[1], -t[0]))
+        best_round, stopped = stopping_round(aucs, PATIENCE)
         for r, a in aucs:
             if r % LOG_EVERY == 0:
                 print(f"round {r}: validation auc {a:.6f}")
-        if best_round + PATIENCE <= cap or cap >= MAX_ROUNDS:
+        if stopped or cap >= MAX_ROUNDS:
             break
         cap = min(MAX_ROUNDS, max(2 * cap, best_round + PATIENCE))
     ensemble = md.ensemble

@@ -58,7 +58,7 @@ def make_split_ids(spark: SparkSession, data_dir: str, val_share: float = 0.2,
         run = landing.new_run(base)
         split = split_ids(spark, data_dir, val_share, seed).cache()
         for name, label in (("train_ids", "train"), ("val_ids", "val")):
-            landing.write_csv(split.where(F.col("split") == label).select(CLIENT).orderBy(CLIENT),
+            landing.write_csv(split.where(F.col("split") == label).select(CLIENT),
                               posixpath.join(run, name))
         split.unpersist()
         done = run

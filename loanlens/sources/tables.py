@@ -41,9 +41,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """One source table read as a stream of its Parquet files, at most
-    ``max_files_per_trigger`` files per micro-batch.
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One source table read as a stream of its Parquet files, all that
+    have arrived in one micro-batch, or ``max_files_per_trigger`` of them.
 
     File streams watch folders: a table stored as a folder streams that
     folder, a table stored as one file streams the data folder restricted to
@@ -52,7 +52,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_folder(spark, path):
         return trim_headers(reader.parquet(path))
     return trim_headers(reader.option("pathGlobFilter", posixpath.basename(path)).parquet(data_dir))

@@ -150,3 +150,12 @@ def test_auc_and_curve_with_crowded_scores(spark, monkeypatch):
             continue
         assert r.tpr == pytest.approx(sum(p >= r.threshold for p in pos) / len(pos))
         assert r.fpr == pytest.approx(sum(n >= r.threshold for n in neg) / len(neg))
+
+
+def test_roc_auc_with_billions_of_rows(spark, monkeypatch):
+    """Counts per score as a very large table would give them."""
+    counts = spark.createDataFrame([(0.2, 10**9, 9 * 10**10), (0.8, 7 * 10**9, 10**10)], "_s double, _pos long, _neg long")
+    monkeypatch.setattr(evaluation, "per_score_counts", lambda *args: counts)
+    got = evaluation.roc_auc(counts).first()
+    assert got.positives == 8 * 10**9
+    assert abs(got.auc - (7 / 8 * 0.9 + 0.5 * (7 / 8 * 0.1 + 1 / 8 * 0.9))) < 1e-12

@@ -131,3 +131,12 @@ def test_held_out_accuracy_on_a_known_signal(spark):
     model = models.fit_model(train, models.with_rounds(models.UNWEIGHTED, 15))
     auc = evaluation.roc_auc(models.score(model, val, ["SK_ID_CURR", "TARGET"])).first().auc
     assert auc > 0.8
+
+
+def test_training_stops_at_the_first_peak():
+    from loanlens.plans.model_jobs import stopping_round
+    peaks = [(r, 0.7 if r == 10 else 0.8 if r == 300 else 0.5) for r in range(1, 501)]
+    assert stopping_round(peaks, 200) == (10, True)
+    assert stopping_round(peaks[:250], 200) == (10, True)
+    assert stopping_round(peaks[:100], 200) == (10, False)
+    assert stopping_round(peaks, 400) == (300, False)

@@ -84,10 +84,9 @@ def test_histogram_counts_sum(spark, sf001):
         assert sum(r["count"] for r in rows if r.TARGET == t) == n
 
 
-def test_quantiles_refine_past_fetch_limit(spark, monkeypatch):
+def test_quantiles_over_several_ranges(spark, monkeypatch):
     from loanlens.functions import quantiles
-    monkeypatch.setattr(quantiles, "FETCH_LIMIT", 50)
-    monkeypatch.setattr(quantiles, "BUCKETS", 4)
+    monkeypatch.setattr(quantiles, "RANGES", 8)
     values = [float(i % 997) * 1.5 for i in range(5000)] + [1e9, -1e9]
     df = spark.createDataFrame([("g", v) for v in values], "grp string, v double")
     got = quantiles.exact_quantiles(df, ["grp"], "v", [0.1, 0.25, 0.5, 0.9])[("g",)]
@@ -95,10 +94,9 @@ def test_quantiles_refine_past_fetch_limit(spark, monkeypatch):
         assert math.isclose(q, float(np.quantile(values, f)), rel_tol=1e-12)
 
 
-def test_quantiles_mix_small_and_refined_groups(spark, monkeypatch):
+def test_quantiles_of_groups_of_any_size(spark, monkeypatch):
     from loanlens.functions import quantiles
-    monkeypatch.setattr(quantiles, "FETCH_LIMIT", 50)
-    monkeypatch.setattr(quantiles, "BUCKETS", 8)
+    monkeypatch.setattr(quantiles, "RANGES", 8)
     wide = [float(i % 313) * 0.25 for i in range(3000)]
     few = [3.0, 1.0, 1.0, 2.0, 7.5]
     rows = [("wide", v) for v in wide] + [(None, v) for v in few] + [("one", 4.0)]
@@ -136,3 +134,17 @@ def test_column_info_with_awkward_names(spark):
                                "`it's` long, `a\\b` string, `c.d` double")
     got = [tuple(r) for r in profiling.column_info(df).collect()]
     assert got == [("it's", 1, "bigint", 2), ("a\\b", 2, "string", 2), ("c.d", 3, "double", 2)]
+
+
+def test_quantiles_with_infinite_huge_and_repeated_values(spark):
+    from loanlens.functions import quantiles
+    groups = {"inf": [*map(float, range(500)), math.inf], "ends": [-math.inf] * 3 + [1.0] + [math.inf] * 3,
+              "huge": [-1.7e308, 1.7e308, 5e-324, 0.0, 1e300], "same": [2.5] * 1000 + [1.0], "one": [7.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "grp string, v double")
+    got = quantiles.exact_quantiles(df, ["grp"], "v", [0.0, 0.25, 0.5, 1.0])
+    for g, vs in groups.items():
+        for f, q in got[(g,)].items():
+            at = sorted(vs)
+            low = f * (len(vs) - 1)
+            a, b = at[math.floor(low)], at[math.ceil(low)]
+            assert q == (a if a == b else pytest.approx(a + (b - a) * (low % 1), rel=1e-12))
