@@ -17,6 +17,7 @@ The join is exact. Texts with equal sets form a class, and only classes are comp
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,7 +83,7 @@ def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
         if counts.any():
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                 pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])], names=names)
+                 pa.nulls(1, pa.binary()), pa.array([zlib.compress(counts.tobytes(), 1)])], names=names)
 
     names = [key, "_text", "_set", "n_shingles", "_bits", "_counts"]
     rows = docs.select(key, text, F.xxhash64(text).alias("_text"))
@@ -98,7 +99,7 @@ def total_counts(described: DataFrame) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for x in batch.column("_counts"):
-                total += np.frombuffer(x.as_buffer(), np.int64)
+                total += np.frombuffer(zlib.decompress(x.as_py()), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["_counts"])
 
     rows = described.where("_counts is not null").select("_counts")
