@@ -121,12 +121,13 @@ def groups(docs: DataFrame, text: str, counts: np.ndarray) -> DataFrame:
                 keys, first = shingle_sets(part.column(text))
                 ids, n = set_ids(keys, first), np.diff(first)
                 owner = np.repeat(np.arange(len(n)), n)
-                ranked = levels.value[(keys % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(60) | keys >> np.uint64(4)
+                # 48 bits tell shingles apart well enough here: sets are compared by full hashes later.
+                ranked = levels.value[(keys % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(45) | keys >> np.uint64(19)
                 order = np.lexsort((ranked, owner))
                 place = np.arange(len(keys)) - np.repeat(first[:-1], n)
                 sent = place <= (n - (LEAST * n + 99) // 100)[owner]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ranked[order][sent].view(np.int64)), pa.array(ids[owner[sent]])], names=["shingle", "set"])
+                    [pa.array(ids[owner[sent]]), pa.array(ranked[order][sent].view(np.int64))], names=["set", "shingle"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sorted rows of one shingle follow each other: name them by the first set. Only the last row is carried on."""
@@ -144,7 +145,7 @@ def groups(docs: DataFrame, text: str, counts: np.ndarray) -> DataFrame:
             last, name = shingle[-1], names[-1]
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["group", "set"])
 
-    members = (docs.select(text).mapInArrow(prefixes, "shingle long, set long")
+    members = (docs.select(text).mapInArrow(prefixes, "set long, shingle long")
                .repartition("shingle").sortWithinPartitions("shingle", "set")
                .mapInArrow(runs, "group long, set long").distinct())
     return members.union(members.select("group", F.col("group").alias("set"))).distinct()
