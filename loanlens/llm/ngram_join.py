@@ -69,6 +69,17 @@ def set_ids(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def pack(keys: np.ndarray) -> bytes:
+    """The upper seven bytes of each hash: enough to tell the shingles of two texts apart, and an eighth less to send."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()
+
+
+def unpack(data: pa.Buffer) -> np.ndarray:
+    out = np.zeros((len(data) // 7, 8), np.uint8)
+    out[:, 1:] = np.frombuffer(data, np.uint8).reshape(-1, 7)
+    return out.reshape(-1).view("<u8")
+
+
 def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``(key, _text, _set, n_shingles, _bits)`` for each text, and one row of hashed shingle counts for each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +263,7 @@ def similar_sets(docs: DataFrame, described: DataFrame, members: DataFrame, text
 
     def compare(tile: pa.Table) -> pa.Table:
         ids = tile.column("set").to_numpy()
-        links = tile_links([np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")], tile.column("k").to_numpy())
+        links = tile_links([unpack(x.as_buffer()) for x in tile.column("shingles")], tile.column("k").to_numpy())
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
@@ -262,7 +273,7 @@ def similar_sets(docs: DataFrame, described: DataFrame, members: DataFrame, text
             for part in slices(batch.filter(pa.array(picked.value[at >> 3] >> (7 - (at & 7)) & 1 == 1)), text):
                 keys, first = shingle_sets(part.column(text))
                 yield pa.RecordBatch.from_arrays([part.column("_text"), pa.array(
-                    [keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["_text", "shingles"])
+                    [pack(keys[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["_text", "shingles"])
 
     left = (tiles(members.join(known, "set"), "n_shingles / 3").groupBy("group", "i", "j")
             .applyInArrow(screen, "group long, set long, _text long, n_shingles long").distinct().checkpoint())
