@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGES = 256
+# Shares of a count that miss a whole number only by floating-point error count as whole.
+ROUNDING = 1e-6
 
 
 def _rank_positions(n: int, fraction: float) -> tuple[int, int, float]:
@@ -27,12 +29,13 @@ def _rank_positions(n: int, fraction: float) -> tuple[int, int, float]:
 
 
 def exact_quantiles(long: DataFrame, groups: list[str], value: str,
-                    fractions: list[float]) -> dict[tuple, dict[float, float | None]]:
+                    fractions: list[float], interpolate: bool = True) -> dict[tuple, dict[float, float | None]]:
     """Linear-interpolation quantiles at ``f * (count - 1)`` of the sorted
     non-missing values, per group. Returns ``{group key: {fraction: value}}``.
 
     Infinite values have ranks like any other; between two equal values,
-    infinite or not, nothing is interpolated.
+    infinite or not, nothing is interpolated. Without ``interpolate`` a quantile is the
+    smallest value that at least that share of the values doesn't exceed.
     """
     data = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     distinct = (data.groupBy(*groups, F.col(value).cast("double").alias("_v"))
@@ -54,7 +57,8 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str,
     wanted = F.lit(False)
     for f in fractions:
         low = F.floor(F.lit(float(f)) * (F.col("_n") - 1)) + 1
-        for rank in (low, F.least(low + 1, F.col("_n"))):
+        share = F.greatest(F.lit(1), F.ceil(F.lit(float(f)) * F.col("_n") - ROUNDING))
+        for rank in (low, F.least(low + 1, F.col("_n"))) if interpolate else (share,):
             wanted = wanted | ((F.col("_to") - F.col("_c") < rank) & (rank <= F.col("_to")))
     found: dict[tuple, list] = {}
     for r in running.where(wanted).select(*groups, "_v", "_to", "_n").collect():
@@ -65,7 +69,8 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str,
         rows.sort()
         out[key] = {}
         for f in fractions:
-            low, high, w = _rank_positions(int(rows[0][2]), f)
+            n = int(rows[0][2])
+            low, high, w = _rank_positions(n, f) if interpolate else (max(1, math.ceil(f * n - ROUNDING)),) * 2 + (0,)
             a, b = (next(v for to, v, _ in rows if to >= rank) for rank in (low, high))
             out[key][f] = a if a == b or w == 0 else a + (b - a) * w
     return out

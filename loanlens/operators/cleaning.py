@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from loanlens.functions.columns import present, unpivot_columns
+from loanlens.session import ensure_checkpoint_dir
 
 CLIENT = "SK_ID_CURR"
 # Building-statistic suffixes dropped from the applicant table, and two sparse columns.
 DROP_KEYWORDS = ("AVG", "MEDI", "MODE")
 DROP_COLUMNS = ("EXT_SOURCE_1", "OWN_CAR_AGE")
-# Category ranks are computed inside buckets of this many leading characters.
-PREFIX_CHARS = 2
 
 
 def drop_by_keyword(df: DataFrame, keywords: tuple[str, ...] = DROP_KEYWORDS,
@@ -44,12 +43,14 @@ def rank_distinct_values(values: DataFrame) -> DataFrame:
     """``(column_name, value, code)``: 0-based rank of each distinct non-null
     value within its column, in code-point order.
 
-    Values are ranked within buckets of their leading characters (a prefix
-    keeps the order), and each bucket is offset by the sizes of the buckets
-    before it, so no window holds a whole column.
+    Values are sorted into ranges of about equal size and ranked within them, and each
+    range is offset by the sizes of the ranges before it, so no window holds a whole
+    column, however alike its values begin. The ranges are saved once, since sorting
+    again could cut them elsewhere.
     """
+    ensure_checkpoint_dir(values.sparkSession)
     distinct = values.where(F.col("value").isNotNull()).select("column_name", "value").distinct()
-    with_p = distinct.withColumn("_p", F.substring("value", 1, PREFIX_CHARS))
+    with_p = distinct.repartitionByRange("column_name", "value").withColumn("_p", F.spark_partition_id()).checkpoint()
     sizes = with_p.groupBy("column_name", "_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.partitionBy("column_name").orderBy("_p")

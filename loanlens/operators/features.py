@@ -20,6 +20,7 @@ from loanlens.functions.columns import (
     flag,
     present,
     safe_divide,
+    zero_divide,
 )
 
 CLIENT = "SK_ID_CURR"
@@ -28,6 +29,8 @@ LOAN = "SK_ID_PREV"
 # Recent-history cut-offs: last six months of balances, last 180 days of instalments.
 POS_RECENT_MONTHS = -6
 INST_RECENT_DAYS = -180
+# At most so many loans of looked-up clients are broadcast (8 bytes each).
+BROADCAST_LOANS = 1_000_000
 
 BUREAU_FEATURES = [
     "BUREAU_COUNT", "BUREAU_ACTIVE_SUM", "BUREAU_CLOSED_SUM", "BUREAU_DPD_SUM",
@@ -139,6 +142,38 @@ def previous_application_features(previous: DataFrame) -> DataFrame:
     )
 
 
+def bureau_balance_features(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
+    """Lateness features per client from the monthly status of credits with other lenders.
+
+    One row per client of ``bureau``. Status 1 to 5 is late, 0 and C are not, anything else is
+    unknown. Recent is ``MONTHS_BALANCE >= -6``. A ratio without known months is 0. Months are
+    reduced per credit first, so a client with very many months never lands whole on one task.
+    """
+    status, month = F.col("STATUS"), F.col("MONTHS_BALANCE")
+    late = status.isin("1", "2", "3", "4", "5")
+    known = late | status.isin("0", "C")
+    recent, older = month >= POS_RECENT_MONTHS, month < POS_RECENT_MONTHS
+    counts = {"months": F.lit(True), "late_all": late, "known_all": known, "late_rec": late & recent,
+              "known_rec": known & recent, "late_old": late & older, "known_old": known & older}
+    credits = (bureau_balance.where(F.col("SK_ID_BUREAU").isNotNull()).groupBy("SK_ID_BUREAU")
+               .agg(*[_count_where(c).alias(n) for n, c in counts.items()],
+                    F.max(F.when(late | (status == "0"), status)).alias("worst"),
+                    F.max(F.when(late, month)).alias("last_late")))
+    client = (bureau.where(F.col(CLIENT).isNotNull()).select(CLIENT, "SK_ID_BUREAU").distinct()
+              .join(credits, "SK_ID_BUREAU", "left").groupBy(CLIENT)
+              .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts],
+                   F.max("worst").alias("worst"), F.max("last_late").alias("last_late")))
+
+    def ratio(part: str) -> Column:
+        return zero_divide(F.col(f"late_{part}"), F.col(f"known_{part}"))
+
+    return client.select(
+        CLIENT, F.col("months").alias("bb_months"), ratio("all").alias("bb_late_ratio_all"),
+        ratio("rec").alias("bb_late_ratio_last_6m"), ratio("old").alias("bb_late_ratio_older"),
+        (ratio("rec") - ratio("old")).alias("bb_late_trend"), F.col("worst").cast("int").alias("bb_worst_status"),
+        F.abs("last_late").cast("long").alias("months_since_last_late_bb"))
+
+
 def loan_owners(previous: DataFrame) -> DataFrame:
     """Distinct (loan, client) pairs: the bridge from history rows to clients.
 
@@ -343,11 +378,6 @@ def application_features(application: DataFrame, keys: DataFrame | None = None)
     )
 
 
-def unknown_clients(application: DataFrame, keys: DataFrame) -> DataFrame:
-    """Listed keys that are not in ``application``."""
-    return keys.select(CLIENT).distinct().join(application.select(CLIENT), CLIENT, "left_anti")
-
-
 def build_feature_table(application: DataFrame, previous: DataFrame, bureau: DataFrame,
                         pos_cash: DataFrame, installments: DataFrame) -> DataFrame:
     """The client feature table: one row per applicant with every application
@@ -365,18 +395,39 @@ def build_feature_table(application: DataFrame, previous: DataFrame, bureau: Dat
             .join(installment_features(installments, previous), CLIENT, "left"))
 
 
+def rows_used(application: DataFrame, previous: DataFrame, bureau: DataFrame,
+              pos_cash: DataFrame, installments: DataFrame) -> DataFrame:
+    """``(table_name, rows_read, rows_used, clients)``: how many rows of each table belong to an
+    applicant, and to how many. Balances and instalments belong to the owner of their loan."""
+    clients = application.select(CLIENT).where(F.col(CLIENT).isNotNull()).distinct().withColumn("_client", F.col(CLIENT))
+    loans = loan_owners(previous).join(clients, CLIENT).select(LOAN, "_client")
+
+    def account(name: str, rows: DataFrame, key: str, owners: DataFrame) -> DataFrame:
+        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        return per_key.join(owners, key, "left").agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_read"),
+            F.coalesce(F.sum(F.when(F.col("_client").isNotNull(), F.col("_n"))), F.lit(0)).alias("rows_used"),
+            F.countDistinct("_client").alias("clients")).select(F.lit(name).alias("table_name"), "rows_read", "rows_used", "clients")
+
+    return (account("application", application, CLIENT, clients)
+            .union(account("previous_application", previous, CLIENT, clients))
+            .union(account("bureau", bureau, CLIENT, clients))
+            .union(account("pos_cash", pos_cash, LOAN, loans))
+            .union(account("installments", installments, LOAN, loans)))
+
+
 def client_profile(application: DataFrame, previous: DataFrame, pos_cash: DataFrame,
-                   installments: DataFrame, keys: DataFrame) -> DataFrame:
+                   installments: DataFrame, keys: list[int]) -> DataFrame:
     """Side-by-side profile of the listed clients found in ``application``.
 
-    The key list is applied before any aggregation: earlier loans are
-    semi-joined on the listed clients and history rows on their loans, so the
-    work is proportional to the chosen clients' history.
+    The key list goes into the scans of the two client tables. The chosen clients' loans
+    then pick the history rows before anything is shuffled, unless they are too many to broadcast.
     """
-    wanted = keys.select(CLIENT).where(F.col(CLIENT).isNotNull()).distinct()
-    app = application.join(wanted, CLIENT, "left_semi")
-    prev = previous.join(wanted, CLIENT, "left_semi")
+    listed = F.col(CLIENT).isin(keys)
+    app, prev = application.where(listed), previous.where(listed)
     loans = loan_owners(prev).select(LOAN)
+    if loans.limit(BROADCAST_LOANS + 1).count() <= BROADCAST_LOANS:
+        loans = F.broadcast(loans)
     pos = pos_cash.join(loans, LOAN, "left_semi")
     inst = installments.join(loans, LOAN, "left_semi")
     return (application_features(app)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import zero_divide
+from loanlens.functions.columns import unpivot_columns, zero_divide
 
 CLIENT = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -92,3 +92,27 @@ def first_per_decision(scored: DataFrame, threshold: float = REJECT_CUT,
                  .limit(1))
         picks = picks.where(F.col("decision") != F.lit(decision)).unionByName(given)
     return picks.select("decision", key, "score")
+
+
+# Attributes by which the policy is audited.
+AUDITED = ("CODE_GENDER", "NAME_EDUCATION_TYPE", "NAME_INCOME_TYPE", "NAME_FAMILY_STATUS", "OCCUPATION_TYPE")
+
+
+def audit_by_group(scored: DataFrame, variables: tuple[str, ...] = AUDITED, review_cut: float = REVIEW_CUT,
+                   reject_cut: float = REJECT_CUT, label: str = LABEL, score: str = SCORE) -> DataFrame:
+    """For every value of each variable: clients, defaults, the share of each decision, the share of
+    non-defaulters rejected and of defaulters accepted. Clients without a value form a group of their own."""
+    decided = scored.withColumn("_decision", policy_decision_expr(F.col(score), review_cut, reject_cut))
+    decision, bad = F.col("_decision"), F.col(label) == 1
+
+    def count(cond: Column) -> Column:
+        return F.count(F.when(cond, 1))
+
+    clients, defaults = F.count(F.lit(1)), count(bad)
+    return (unpivot_columns(decided, list(variables), [label, "_decision"])
+            .groupBy(F.col("column_name").alias("variable"), "value")
+            .agg(clients.alias("clients"), defaults.alias("defaults"),
+                 *[zero_divide(count(decision == d), clients).alias(f"{name}_share")
+                   for name, d in (("accepted", ACCEPT), ("review", REVIEW), ("rejected", REJECT))],
+                 zero_divide(count(~bad & (decision == REJECT)), count(~bad)).alias("fp_rate"),
+                 zero_divide(count(bad & (decision == ACCEPT)), defaults).alias("missed_rate")))

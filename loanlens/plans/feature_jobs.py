@@ -6,10 +6,20 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.operators import features as feat
-from loanlens.sources.tables import read_table
+from loanlens.session import workspace
+from loanlens.sources import landing
+from loanlens.sources.tables import load_tables, read_table, table_path, trim_headers
+
+# The tables that the feature table adds to the applicants, in the order of its builder.
+HISTORY_TABLES = ("previous_application", "bureau", "pos_cash", "installments")
 
 # The client with the longest history, and a key that no applicant has, so that the report of unknown keys shows.
 PROFILE_EXAMPLE_CLIENTS = [100001, 0]
@@ -79,15 +89,50 @@ def client_profile_lookup(spark: SparkSession, data_dir: str,
     """Side-by-side profile of the chosen clients; unknown keys are logged."""
     application = read_table(spark, data_dir, "application")
     if keys is None:
-        # The chosen keys are a short list; fixing them once keeps the
-        # seeded sample from being recomputed in every branch of the lookup.
         keys = [r[0] for r in profile_keys(spark, application).collect()]
-    wanted = spark.createDataFrame([(int(k),) for k in keys], f"{feat.CLIENT} long")
-    unknown = [r[0] for r in feat.unknown_clients(application, wanted).collect()]
+    keys = sorted({int(k) for k in keys if k is not None})
+    found = application.where(F.col(feat.CLIENT).isin(keys)).select(feat.CLIENT).distinct().collect()
+    unknown = set(keys) - {r[0] for r in found}
     if unknown:
         print(f"client_profile_lookup: keys not found in application: {sorted(unknown)}")
     return feat.client_profile(application,
                                read_table(spark, data_dir, "previous_application"),
                                read_table(spark, data_dir, "pos_cash"),
                                read_table(spark, data_dir, "installments"),
-                               wanted)
+                               keys)
+
+
+def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven lateness features per client from the monthly status of credits with other lenders."""
+    return feat.bureau_balance_features(read_table(spark, data_dir, "bureau"),
+                                        read_table(spark, data_dir, "bureau_balance"))
+
+
+def feature_store(spark: SparkSession, data_dir: str, applicants: str = "application") -> str:
+    """The folder for feature tables built from the source tables as they are now, by the present code:
+    a table written anew, or other feature code, leads to another folder."""
+    state = [f"{name} {landing.table_state(spark, table_path(data_dir, name))}" for name in (applicants, *HISTORY_TABLES)]
+    text = "|".join([posixpath.normpath(data_dir), inspect.getsource(feat), *state])
+    return workspace(spark, "features", hashlib.sha1(text.encode()).hexdigest()[:16])
+
+
+def stored_feature_table(spark: SparkSession, data_dir: str, applicants: str = "application") -> DataFrame:
+    """The client feature table, built and stored once for each state of the source tables."""
+    base = feature_store(spark, data_dir, applicants)
+    for run in reversed(landing.list_dirs(spark, base)):
+        if landing.complete(spark, posixpath.join(base, run)):
+            return spark.read.parquet(posixpath.join(base, run))
+    path = landing.new_run(base)
+    feature_table(spark, data_dir, applicants).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature table from landed CSV copies of the source tables, store it for the model
+    jobs, and report for each table the rows read, the rows that belong to an applicant, and how many applicants have any."""
+    tables = load_tables(spark, data_dir, ("application", *HISTORY_TABLES))
+    run = landing.new_run(workspace(spark, "landing"))
+    landing.land_tables(tables, run)
+    landed = {name: trim_headers(landing.read_landed(spark, posixpath.join(run, name), df.schema)) for name, df in tables.items()}
+    feat.build_feature_table(*landed.values()).write.parquet(landing.new_run(feature_store(spark, data_dir)))
+    return feat.rows_used(*landed.values())

@@ -1,6 +1,6 @@
 """Model jobs: training, scoring, calibration reports and explanations.
 
-Every job builds the client feature table, splits it with the stratified
+Every job reads the stored client feature table (built first when a source table has changed), splits it with the stratified
 train / validation split of the applicants, and uses the saved model for
 its parameters and input (fitting and saving it first when there is none).
 """
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import calibration, evaluation, explain, models, policy, sampling
-from loanlens.plans.feature_jobs import feature_table
-from loanlens.plans.sampling_jobs import source_key, split_ids
+from loanlens.plans.feature_jobs import feature_store, feature_table, stored_feature_table
+from loanlens.plans.sampling_jobs import split_ids
 from loanlens.session import workspace
 from loanlens.sources import landing
 
@@ -36,13 +36,13 @@ class ModelData:
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str, params: models.BoostingParams):
         self.spark, self.data_dir, self.name, self.params = spark, data_dir, name, params
-        self.features = feature_table(spark, data_dir).persist()
+        self.features = stored_feature_table(spark, data_dir)
         split = split_ids(spark, data_dir)
         labelled = self.features.join(split, CLIENT)
         self.train = labelled.where(F.col("split") == "train").drop("split")
         self.val = labelled.where(F.col("split") == "val").drop("split")
         self.model, self.path = models.fit_or_load(spark, name, self.train, params,
-                                                   source_key(data_dir, "application"))
+                                                   feature_store(spark, data_dir))
         self._ensemble = None
 
     @property
@@ -107,6 +107,12 @@ def score_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run)
 
 
+def audit_policy_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions and errors of the three-way policy for groups of validation clients, by the class-weighted model."""
+    md = weighted(spark, data_dir)
+    return policy.audit_by_group(models.score(md.model, md.val, [LABEL, *policy.AUDITED]))
+
+
 def train_unweighted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC, Brier score before and after isotonic calibration, and
     the confusion counts at 0.2; shortlist and calibration curves printed."""

@@ -39,6 +39,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """A table's size, number of files and time of change, which differ after it is written anew."""
+    fs, p = _fs(spark, path)
+    total = fs.getContentSummary(p)
+    return f"{total.getLength()} {total.getFileCount()} {fs.getFileStatus(p).getModificationTime()}"
+
+
 def new_run(base: str) -> str:
     """A fresh run folder name under ``base``, ordered by time."""
     return posixpath.join(base, f"run-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from support import compare_with_sql
+from support import assert_rows_match, compare_with_sql
 from loanlens.operators import features as feat
 from loanlens.plans import feature_jobs as jobs
 from loanlens.reference_sql import feature_table_sql, sql_text
@@ -17,6 +20,7 @@ FEATURE_JOBS = [
     "installment_features",
     "previous_loan_summary",
     "application_features",
+    "bureau_balance_features",
 ]
 
 
@@ -121,3 +125,34 @@ def test_client_profile_reports_unknown_keys(spark, sf001):
         if r.SK_ID_CURR in want:
             assert _approx(inst, want[r.SK_ID_CURR])
     assert full.count() == len(known)
+
+
+def test_client_profile_shuffles_no_whole_table(spark, sf001):
+    physical = jobs.client_profile_lookup(spark, sf001, [100001])._jdf.queryExecution().executedPlan().toString()
+    # Every scan of a client table is filtered by the key, and history rows meet the chosen loans before an exchange.
+    scans = [line for line in physical.splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(SK_ID_CURR,100001)" in x or "In(SK_ID_CURR" in x
+                         for x in scans if "application.parquet" in x)
+    assert physical.count("BroadcastHashJoin [SK_ID_PREV") >= 2
+
+
+def test_dataset_from_text_copies_equals_the_feature_table(spark, odd_dir):
+    report = {r.table_name: r for r in jobs.build_dataset(spark, odd_dir).collect()}
+    assert list(report) == ["application", *jobs.HISTORY_TABLES]
+    for name, r in report.items():
+        assert r.rows_read == spark.read.parquet(f"{odd_dir}/{name}.parquet").count() >= r.rows_used
+    want = jobs.build_feature_table(spark, odd_dir)
+    assert_rows_match(jobs.stored_feature_table(spark, odd_dir).collect(), want.collect())
+
+
+def test_changed_table_gives_a_new_feature_table(spark, sf0001, tmp_path):
+    for name in ("application", *jobs.HISTORY_TABLES):
+        shutil.copytree(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet") if os.path.isdir(f"{sf0001}/{name}.parquet") \
+            else shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    before, store = jobs.stored_feature_table(spark, str(tmp_path)).count(), jobs.feature_store(spark, str(tmp_path))
+    assert jobs.feature_store(spark, str(tmp_path)) == store
+    fewer = spark.read.parquet(f"{sf0001}/application.parquet").where("SK_ID_CURR % 2 = 0").toPandas()
+    target = tmp_path / "application.parquet"
+    fewer.to_parquet(target / "part-0.parquet" if target.is_dir() else target)
+    assert jobs.feature_store(spark, str(tmp_path)) != store
+    assert 0 < jobs.stored_feature_table(spark, str(tmp_path)).count() < before
