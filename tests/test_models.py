@@ -140,3 +140,57 @@ def test_training_stops_at_the_first_peak():
     assert stopping_round(peaks[:250], 200) == (10, True)
     assert stopping_round(peaks[:100], 200) == (10, False)
     assert stopping_round(peaks, 400) == (300, False)
+
+
+def test_reports_cover_the_validation_clients(spark, sf001, small):
+    n = small[0].val.count()
+    r = model_jobs.train_unweighted_report(spark, sf001).first()
+    assert r.val_rows == n == r.tn + r.fp + r.fn + r.tp
+    assert 0 <= r.auc <= 1 and 0 <= r.brier_isotonic <= r.brier + 1e-9
+    table = model_jobs.calibrate_weighted_report(spark, sf001)
+    rows = sorted(table.collect(), key=lambda x: x.threshold)
+    assert rows and all(a.recall >= b.recall for a, b in zip(rows, rows[1:]))
+
+
+def test_early_stopping_reports_the_kept_round(spark, sf001, small, monkeypatch):
+    monkeypatch.setattr(model_jobs, "PATIENCE", 2)
+    monkeypatch.setattr(model_jobs, "MAX_ROUNDS", 8)
+    r = model_jobs.train_weighted_early_stop(spark, sf001).first()
+    assert 1 <= r.best_round <= 8 and 0 <= r.val_auc <= 1
+
+
+def test_every_new_applicant_gets_a_decision(spark, sf001, small):
+    rows = model_jobs.score_new_applicants(spark, sf001).collect()
+    assert len(rows) == spark.read.parquet(f"{sf001}/application_test.parquet").count()
+    assert all(r.decision for r in rows)
+
+
+def test_attribution_reports_rank_features(spark, sf001, small):
+    top = sorted(model_jobs.global_attribution_report(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in top] == list(range(1, 21))
+    assert all(a.mean_abs_attribution >= b.mean_abs_attribution for a, b in zip(top, top[1:]))
+    spread = sorted(model_jobs.attribution_summary(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert [r.feature for r in spread] == [r.feature for r in top]
+    assert all(r.q05 <= r.q50 <= r.q95 for r in spread)
+    sample = model_jobs.explain_unweighted_sample(spark, sf001, n=30).collect()
+    assert len(sample) == 20 and all(r.value_corr is None or abs(r.value_corr) <= 1 + 1e-9 for r in sample)
+
+
+def test_sampled_attributions_reach_the_probability(spark, sf001, small):
+    rows = model_jobs.kernel_attributions(spark, sf001, n=5).collect()
+    scores = {r.SK_ID_CURR: r.score for r in small[0].val_scores().collect()}
+    totals = {}
+    for r in rows:
+        totals[r.SK_ID_CURR] = totals.get(r.SK_ID_CURR, r.base_value) + r.attribution
+    assert len(totals) == 5 and all(abs(scores[k] - v) < 1e-6 for k, v in totals.items())
+
+
+def test_policy_audit_covers_every_client_in_each_variable(spark, sf001, small):
+    rows = model_jobs.audit_policy_by_group(spark, sf001).collect()
+    _, md = small
+    n, defaults = md.val.count(), md.val.where("TARGET = 1").count()
+    for variable in {r.variable for r in rows}:
+        groups = [r for r in rows if r.variable == variable]
+        assert sum(r.clients for r in groups) == n and sum(r.defaults for r in groups) == defaults
+        assert all(math.isclose(r.accepted_share + r.review_share + r.rejected_share, 1) for r in groups)
+    assert len({r.variable for r in rows}) == 5
