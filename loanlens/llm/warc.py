@@ -23,6 +23,8 @@ from loanlens.session import ensure_checkpoint_dir, workspace
 
 ARCHIVE_BYTES = 256 << 20
 SPLIT_BYTES = 16 << 20
+#: Tasks that read archives, at most; each then reads several ranges.
+READ_TASKS = 10_000
 READ_BYTES = 1 << 18
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -205,7 +207,8 @@ def read(archives: DataFrame, payloads: bool = True) -> DataFrame:
 
     kinds = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in FIELDS.split(", "))])
-    return splits.repartition("file", "start").mapInArrow(load, FIELDS)
+    # The list of ranges is tiny beside what it names, so Spark would merge it into one task if the number weren't given.
+    return splits.repartition(max(1, min(splits.count(), READ_TASKS))).mapInArrow(load, FIELDS)
 
 
 def new_folder(spark: SparkSession) -> str:
