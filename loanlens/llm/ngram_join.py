@@ -70,13 +70,13 @@ def set_ids(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def pack(keys: np.ndarray) -> bytes:
-    """The upper seven bytes of each hash: enough to tell the shingles of two texts apart, and an eighth less to send."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()
+    """The upper six bytes of each hash: enough to tell the shingles of two texts apart, and a quarter less to send."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
 
 
 def unpack(data: pa.Buffer) -> np.ndarray:
-    out = np.zeros((len(data) // 7, 8), np.uint8)
-    out[:, 1:] = np.frombuffer(data, np.uint8).reshape(-1, 7)
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
     return out.reshape(-1).view("<u8")
 
 
