@@ -26,47 +26,42 @@ ATTRIBUTION_SCHEMA = (f"{CLIENT} long, feature string, value string, num_value d
                       "attribution double, base_value double")
 
 
-def tree_attributions(vectors: DataFrame, raw_values: DataFrame, ensemble: Ensemble,
-                      names: list[str], categorical: set[str]) -> DataFrame:
+def tree_attributions(vectors: DataFrame, ensemble: Ensemble, names: list[str], categorical: set[str],
+                      missing: float) -> DataFrame:
     """Exact path-dependent tree Shapley values in log-odds, one row per
     client and feature, with the feature's value as text and the base value.
 
-    ``vectors`` holds ``(SK_ID_CURR, x)`` (the model's input arrays);
-    ``raw_values`` the original feature columns by client.
+    ``vectors`` holds ``(SK_ID_CURR, x, shown)``: the model's input arrays, in
+    which ``missing`` stands for a missing number, and the features' values as text.
     """
     base = ensemble.base_log_odds()
-    numeric = [c not in categorical for c in names]
-    values = raw_values.select(CLIENT, F.array(*[F.col(f"`{c}`").cast("string") for c in names]).alias("_txt"))
-    joined = vectors.join(values, CLIENT)
+    numeric = np.array([c not in categorical for c in names])
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
             X = np.vstack(pdf["x"].to_numpy())
-            phi = ensemble.shap_log_odds(X)
-            keys = pdf[CLIENT].to_numpy()
-            txt = pdf["_txt"].tolist()
-            rows = len(keys)
-            m = len(names)
-            flat_txt = [t[j] for t in txt for j in range(m)]
-            num = []
-            for v, is_num in zip(flat_txt, numeric * rows):
-                try:
-                    num.append(float(v) if (is_num and v is not None) else np.nan)
-                except ValueError:
-                    num.append(np.nan)
-            num = np.array(num)
+            rows, m = X.shape
             yield pd.DataFrame({
-                CLIENT: np.repeat(keys, m),
+                CLIENT: np.repeat(pdf[CLIENT].to_numpy(), m),
                 "feature": np.tile(np.array(names, dtype=object), rows),
-                "value": flat_txt,
-                "num_value": np.where(np.isnan(num), None, num),
-                "attribution": phi.reshape(-1),
+                "value": np.concatenate(pdf["shown"].to_numpy()),
+                "num_value": np.where(numeric & (X != missing), X.astype(object), None).reshape(-1),
+                "attribution": ensemble.shap_log_odds(X).reshape(-1),
                 "base_value": np.full(rows * m, base),
             })
 
-    return joined.mapInPandas(explain, ATTRIBUTION_SCHEMA)
+    return vectors.mapInPandas(explain, ATTRIBUTION_SCHEMA)
+
+
+def strongest_reasons(attributions: DataFrame, top: int = 9) -> DataFrame:
+    """Per client: the ``top`` features that raise the risk most (ties by name),
+    fewer if fewer raise it at all."""
+    by_rise = Window.partitionBy(CLIENT).orderBy(F.col("attribution").desc(), F.col("feature").asc())
+    return (attributions.where(F.col("attribution") > 0)
+            .withColumn("rank", F.row_number().over(by_rise).cast("int")).where(F.col("rank") <= top)
+            .select(CLIENT, "rank", "feature", "value", "attribution"))
 
 
 def mean_abs_ranking(attributions: DataFrame, top: int = 20) -> DataFrame:

@@ -29,6 +29,8 @@ RISKY_CUT = 0.2
 MAX_ROUNDS = 5_000
 PATIENCE = 200
 LOG_EVERY = 100
+# Scores, rows times rounds, that a task holds at once while it measures the rounds.
+ROUND_SCORES = 4_000_000
 
 
 class ModelData:
@@ -107,6 +109,40 @@ def score_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run)
 
 
+def justify_new_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why new applicants are not accepted outright: for each one, the features that raise the
+    class-weighted model's risk most. The attributions of all new applicants are stored."""
+    md = weighted(spark, data_dir)
+    new = stored_feature_table(spark, data_dir, "application_test")
+    decided = policy.decision_policy(models.score(md.model, new, [CLIENT]))
+    state = posixpath.basename(feature_store(spark, data_dir, "application_test"))
+    reasons = explain.strongest_reasons(_stored_attributions(md, new, f"new_applicants-{state}"))
+    return (reasons.join(decided.where(F.col("decision") != policy.ACCEPT), CLIENT)
+            .select(CLIENT, "decision", "score", "rank", "feature", "value", "attribution"))
+
+
+def choose_model_and_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the unweighted and the class-weighted model on the validation clients, each with the
+    reject threshold that suits its own scores. The one with the higher AUC is saved with its threshold."""
+    fitted, rows = [unweighted(spark, data_dir), weighted(spark, data_dir)], []
+    for md in fitted:
+        scored = md.val_scores().persist()
+        best = evaluation.best_fbeta_threshold(scored).first()
+        brier = evaluation.brier_score(scored).first()
+        rows.append((md.name, brier.n, evaluation.roc_auc(scored).first().auc, brier.brier,
+                     *((best.threshold, best.f2, best.fp_rate, best.recall) if best else (None,) * 4)))
+        scored.unpersist()
+    chosen = int((rows[1][2] or 0) > (rows[0][2] or 0))
+    result = spark.createDataFrame(
+        [(*r, i == chosen) for i, r in enumerate(rows)],
+        "model string, val_rows bigint, auc double, brier double, threshold double, f2 double, "
+        "fp_rate double, recall double, chosen boolean")
+    run = landing.new_run(workspace(spark, "chosen"))
+    fitted[chosen].model.write().save(posixpath.join(run, "model"))
+    result.where("chosen").select("model", "threshold").write.parquet(posixpath.join(run, "threshold"))
+    return result
+
+
 def audit_policy_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions and errors of the three-way policy for groups of validation clients, by the class-weighted model."""
     md = weighted(spark, data_dir)
@@ -162,9 +198,8 @@ def _round_auc(vectors: DataFrame, ensemble, bins: int = 1 << 20) -> list[tuple[
 
     def per_round(batches):
         import pandas as pd
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        step = max(1, ROUND_SCORES // rounds)
+        for pdf in (whole[at:at + step] for whole in batches for at in range(0, len(whole), step)):
             X = np.vstack(pdf["x"].to_numpy())
             y = pdf[LABEL].to_numpy().astype(np.int64)
             prob = 1.0 / (1.0 + np.exp(-2.0 * ensemble.round_margins(X)))
@@ -244,9 +279,10 @@ def train_weighted_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _attributions(md: ModelData, rows: DataFrame) -> DataFrame:
     names = models.feature_names(md.model)
-    vectors = models.feature_vectors(md.model, rows, [CLIENT])
-    return explain.tree_attributions(vectors, rows.select(CLIENT, *names), md.ensemble, names,
-                                     models.categorical_features(md.model))
+    shown = F.array(*[F.col(f"`{c}`").cast("string") for c in names])
+    vectors = models.feature_vectors(md.model, rows.withColumn("shown", shown), [CLIENT, "shown"])
+    return explain.tree_attributions(vectors, md.ensemble, names, models.categorical_features(md.model),
+                                     models.MISSING_FILL)
 
 
 def _stored_attributions(md: ModelData, rows: DataFrame, folder: str) -> DataFrame:

@@ -194,3 +194,40 @@ def test_policy_audit_covers_every_client_in_each_variable(spark, sf001, small):
         assert sum(r.clients for r in groups) == n and sum(r.defaults for r in groups) == defaults
         assert all(math.isclose(r.accepted_share + r.review_share + r.rejected_share, 1) for r in groups)
     assert len({r.variable for r in rows}) == 5
+
+
+def test_refused_applicants_get_reasons(spark, sf001, small):
+    from loanlens.operators import policy
+    # Few rounds leave most scores near one half, so all three decisions need not occur.
+    decided = {r.SK_ID_CURR: r for r in model_jobs.score_new_applicants(spark, sf001).collect()}
+    by_client = {}
+    for r in model_jobs.justify_new_decisions(spark, sf001).collect():
+        by_client.setdefault(r.SK_ID_CURR, []).append(r)
+    assert set(by_client) <= {k for k, r in decided.items() if r.decision != policy.ACCEPT}
+    assert by_client
+    for client, rows in by_client.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 9
+        assert all(a.attribution >= b.attribution for a, b in zip(rows, rows[1:])) and rows[-1].attribution > 0
+        assert {(r.decision, r.score) for r in rows} == {(decided[client].decision, decided[client].score)}
+
+
+def test_the_better_model_is_chosen_and_saved(spark, sf001, small):
+    from loanlens.session import workspace
+    from loanlens.sources import landing
+    rows = {r.model: r for r in model_jobs.choose_model_and_threshold(spark, sf001).collect()}
+    best = max(rows.values(), key=lambda r: (r.auc, r.model == "unweighted"))
+    assert [r.model for r in rows.values() if r.chosen] == [best.model]
+    assert {r.val_rows for r in rows.values()} == {small[0].val.count()}
+    base = workspace(spark, "chosen")
+    run = f"{base}/{landing.list_dirs(spark, base)[-1]}"
+    assert [tuple(r) for r in spark.read.parquet(f"{run}/threshold").collect()] == [(best.model, best.threshold)]
+    assert PipelineModel.load(f"{run}/model").stages
+
+
+def test_attributions_carry_the_raw_values(spark, sf001, small):
+    _, md = small
+    name = models.feature_names(md.model)[0]
+    raw = {r[0]: r[1] for r in md.val.select("SK_ID_CURR", F.col(name).cast("double")).collect()}
+    rows = model_jobs._attributions(md, md.val).where(F.col("feature") == name).collect()
+    assert len(rows) == len(raw) and all(r.num_value == raw[r.SK_ID_CURR] for r in rows)
