@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,10 +28,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
 WINDOW = 24
 #: Least entropy in bits of a window, by character class of the candidate.
 CLASSES = ((re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.3), (re.compile(r"[A-Za-z0-9]+"), 3.9), (re.compile(r"[A-Za-z0-9+/_=-]+"), 4.0))
-#: Harmless long strings: UUIDs, joined words and paths without random parts, dates and numbers, placeholders.
+#: Harmless long strings: UUIDs, joined words and paths without random parts, dates and numbers.
 ALLOWED = re.compile(r"""[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}
-    |[/_=+-]*([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([/_=+-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))*
-    |.*(?i:example|placeholder|xxxx|your[_-]).*""", re.X)
+    |[/_=+-]*([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([/_=+-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))*""", re.X)
+PLACEHOLDER = re.compile(r"example|placeholder|xxxx|your[_-]", re.I)
+JOINTS = "/_=+-"
 _GAIN = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 MASK = "[secret]"
 
@@ -52,17 +54,40 @@ def is_random(text: str, window: int = WINDOW) -> bool:
     return False
 
 
+def is_harmless(text: str) -> bool:
+    """Whether the string has a harmless form or is a placeholder. In ``name=value`` only the value can be one, and it
+    doesn't excuse a name that is long enough to be a secret itself."""
+    if ALLOWED.fullmatch(text):
+        return True
+    *names, value = text.rstrip("=").split("=")
+    return bool(PLACEHOLDER.search(value)) and all(len(x) < WINDOW or ALLOWED.fullmatch(x) or PLACEHOLDER.search(x) for x in names)
+
+
+def remainders(text: str, start: int, end: int, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """What the known spans, in order of their starts, leave of a run, without the character that joins it to them."""
+    at = start
+    for _, a, b in known:
+        if b <= start or a >= end:
+            continue
+        if a > at:
+            yield at + (at > start and text[at] in JOINTS), a - (text[a - 1] in JOINTS)
+        at = max(at, b)
+    if at < end:
+        yield at + (at > start and text[at] in JOINTS), end
+
+
 def find(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then kind, in code points. Entropy
-    adds only strings that no pattern has found. A null text has none."""
+    adds only what the patterns leave of a run. A null text has none."""
     text = text or ""
     out = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     out += [("access", *m.span()) for m in ACCESS.finditer(text)]
     out += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = len(out)
+    known = sorted(out, key=lambda x: x[1])
     for m in CANDIDATE.finditer(text):
-        if not ALLOWED.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for _, a, b in out[:known]) and is_random(m[0]):
-            out.append(("entropy", *m.span()))
+        for start, end in remainders(text, *m.span(), known):
+            if end - start >= WINDOW and not is_harmless(text[start:end]) and is_random(text[start:end]):
+                out.append(("entropy", start, end))
     return sorted(out, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
