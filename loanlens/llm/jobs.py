@@ -6,6 +6,7 @@ with texts and files reduced to counts and digests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +19,14 @@ from loanlens.llm import (
     labelled,
     language,
     ngram_join,
+    packing,
     quality_rules,
     secrets,
     shards,
     toxicity,
+    vector_codes,
     warc,
+    whitening,
 )
 from loanlens.session import ensure_checkpoint_dir
 
@@ -37,9 +41,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names, the byte-level one by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +127,26 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda x: x["kind"] != "entropy")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"), count("entropy"))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every embedding vector, its error and that of its label, and a digest of the codebooks."""
+    ensure_checkpoint_dir(spark)
+    coded = vector_codes.compress(table(spark, data_dir, "embeddings"), keep=["vec_id", "label"])
+    digest = hashlib.sha256(",".join(map(str, coded.codebooks.ravel().tolist())).encode()).hexdigest()
+    hexadecimal = F.array_join(F.transform("code", lambda k: F.lower(F.lpad(F.hex(k), 2, "0"))), "")
+    rows = coded.rows.select("vec_id", "label", hexadecimal.alias("code"), "error")
+    return vector_codes.with_group_total(rows, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in sequences of 2,048 tokens."""
+    ensure_checkpoint_dir(spark)
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), keep=["doc_id"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding vector along the four strongest principal components, whitened."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"), keep=["vec_id"])
