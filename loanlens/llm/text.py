@@ -18,25 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+#: Spans are hashed this many bytes at a time, which keeps the numbers in the processor's cache.
+HASHED_BYTES = 1 << 16
 BASE = 0x9E3779B97F4A7C15 | 3
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-#: Any fixed random numbers serve: one for each byte value.
-BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2^64."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((BASE, BASE_INVERSE)):
-            steps = np.full(max(n, SLICE_BYTES + 65536), base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[0], _powers[1]
+#: Any fixed random odd numbers serve: one for each byte value, and two sets for the places in a span.
+PLACES = 1 << 12
+BYTE_CODES, NEAR, FAR = (np.random.default_rng(seed).integers(1, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+                         for seed, n in ((7, 256), (8, PLACES), (9, PLACES)))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -58,11 +50,10 @@ class Texts:
         self.data = np.frombuffer(data, np.uint8)[first:last] if last > first else np.zeros(0, np.uint8)
         self.ends = ends - first if len(array) else np.zeros(1, np.int64)
         self.n = len(array)
-        self._sums: np.ndarray | None = None
 
     def lower(self) -> Texts:
         """The same texts with A-Z in lower case."""
-        self.data, self._sums = LOWER[self.data], None
+        self.data = LOWER[self.data]
         return self
 
     def count(self, marked: np.ndarray) -> np.ndarray:
@@ -84,12 +75,25 @@ class Texts:
         return self.spans(~SPACE[self.data])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each span's bytes."""
-        power, inverse = powers(len(self.data) + 1)
-        if self._sums is None:
-            self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(BYTE_CODES[self.data] * power[:len(self.data)], out=self._sums[1:])
-        return mix((self._sums[ends] - self._sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+        """A 64-bit hash of each span's bytes. Spans are in order, don't overlap and aren't empty.
+
+        It is the sum of the bytes' codes, each times a random number for its place. The text is
+        worked through in blocks, so a span of any length needs no more memory.
+        """
+        out = (ends - starts).astype(np.uint64)
+        for low in range(0, len(self.data), HASHED_BYTES):
+            high = min(low + HASHED_BYTES, len(self.data))
+            a, b = np.searchsorted(ends, low, "right"), np.searchsorted(starts, high)
+            if a == b:
+                continue
+            place = np.arange(low, high) - np.repeat(starts[a:b], np.diff(np.concatenate([[low], starts[a + 1:b], [high]])))
+            values = np.zeros(high - low + 1, np.uint64)
+            np.multiply(BYTE_CODES[self.data[low:high]], NEAR[place % PLACES], out=values[:-1])
+            if place.max() >= PLACES:
+                values[:-1] *= FAR[place // PLACES % PLACES] + (place // PLACES**2).astype(np.uint64) * np.uint64(BASE - 1)
+            cuts = np.clip(np.column_stack([starts[a:b], ends[a:b]]).ravel(), low, high) - low
+            out[a:b] += np.add.reduceat(values, cuts)[::2]
+        return mix(out)
 
 
 def per_group(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -116,13 +120,13 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     return keep, mix(out[keep])
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``SLICE_BYTES`` of text each."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text each."""
     sizes = np.cumsum(pc.binary_length(batch.column(column).fill_null("")).to_numpy().astype(np.int64))
     at = 0
     while at < batch.num_rows:
         done = sizes[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+        to = max(at + 1, int(np.searchsorted(sizes, done + size, "right")))
         yield batch.slice(at, to - at)
         at = to
 
