@@ -14,13 +14,14 @@ of a length come before theirs.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from loanlens.llm.text import slices
+from loanlens.llm.text import SPACE, Texts, slices
 from loanlens.llm.vectors import saved
 
 #: A piece is large if fewer than this many of its length fit into one sequence. What is best depends on the lengths,
@@ -36,20 +37,49 @@ from loanlens.llm.vectors import saved
 LARGE = (2, 3, 4)
 #: Groups of equal number that the large pieces are cut into.
 GROUPS = 64
-#: Bytes of words whose ids a task keeps.
-CACHE_BYTES = 64 << 20
-#: Letters that normalisation leaves alone wherever they stand, but for their case.
-LATIN = "a-zA-ZÀ-ÖØ-öø-įı-ſ"
-#: Texts of these characters only fall apart into words that can be encoded one by one.
-PLAIN = re.compile(rf"[{LATIN}\t-\r -~¡-¿‐-‧]*")
-WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|" + rf"[{LATIN}ªµº]+|[0-9²³¹¼-¾]|[^\s{LATIN}0-9ªµº²³¹¼-¾]+")
+#: Bytes, roughly, of words whose ids a worker keeps.
+CACHE_BYTES = 160 << 20
+#: Texts of these characters alone fall apart into words that can be encoded one by one: white space, signs that are
+#: no letters, and letters that stay the same next to any other.
+PLAIN = re.compile("[\t-\r -~¡-©«-´¶-¹»-įı-ſ‐-‧]*")
+LETTER = np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123), 0xC3, 0xC4, 0xC5]] = True
+#: A character that plain texts lack, and that the vocabulary has a token for: it keeps words apart.
+BORDER = " \0 "
+#: Words that the library is given at once; it slows down with longer texts.
+AT_ONCE = 64
+#: Bytes of text that are taken apart at once.
+TEXT_BYTES = 1 << 20
+
+
+def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words of plain texts, and the first word of each text.
+
+    A word ends at white space, and between a letter and any sign but an apostrophe: no token of the vocabulary
+    crosses these places.
+    """
+    data, n = texts.data, len(texts.data)
+    inside, letter, apostrophe = ~SPACE[data], LETTER[data], data == 39
+    # Two bytes make a letter after one of three; two such pairs are signs instead.
+    pairs = np.flatnonzero((data >= 0xC3) & (data <= 0xC5))
+    signs = (data[pairs] == 0xC3) & np.isin(data[np.minimum(pairs + 1, n - 1)], (0x97, 0xB7))
+    letter[pairs[~signs] + 1], letter[pairs[signs]] = True, False
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1] | (letter[1:] != letter[:-1]) & ~apostrophe[1:] & ~apostrophe[:-1]
+    cuts = texts.ends[:-1][np.diff(texts.ends) > 0]
+    starts[cuts] = inside[cuts]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | starts[1:]
+    ends[cuts[1:] - 1] = inside[cuts[1:] - 1]
+    starts = np.flatnonzero(starts)
+    return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, texts.ends)
 
 
 class Encoder:
     """Token ids of texts, exactly as the ``tokenizers`` library gives them without special tokens of its own.
 
-    The vocabulary's split rule drops white space and never joins letters with digits or signs, so each distinct word
-    of an ordinary Latin text is encoded once and looked up afterwards. Other texts go to the library whole.
+    The vocabulary's split rule drops white space and never joins letters with signs, so each distinct word of an
+    ordinary Latin text is given to the library once and looked up afterwards. Other texts go to the library whole.
     """
 
     def __init__(self, file: str):
@@ -57,24 +87,62 @@ class Encoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.border = self.ids(BORDER)
+        self.known: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
         self.size = 0
 
-    def whole(self, text: str) -> bytes:
-        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids: little-endian, 32 bits each."""
-        if not PLAIN.fullmatch(text) or any(s in text for s in self.special):
-            return self.whole(text)
-        words = WORDS.findall(text.lower())
-        if self.size > CACHE_BYTES:
-            self.known, self.size = {}, 0
-        for word in set(words):
-            if word not in self.known:
-                self.known[word] = ids = self.whole(word)
-                self.size += 200 + 2 * len(word) + len(ids)
-        return b"".join(map(self.known.__getitem__, words))
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def learn(self, keys: list[int], words: list[str]) -> None:
+        """Encode new words, many at a time with borders between them."""
+        for at in range(0, len(words), AT_ONCE):
+            some = words[at:at + AT_ONCE]
+            ids = self.ids(BORDER.join([*some, ""]))
+            cuts = np.flatnonzero(ids == self.border[0])
+            packed, ends = ids.tobytes(), (4 * cuts).tolist()
+            self.known.update(zip(keys[at:at + AT_ONCE], map(packed.__getitem__, map(slice, [0, *(4 * cuts + 4).tolist()], ends))))
+            self.size += len(packed) + 150 * len(some)
+
+    def lookup(self, texts: Texts) -> list[bytes]:
+        """Packed ids of plain texts."""
+        starts, ends, first = words_of(texts.lower())
+        distinct, at, word = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
+        if self.size > CACHE_BYTES // 2:
+            self.older, self.known, self.size = self.known, {}, 0
+        known, older, keys, new = self.known, self.older, distinct.tolist(), []
+        for k, key in enumerate(keys):
+            if key not in known:
+                if key in older:
+                    known[key] = older[key]
+                    self.size += 150 + len(older[key])
+                else:
+                    new.append(k)
+        data = texts.data.tobytes()
+        spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist())
+        self.learn([keys[k] for k in new], [data[a:b].decode() for a, b in spans])
+        found = [known[key] for key in keys]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        table, offsets = np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes
+        # The ids of all words in a row, then cut into texts.
+        each = sizes[word]
+        before = np.concatenate([[0], np.cumsum(each)])
+        ids = table[np.arange(before[-1]) + np.repeat(offsets[word] - before[:-1], each)].tobytes()
+        cuts = (4 * before[first]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text: little-endian, 32 bits each."""
+        plain = [bool(PLAIN.fullmatch(x)) and not any(s in x for s in self.special) for x in texts]
+        looked_up = iter(self.lookup(Texts(pa.array([x for x, ok in zip(texts, plain) if ok], pa.string()))))
+        return [next(looked_up) if ok else self.ids(x).tobytes() for x, ok in zip(texts, plain)]
+
+
+@functools.lru_cache(1)
+def _encoder(file: str) -> Encoder:
+    """One encoder for the tasks that a worker runs one after the other; what it remembers is bounded."""
+    return Encoder(file)
 
 
 @dataclass
@@ -261,12 +329,12 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, text
     types = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, made, task = Encoder(file.value), [0] * (capacity + 1), TaskContext.get().partitionId()
+        encoder, made, task = _encoder(file.value), [0] * (capacity + 1), TaskContext.get().partitionId()
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, TEXT_BYTES):
                 rows, out = [], []
-                for row, x in enumerate(part.column(text).to_pylist()):
-                    ids = encoder.encode(x or "") + last
+                for row, ids in enumerate(encoder.encode([x or "" for x in part.column(text).to_pylist()])):
+                    ids += last
                     for at in range(0, len(ids), 4 * capacity):
                         some = ids[at:at + 4 * capacity]
                         length = len(some) // 4
@@ -299,16 +367,13 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0, te
     runs = plan(counts)
     keys = runs[:, 0] << 48 | runs[:, 1]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
-            _, first, sequence, each, offset = runs[np.searchsorted(keys, length << 48 | number, "right") - 1].T
-            columns = [sequence + (number - first) // each, offset + (number - first) % each * length]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, columns)], names=schema.names)
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        n, k = length.to_numpy(), number.to_numpy()
+        _, first, sequence, each, offset = runs[np.searchsorted(keys, n << 48 | k, "right") - 1].T
+        return pd.DataFrame({"sequence_id": sequence + (k - first) // each, "offset": offset + (k - first) % each * n})
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     starts = by_task.select("length", "task", F.coalesce(before, F.lit(0)).alias("before"))
-    numbered = pieces.join(starts, ["length", "task"]).select(
-        *kept, "piece", "start", "length", "ids", "ids_crc32", (F.col("nth") + F.col("before")).alias("number"))
-    schema = StructType(numbered.schema.fields[:-1]).add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(place, schema)
+    placed = pieces.join(starts, ["length", "task"]).withColumn("place", place("length", F.col("nth") + F.col("before")))
+    return placed.select(*kept, "piece", "start", "length", "ids", "ids_crc32", "place.sequence_id", "place.offset")

@@ -52,14 +52,16 @@ def test_configurations_reach_the_optimum_of_a_known_case():
     assert abs(sum(amount for _, amount in found) - 20) < 1e-9
 
 
-def test_ids_are_the_librarys():
+def test_ids_are_the_librarys(monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_BYTES", 20_000)
     with open(FILE) as f:
         encoder, library = packing.Encoder(f.read()), Tokenizer.from_file(FILE)
     signs = [*map(chr, range(0x180)), *"“”—…‐‑", "<|endoftext|>", "'s", "'LL", "中", "é", " ", " ", "word", "Ünder"]
     choose = random.Random(3)
     for _ in range(3000):
-        text = "".join(choose.choices(signs, k=9))
-        assert list(np.frombuffer(encoder.encode(text), "<u4")) == library.encode(text, add_special_tokens=False).ids, text
+        texts = ["".join(choose.choices(signs, k=9)) for _ in range(3)]
+        want = [library.encode(x, add_special_tokens=False).ids for x in texts]
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want, texts
 
 
 def test_documents_are_packed_whole(spark):
