@@ -29,6 +29,8 @@ LOWER[65:91] += 32
 PLACES = 1 << 12
 BYTE_CODES, NEAR, FAR = (np.random.default_rng(seed).integers(1, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
                          for seed, n in ((7, 256), (8, PLACES), (9, PLACES)))
+#: Places below ``PLACES`` keep their near number alone.
+FAR[0] = 1
 
 
 def mix(x: np.ndarray) -> np.ndarray:
