@@ -30,10 +30,10 @@ WINDOW = 24
 CLASSES = ((re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.3), (re.compile(r"[A-Za-z0-9]+"), 3.9), (re.compile(r"[A-Za-z0-9+/_=-]+"), 4.0))
 #: Harmless long strings: UUIDs, joined words and paths without random parts, dates and numbers.
 ALLOWED = re.compile(r"""[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}
-    |[/_=+-]*([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([/_=+-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))*""", re.X)
+    |[/_=+-]*(?:(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+)(?:[/_=+-]+|\Z))*""", re.X)
 PLACEHOLDER = re.compile(r"example|placeholder|xxxx|your[_-]", re.I)
 JOINTS = "/_=+-"
-_GAIN = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+_GAIN = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
 MASK = "[secret]"
 
 
