@@ -32,8 +32,10 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: The split rule of byte-level vocabularies with 50,257 ids.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-#: Entries that the tables of seen pieces, words and token pairs gather before their older half goes.
-KEPT = 200_000
+#: Bytes, roughly, that each table of seen pieces, words and token pairs gathers before its older half goes.
+KEPT_BYTES = 16 << 20
+#: Longer pieces are rarely seen again.
+LONG = 100
 NEVER = 1 << 60
 
 
@@ -45,18 +47,23 @@ def byte_names() -> dict[str, int]:
 
 
 class Table(dict):
-    """Results of a function by argument: the last ``KEPT`` and those before that are still in use."""
+    """Results of a function by argument: the last ``KEPT_BYTES`` and those before that are still in use."""
 
     def __init__(self, work: Callable):
         super().__init__()
-        self.work, self.older = work, {}
+        self.work, self.older, self.size = work, {}, 0
+
+    def forget(self) -> None:
+        self.clear()
+        self.older, self.size = {}, 0
 
     def __missing__(self, key):
-        if len(self) >= KEPT:
-            self.older = dict(self)
+        if self.size >= KEPT_BYTES:
+            self.older, self.size = dict(self), 0
             self.clear()
         value = self.older.get(key)
         self[key] = value = self.work(key) if value is None else value
+        self.size += 150 + (len(key) + len(value) if isinstance(value, bytes) else 0)
         return value
 
 
@@ -142,11 +149,11 @@ class Codec:
         return array("I", out).tobytes()
 
     def piece(self, text: str) -> bytes:
-        return b"".join([self.words[w] if len(w) < 100 else self.word(w) for w in WORDS.findall(text)])
+        return b"".join([self.words[w] if len(w) < LONG else self.word(w) for w in WORDS.findall(text)])
 
     def plain(self, text: str) -> bytes:
         """Packed ids of a text without special tokens."""
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        return b"".join([self.pieces[x] if len(x) < LONG else self.piece(x) for x in PIECES.findall(text)])
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers. Special tokens written out in
@@ -169,6 +176,12 @@ def _codec(file: bytes) -> Codec:
     return Codec(file)
 
 
+def _forget(file: bytes) -> None:
+    """Empty the tables when a task ends: workers live on, with other work to do."""
+    for table in (c := _codec(file)).pieces, c.words, c.pairs, c.starts:
+        table.forget()
+
+
 def _shared(docs: DataFrame, tokenizer: str):
     """The vocabulary file (some megabytes at most), sent to each executor once."""
     with open(tokenizer, "rb") as f:
@@ -188,7 +201,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str]
         codec = _codec(file.value)
         return [_lists([codec.encode(x or "") for x in part.column(text).to_pylist()])]
 
-    return map_texts(docs, work, "ids array<int>", keep, text)
+    return map_texts(docs, work, "ids array<int>", keep, text, lambda: _forget(file.value))
 
 
 def round_trip(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -204,7 +217,8 @@ def round_trip(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[s
                 pa.array([hashlib.sha256(x).hexdigest() for x in packed]),
                 pa.array([hashlib.sha256(x).hexdigest() for x in decoded])]
 
-    return map_texts(docs, work, "n_tokens long, ids_sha256 string, decoded_sha256 string", keep, text)
+    return map_texts(docs, work, "n_tokens long, ids_sha256 string, decoded_sha256 string", keep, text,
+                     lambda: _forget(file.value))
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:

@@ -134,12 +134,12 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], list], fields: str,
-              keep: list[str] | None = None, text: str = "text") -> DataFrame:
+              keep: list[str] | None = None, text: str = "text", after: Callable[[], None] | None = None) -> DataFrame:
     """Compute columns from each row's text.
 
     ``work`` takes a slice of rows and returns one Arrow or NumPy array for each of
     ``fields`` (a DDL string). The result has the columns ``keep`` (all by default)
-    and then ``fields``; a kept column named like a new one gives way to it.
+    and then ``fields``; a kept column named like a new one gives way to it. ``after`` runs when a task ends.
     """
     new = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in new}
@@ -148,10 +148,14 @@ def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], list], fields: s
     names = kept + new.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                made = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in work(part)]
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + made, names=names)
+        try:
+            for batch in batches:
+                for part in slices(batch, text):
+                    made = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in work(part)]
+                    yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + made, names=names)
+        finally:
+            if after:
+                after()
 
     needed = docs if keep is None else docs.select(*dict.fromkeys([*keep, text]))
     return needed.mapInArrow(run, schema)

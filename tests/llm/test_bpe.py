@@ -47,3 +47,18 @@ def test_queries_on_odd_rows(spark):
     for r in bpe.round_trip(docs, FILE).collect():
         assert r.decoded_sha256 == hashlib.sha256((r.text or "").encode()).hexdigest()
     assert bpe.round_trip(docs.limit(0), FILE).count() == 0
+
+
+def test_tables_stay_small_and_end_with_the_task(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 50_000)
+    with open(FILE, "rb") as f:
+        file = f.read()
+    codec, choose, texts = bpe._codec(file), random.Random(6), []
+    for _ in range(3):
+        texts = ["".join(choose.choices("abcdeinorst ", k=3000)) for _ in range(20)]
+        for text in texts:
+            codec.encode(text)
+        for table in (codec.pieces, codec.words, codec.pairs, codec.starts):
+            assert table.size <= 51_000 and len(table) + len(table.older) < 700
+    bpe._forget(file)
+    assert not any((*t, *t.older) for t in (codec.pieces, codec.words, codec.pairs, codec.starts))
