@@ -21,7 +21,6 @@ from loanlens.llm.text import Texts, map_texts, slices
 
 #: Lengths in bytes of the word beginnings that can be learned as insults.
 STEMS = range(4, 9)
-LEXICON = 5000
 #: Least log-likelihood ratio of a learned beginning: chance gives it to one such word in 60,000.
 EVIDENCE = 11.0
 THREATS = "kill hurt destroy burn shoot stab strangle töten umbringen verletzen matar matarte herir tuer frapper détruire"
@@ -159,7 +158,7 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 25)
 
 
 def learn_insults(examples: DataFrame) -> np.ndarray:
-    """Word beginnings that mark toxic texts. Counts are summed up by Spark; at most ``LEXICON`` come back."""
+    """Word beginnings that mark toxic texts. Counts are summed up by Spark; only those with enough evidence come back."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -182,7 +181,7 @@ def learn_insults(examples: DataFrame) -> np.ndarray:
     clean = F.col("n") - F.col("toxic")
     evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("n") * q)) + F.when(clean > 0, clean * F.log(clean / (F.col("n") * (1 - q)))).otherwise(0)
     best = (counts.where("toxic >= 0.8 * n and toxic > 0").withColumn("evidence", evidence).where(F.col("evidence") >= EVIDENCE)
-            .orderBy(F.desc("evidence"), "stem").limit(LEXICON).select("stem"))
+            .select("stem"))
     return np.sort(np.array([r["stem"] for r in best.collect()], np.int64).view(np.uint64))
 
 

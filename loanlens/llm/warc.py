@@ -119,8 +119,10 @@ class Archive:
             return parsed and (parsed[0], at - len(unpack.unused_data))
         if head.startswith(VERSION):
             data, n = b"", READ_BYTES
-            while b"\r\n\r\n" not in data and len(data) < self.size - start and n <= 1 << 22:
+            while b"\r\n\r\n" not in data and len(data) < self.size - start:
                 data, n = self.at(start, n), 2 * n
+                if any(b":" not in line for line in data.split(b"\r\n\r\n")[0].split(b"\r\n")[1:-1]):
+                    return None
             length = content_length(data)
             if length is None:
                 return None

@@ -37,6 +37,13 @@ def test_salvage():
     assert contents(b"junk" + plain[:-1])[0] == list(range(0, 57, 3))
 
 
+def test_headers_of_any_length():
+    """The long header field is made up for the test."""
+    plain = warc.zlib.decompress(warc.record(1, "http://x/", b"page", None), 31)
+    long = plain.replace(b"\r\n", b"\r\nX-Note: " + b"n" * (5 << 20) + b"\r\n", 1)
+    assert contents(long + plain) == ([1, 1], [])
+
+
 def test_round_trip(spark, tmp_path):
     html = [None, "", "<p>é</p>", "<p>é</p>", "x" * 300_000, "", "one", "line\r\n\r\nline"]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i}\n", h, 1) for i, h in enumerate(html)], "page_id long, url string, html string, payload int")
