@@ -147,8 +147,8 @@ def test_dataset_from_text_copies_equals_the_feature_table(spark, odd_dir):
 
 def test_changed_table_gives_a_new_feature_table(spark, sf0001, tmp_path):
     for name in ("application", *jobs.HISTORY_TABLES):
-        shutil.copytree(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet") if os.path.isdir(f"{sf0001}/{name}.parquet") \
-            else shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copytree(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet", copy_function=shutil.copyfile) if os.path.isdir(f"{sf0001}/{name}.parquet") \
+            else shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     before, store = jobs.stored_feature_table(spark, str(tmp_path)).count(), jobs.feature_store(spark, str(tmp_path))
     assert jobs.feature_store(spark, str(tmp_path)) == store
     fewer = spark.read.parquet(f"{sf0001}/application.parquet").where("SK_ID_CURR % 2 = 0").toPandas()
