@@ -9,8 +9,12 @@ a value held by a large share of rows collapses before the shuffle.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType, NumericType, StringType,
@@ -37,6 +41,11 @@ BUREAU_NUMERIC = ["DAYS_CREDIT", "CREDIT_DAY_OVERDUE", "DAYS_CREDIT_ENDDATE", "A
                   "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_SUM_LIMIT", "AMT_CREDIT_SUM_OVERDUE"]
 # Pensioners carry this value in DAYS_EMPLOYED.
 EMPLOYED_SENTINEL = 365243
+DENSITY = "point int, x double, density double, count_scaled double"
+# Boxes in a bandwidth, powers kept of each, and bandwidths after which a kernel is 0 in double precision.
+KERNEL_BOXES = 4
+KERNEL_POWERS = 24
+KERNEL_REACH = 39.0
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -288,36 +297,53 @@ def t_test_by_label(df: DataFrame, variables: list[str] = KEY_VARIABLES, label:
                           "t double, p_value double, significant boolean")
 
 
-def _pairwise_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> list[tuple[int, float | None]]:
-    """``(n, corr)`` of each pair over the rows where both are present.
+def _pairwise_correlations(df: DataFrame, first: list[str],
+                           second: list[str]) -> dict[tuple[str, str], tuple[int, float | None]]:
+    """``(n, corr)`` of every pair of a ``first`` and a ``second`` column, each over the rows where both are present.
 
-    Each row is unfolded into one ``(pair, a, b)`` entry per pair and grouped
-    by pair: one scan, small expressions that stay in generated code, and a
-    map-side partial aggregate that leaves one row per pair and task to
-    shuffle. A pair with no complete row gets ``(0, None)``.
+    Missing values count as 0 in matrix products, and products with the 0/1 table of present values give each pair's
+    own counts, sums and squares. A task adds its batches up; one number for each pair and kind leaves it. Values are
+    taken relative to their column's mean, so that large ones don't cancel out. A pair with no complete row gets ``(0,
+    None)``.
     """
-    names = sorted({c for pair in pairs for c in pair})
-    short = {c: f"v{i}" for i, c in enumerate(names)}
+    names = list(dict.fromkeys([*first, *second]))
     # Written as SQL text: one expression per call instead of hundreds of
     # small column objects built one by one on the driver.
-    vals = df.selectExpr(*[f"nanvl(CAST({quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS {short[c]}"
-                           for c in names])
-    entries = ", ".join(f"named_struct('pair', {k}, 'a', {short[a]}, 'b', {short[b]})"
-                        for k, (a, b) in enumerate(pairs))
-    complete = vals.selectExpr(f"inline(array({entries}))").where("a IS NOT NULL AND b IS NOT NULL")
-    got = {r["pair"]: (int(r["n"]), r["corr"]) for r in complete.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b")).alias("corr")).collect()}
-    return [got.get(k, (0, None)) for k in range(len(pairs))]
+    values = df.selectExpr(*[f"nanvl(CAST({quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS v{i}" for i, c in enumerate(names)])
+    ranges = values.selectExpr(*[f"{f}(v{i}) AS {f}{i}" for i in range(len(names)) for f in ("min", "max", "avg")]).first()
+    # Of a constant column the value itself is exact, its mean may not be.
+    centre = np.array([ranges[f"{'min' if ranges[f'min{i}'] == ranges[f'max{i}'] else 'avg'}{i}"]
+                       for i in range(len(names))], float)
+    rows, columns = ([names.index(c) for c in some] for some in (first, second))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((6, len(rows), len(columns)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            there = ~np.isnan(x)
+            x = np.where(there, x - centre, 0)
+            a, b, in_a, in_b = x[:, rows].T, x[:, columns], there[:, rows].T.astype(float), there[:, columns].astype(float)
+            total += [in_a @ in_b, a @ in_b, in_a @ b, a @ b, a**2 @ in_b, in_a @ b**2]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["place", "total"])
+
+    total = np.zeros(6 * len(rows) * len(columns))
+    for r in values.mapInArrow(add, "place bigint, total double").groupBy("place").agg(F.sum("total").alias("total")).collect():
+        total[r["place"]] = r["total"]
+    out = {}
+    for (i, a), (j, b) in itertools.product(enumerate(first), enumerate(second)):
+        n, sum_a, sum_b, both, square_a, square_b = total.reshape(6, len(rows), len(columns))[:, i, j].tolist()
+        spread_a, spread_b = (square - part**2 / n if n else 0 for square, part in ((square_a, sum_a), (square_b, sum_b)))
+        # What rounding leaves of a column that is constant in these rows is no spread.
+        flat = spread_a <= 1e-13 * square_a or spread_b <= 1e-13 * square_b
+        out[a, b] = int(n), None if n < 2 or flat else (both - sum_a * sum_b / n) / math.sqrt(spread_a) / math.sqrt(spread_b)
+    return out
 
 
 def correlation_matrix(df: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, each over its complete rows."""
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    got = {}
-    for (a, b), stats in zip(pairs, _pairwise_correlations(df, pairs)):
-        got[(a, b)] = got[(b, a)] = stats
-    out = [(a, b, *got[(a, b)]) for a in columns for b in columns]
+    got = _pairwise_correlations(df, columns, columns)
+    # The two orders of a pair are added up apart and may differ in the last digit.
+    out = [(a, b, *got[min(a, b), max(a, b)]) for a in columns for b in columns]
     return _rows(df, out, "col_a string, col_b string, n bigint, corr double")
 
 
@@ -326,8 +352,8 @@ def label_correlations(df: DataFrame, label: str = LABEL, exclude: tuple[str, ..
     """Each numeric column's correlation with the label, ranked by value
     descending (nulls last, ties by name)."""
     columns = [c for c in numeric_columns(df) if c != label and c not in exclude]
-    stats = _pairwise_correlations(df, [(c, label) for c in columns])
-    items = [(c, n, r) for c, (n, r) in zip(columns, stats)]
+    stats = _pairwise_correlations(df, columns, [label]) if columns else {}
+    items = [(c, *stats[c, label]) for c in columns]
     items.sort(key=lambda t: (t[2] is None, -(t[2] or 0.0), t[0]))
     if with_n:
         return _rows(df, [(i + 1, c, n, r) for i, (c, n, r) in enumerate(items)],
@@ -432,38 +458,40 @@ def density_curve(df: DataFrame, column: str = "AMT_INCOME_TOTAL", points: int =
     """Gaussian kernel density on an even grid from min to max, Scott's
     bandwidth ``s * n^(-1/5)``, also scaled to a histogram's counts.
 
-    Values are first collapsed to distinct ``(value, count)`` rows (map-side
-    partial aggregates, so repeated amounts cost one kernel each); each
-    distinct value is then unfolded over the grid points and the weighted
-    kernels summed per point.
+    A fast Gauss transform: values are grouped into boxes a quarter bandwidth wide, and each box keeps only the sums
+    of the first powers of its values' distances from its middle. Hermite polynomials turn these into the kernels' sum
+    at any point, so one scan serves every grid. The powers left out are worth less than 1e-12 of a kernel's own value
+    up to twenty bandwidths away from its middle. There are as many boxes as the values span quarter bandwidths,
+    whatever their number.
     """
     v = present(F.col(column).cast("double"))
     s = df.agg(F.count(v).alias("n"), F.stddev_samp(v).alias("sd"), F.min(v).alias("lo"),
                F.max(v).alias("hi")).first()
     n, sd, lo, hi = int(s["n"]), s["sd"], s["lo"], s["hi"]
-    if n == 0:
-        xs = [None] * points
-    else:
-        xs = [lo + (hi - lo) * k / (points - 1) for k in range(points)]
+    xs = [lo + (hi - lo) * k / (points - 1) for k in range(points)] if n else [None] * points
     if n < 2 or not sd:
-        rows = [(k, xs[k], None, None) for k in range(points)]
-    else:
-        h = sd * n ** (-0.2)
-        norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-        counts = (df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-                  .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
-        # The grid point x_k computed as in the Python list above.
-        x = F.lit(lo) + F.lit(hi - lo) * F.col("_k") / F.lit(points - 1)
-        kernel = F.col("_c") * F.exp(-0.5 * F.pow((x - F.col("_v")) / F.lit(h), 2))
-        unfolded = counts.select("_v", "_c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_k"))
-        sums = {r["_k"]: float(r["_d"]) for r in
-                unfolded.groupBy("_k").agg(F.sum(kernel).alias("_d")).collect()}
-        scale = n * (hi - lo) / hist_bins
-        rows = []
-        for k in range(points):
-            d = sums[k] * norm
-            rows.append((k, xs[k], d, d * scale))
-    return _rows(df, rows, "point int, x double, density double, count_scaled double")
+        return _rows(df, [(k, x, None, None) for k, x in enumerate(xs)], DENSITY)
+    h = sd * n ** (-0.2)
+    place = (v - F.lit(lo)) / F.lit(h / KERNEL_BOXES)
+    distance = (F.col("_p") - F.col("_b") - 0.5) / KERNEL_BOXES
+    boxes = (df.select(place.alias("_p")).where(F.col("_p").isNotNull()).withColumn("_b", F.floor("_p"))
+             .groupBy("_b").agg(*[F.sum(F.pow(distance, F.lit(k))).alias(f"m{k}") for k in range(KERNEL_POWERS)])
+             .orderBy("_b").toPandas())
+    middles, moments = (boxes["_b"].to_numpy(float) + 0.5) / KERNEL_BOXES, boxes.drop(columns="_b").to_numpy(float)
+    norm, scale, rows = 1.0 / (n * h * math.sqrt(2 * math.pi)), n * (hi - lo) / hist_bins, []
+    for k, x in enumerate(xs):
+        at = (x - lo) / h
+        near = slice(*np.searchsorted(middles, [at - KERNEL_REACH, at + KERNEL_REACH]))
+        away = at - middles[near]
+        # He_0 = 1, He_1 = t, He_k = t He_(k-1) - (k - 1) He_(k-2); a kernel is the sum of He_k(t) d^k / k! times its
+        # middle's.
+        before, hermite, total = np.zeros_like(away), np.ones_like(away), np.zeros_like(away)
+        for power in range(KERNEL_POWERS):
+            total += hermite * moments[near, power] / math.factorial(power)
+            before, hermite = hermite, away * hermite - power * before
+        density = float((total * np.exp(-0.5 * away**2)).sum()) * norm
+        rows.append((k, x, density, density * scale))
+    return _rows(df, rows, DENSITY)
 
 
 def feature_missing_report(features: DataFrame) -> DataFrame:

@@ -24,19 +24,30 @@ def hash_order(key: str | Column, seed: int, salt: str) -> Column:
     return F.xxhash64(F.lit(f"{salt}:{seed}"), k)
 
 
+def first_by_hash(keys: DataFrame, n: int, hashed: Column, key: str) -> DataFrame:
+    """At least the ``min(n, all)`` distinct keys with the smallest hashes, with their hash ``_h``, and few others.
+
+    The row count says below which hash about n keys lie, and a margin makes fewer unlikely. Rows above are dropped in
+    the scan, before repeated keys are looked for. If too few are left after all (keys repeat often), the limit rises.
+    """
+    rows = keys.select(key).where(F.col(key).isNotNull()).withColumn("_h", hashed)
+    total, wanted = rows.count(), n + 5 * math.sqrt(n) + 10
+    while True:
+        share = min(1.0, wanted / max(total, 1))
+        limit = min(-(1 << 63) + int(share * (1 << 64)), (1 << 63) - 1)
+        found = rows.where(F.col("_h") <= F.lit(limit)).distinct()
+        if share == 1 or (got := found.count()) >= n:
+            return found
+        wanted *= max(2.0, 1.5 * n / max(got, 1))
+
+
 def sample_keys(keys: DataFrame, n: int, seed: int = 42, key: str = CLIENT,
                 salt: str = "sample") -> DataFrame:
     """Exactly ``min(n, distinct keys)`` keys, each subset equally likely.
 
-    A top-n by hash: each partition keeps its n smallest hashes, so the
-    final merge handles at most n rows per partition.
+    The n smallest by hash, from little more than n candidates.
     """
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    h = hash_order(key, seed, salt)
-    return (distinct.withColumn("_h", h)
-            .orderBy("_h", key)
-            .limit(n)
-            .select(key))
+    return first_by_hash(keys, n, hash_order(key, seed, salt), key).orderBy("_h", key).limit(n).select(key)
 
 
 def hash_rank(df: DataFrame, key: str, seed: int, salt: str,
@@ -108,9 +119,7 @@ def nested_subsets(df: DataFrame, sizes: list[int], seed: int = 42,
     """``(subset_size, key)`` for nested seeded subsets: one random order of
     all keys, each subset its first ``min(size, n)`` keys."""
     largest = max(sizes)
-    h = hash_order(key, seed, "subset")
-    top = (df.select(key).where(F.col(key).isNotNull()).distinct()
-           .withColumn("_h", h).orderBy("_h", key).limit(largest))
+    top = first_by_hash(df, largest, hash_order(key, seed, "subset"), key).orderBy("_h", key).limit(largest)
     ranked = top.withColumn("_rank", F.row_number().over(Window.orderBy("_h", key)))
     size_col = F.explode(F.array(*[F.lit(int(s)).cast("long") for s in sorted(sizes)]))
     return (ranked.select(key, "_rank", size_col.alias("subset_size"))

@@ -86,7 +86,8 @@ def test_histogram_counts_sum(spark, sf001):
 
 def test_quantiles_over_several_ranges(spark, monkeypatch):
     from loanlens.functions import quantiles
-    monkeypatch.setattr(quantiles, "RANGES", 8)
+    for name, few in (("PROBES", 20), ("ACCURACY", 100), ("COLLECTED", 10)):
+        monkeypatch.setattr(quantiles, name, few)
     values = [float(i % 997) * 1.5 for i in range(5000)] + [1e9, -1e9]
     df = spark.createDataFrame([("g", v) for v in values], "grp string, v double")
     got = quantiles.exact_quantiles(df, ["grp"], "v", [0.1, 0.25, 0.5, 0.9])[("g",)]
@@ -96,7 +97,8 @@ def test_quantiles_over_several_ranges(spark, monkeypatch):
 
 def test_quantiles_of_groups_of_any_size(spark, monkeypatch):
     from loanlens.functions import quantiles
-    monkeypatch.setattr(quantiles, "RANGES", 8)
+    for name, few in (("PROBES", 20), ("ACCURACY", 100), ("COLLECTED", 10)):
+        monkeypatch.setattr(quantiles, name, few)
     wide = [float(i % 313) * 0.25 for i in range(3000)]
     few = [3.0, 1.0, 1.0, 2.0, 7.5]
     rows = [("wide", v) for v in wide] + [(None, v) for v in few] + [("one", 4.0)]
@@ -148,3 +150,31 @@ def test_quantiles_with_infinite_huge_and_repeated_values(spark):
             low = f * (len(vs) - 1)
             a, b = at[math.floor(low)], at[math.ceil(low)]
             assert q == (a if a == b else pytest.approx(a + (b - a) * (low % 1), rel=1e-12))
+
+
+def test_quantiles_keep_only_values_inside_brackets(spark):
+    from loanlens.functions import quantiles
+    data = spark.createDataFrame([("g", float(k)) for k in range(1000)], "grp string, _v double")
+    bracket = quantiles.Bracket(("g",), 0.5, (500, 501), 0.5, low=495.0, high=505.0)
+    counted = quantiles.place_values(data, ["grp"], [bracket]).groupBy("_id", "_v").count()
+    assert {r._v: r["count"] for r in counted.collect()} == {None: 495} | dict.fromkeys(map(float, range(495, 506)), 1)
+    # In the printed plan, later steps come first: the shuffle comes after the first count, and that after the join and its filter.
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Join") and "<= _high" in plan
+
+
+def test_quantiles_of_wrong_brackets_are_put_right(spark, monkeypatch):
+    """The sketch is replaced by one that is always wrong, to see that exact counts catch it."""
+    from loanlens.functions import quantiles
+    monkeypatch.setattr(quantiles.Bracket, "narrow", lambda b, probes: setattr(b, "low", 900.0) or 1)
+    df = spark.createDataFrame([("g", float(k)) for k in range(1000)], "grp string, v double")
+    assert quantiles.exact_quantiles(df, ["grp"], "v", [0.5, 0.95]) == {("g",): {0.5: 499.5, 0.95: pytest.approx(949.05)}}
+
+
+def test_density_far_from_all_values(spark):
+    values = [0.0, 1.0, 1.5, 2.0, 900.0, 905.0] * 50
+    rows = profiling.density_curve(spark.createDataFrame([(v,) for v in values], "v double"), "v", 50).collect()
+    h = np.std(values, ddof=1) * len(values) ** -0.2
+    for r in rows:
+        want = np.exp(-0.5 * ((r.x - np.array(values)) / h) ** 2).sum() / (len(values) * h * math.sqrt(2 * math.pi))
+        assert math.isclose(r.density, want, rel_tol=1e-9)

@@ -81,3 +81,26 @@ def test_land_raw_tables_round_trip(spark, odd_dir):
         assert report[name].rows == src.count() == back.count()
         assert report[name].columns == len(src.columns)
         assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_samples_come_from_few_candidates(spark):
+    keys = spark.range(0, 50_000).withColumnRenamed("id", "SK_ID_CURR")
+    order = sampling.hash_order("SK_ID_CURR", 42, "sample")
+    assert 100 <= sampling.first_by_hash(keys, 100, order, "SK_ID_CURR").count() < 300
+    want = keys.orderBy(order).limit(100)
+    assert _keys(sampling.sample_keys(keys, 100)) == _keys(want)
+
+
+def test_samples_of_often_repeated_keys_are_whole(spark):
+    keys = spark.range(0, 40_000).selectExpr("id % 500 AS SK_ID_CURR")
+    assert len(_keys(sampling.sample_keys(keys, 120))) == 120
+    assert len(_keys(sampling.sample_keys(keys, 800))) == 500
+    assert _keys(sampling.sample_keys(keys.limit(0), 5)) == []
+
+
+def test_nested_subsets_hold_each_other(spark, sf0001):
+    members = sampling_jobs.make_nested_subsets(spark, sf0001, [5, 20, 10**6]).collect()
+    by_size = {size: {r[1] for r in members if r[0] == size} for size in (5, 20, 10**6)}
+    assert len(by_size[5]) == 5 and len(by_size[20]) == 20 and by_size[5] < by_size[20] < by_size[10**6]
+    everyone = spark.read.parquet(f"{sf0001}/application.parquet").select("SK_ID_CURR").distinct().count()
+    assert len(by_size[10**6]) == everyone
