@@ -3,7 +3,7 @@
 A mergeable sketch of each group (``percentile_approx``) tells between which two values a wanted rank
 lies. The next scan counts what is below that bracket and keeps only the values inside it, before
 anything is shuffled. If a bracket still holds many, it is sketched and narrowed again; every scan leaves
-less than a hundredth. What the sketch suggests is checked against exact counts, so its error costs a scan at most.
+a few hundredths. What the sketch suggests is checked against exact counts, so its error costs a scan at most.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Evenly spaced quantiles that a sketch is asked for, and its accuracy (its ranks are off by 1 / ACCURACY at most).
-PROBES = 500
-ACCURACY = 5_000
+PROBES = 200
+ACCURACY = 2_000
 # About as many values of one bracket reach the driver at most.
-COLLECTED = 10_000
+COLLECTED = 20_000
 # Shares of a count that miss a whole number only by floating-point error count as whole.
 ROUNDING = 1e-6
 

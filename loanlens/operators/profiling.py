@@ -302,40 +302,50 @@ def _pairwise_correlations(df: DataFrame, first: list[str],
     """``(n, corr)`` of every pair of a ``first`` and a ``second`` column, each over the rows where both are present.
 
     Missing values count as 0 in matrix products, and products with the 0/1 table of present values give each pair's
-    own counts, sums and squares. A task adds its batches up; one number for each pair and kind leaves it. Values are
-    taken relative to their column's mean, so that large ones don't cancel out. A pair with no complete row gets ``(0,
-    None)``.
+    own counts, sums and squares. A task adds its batches up, relative to the means of its first one, so that large
+    values don't cancel out; one row for each pair leaves it. The tasks' means and spreads are then merged around the
+    means of all. A pair with no complete row gets ``(0, None)``.
     """
     names = list(dict.fromkeys([*first, *second]))
     # Written as SQL text: one expression per call instead of hundreds of
     # small column objects built one by one on the driver.
-    values = df.selectExpr(*[f"nanvl(CAST({quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS v{i}" for i, c in enumerate(names)])
-    ranges = values.selectExpr(*[f"{f}(v{i}) AS {f}{i}" for i in range(len(names)) for f in ("min", "max", "avg")]).first()
-    # Of a constant column the value itself is exact, its mean may not be.
-    centre = np.array([ranges[f"{'min' if ranges[f'min{i}'] == ranges[f'max{i}'] else 'avg'}{i}"]
-                       for i in range(len(names))], float)
+    values = df.selectExpr(*[f"nanvl(CAST({quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS v{i}"
+                             for i, c in enumerate(names)])
     rows, columns = ([names.index(c) for c in some] for some in (first, second))
+    fields = ["place", "n", "mean_a", "mean_b", "both", "spread_a", "spread_b"]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((6, len(rows), len(columns)))
+        total, centre = np.zeros((6, len(rows), len(columns))), None
         for batch in batches:
             x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
             there = ~np.isnan(x)
+            if centre is None:
+                centre = np.where(there, x, 0).sum(0) / np.maximum(there.sum(0), 1)
             x = np.where(there, x - centre, 0)
             a, b, in_a, in_b = x[:, rows].T, x[:, columns], there[:, rows].T.astype(float), there[:, columns].astype(float)
             total += [in_a @ in_b, a @ in_b, in_a @ b, a @ b, a**2 @ in_b, in_a @ b**2]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["place", "total"])
-
-    total = np.zeros(6 * len(rows) * len(columns))
-    for r in values.mapInArrow(add, "place bigint, total double").groupBy("place").agg(F.sum("total").alias("total")).collect():
-        total[r["place"]] = r["total"]
-    out = {}
-    for (i, a), (j, b) in itertools.product(enumerate(first), enumerate(second)):
-        n, sum_a, sum_b, both, square_a, square_b = total.reshape(6, len(rows), len(columns))[:, i, j].tolist()
-        spread_a, spread_b = (square - part**2 / n if n else 0 for square, part in ((square_a, sum_a), (square_b, sum_b)))
-        # What rounding leaves of a column that is constant in these rows is no spread.
-        flat = spread_a <= 1e-13 * square_a or spread_b <= 1e-13 * square_b
-        out[a, b] = int(n), None if n < 2 or flat else (both - sum_a * sum_b / n) / math.sqrt(spread_a) / math.sqrt(spread_b)
+        found = np.flatnonzero(total[0])
+        if len(found):
+            n, sum_a, sum_b, both, square_a, square_b = total.reshape(6, -1)[:, found]
+            i, j = np.array(rows)[found // len(columns)], np.array(columns)[found % len(columns)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                found, n, centre[i] + sum_a / n, centre[j] + sum_b / n, both - sum_a * sum_b / n,
+                square_a - sum_a**2 / n, square_b - sum_b**2 / n)], names=fields)
+
+    parts = values.mapInArrow(add, "place bigint, " + ", ".join(f"{x} double" for x in fields[1:])).persist()
+    means = parts.groupBy("place").agg(F.expr("sum(n)").alias("all"), F.expr("sum(n * mean_a) / sum(n)").alias("all_a"),
+                                       F.expr("sum(n * mean_b) / sum(n)").alias("all_b"))
+    merged = parts.join(F.broadcast(means), "place").groupBy("place", "all", "all_a", "all_b").agg(
+        F.expr("sum(both + n * (mean_a - all_a) * (mean_b - all_b))").alias("both"),
+        F.expr("sum(spread_a + n * pow(mean_a - all_a, 2))").alias("spread_a"),
+        F.expr("sum(spread_b + n * pow(mean_b - all_b, 2))").alias("spread_b")).collect()
+    parts.unpersist()
+    out: dict[tuple[str, str], tuple[int, float | None]] = dict.fromkeys(itertools.product(first, second), (0, None))
+    for r in merged:
+        # What rounding leaves of a constant column is no spread.
+        flat = any(r[f"spread_{x}"] <= r["all"] * (1e-13 * r[f"all_{x}"]) ** 2 for x in "ab")
+        corr = None if flat else r["both"] / math.sqrt(r["spread_a"]) / math.sqrt(r["spread_b"])
+        out[first[r["place"] // len(second)], second[r["place"] % len(second)]] = int(r["all"]), corr
     return out
 
 

@@ -178,3 +178,14 @@ def test_density_far_from_all_values(spark):
     for r in rows:
         want = np.exp(-0.5 * ((r.x - np.array(values)) / h) ** 2).sum() / (len(values) * h * math.sqrt(2 * math.pi))
         assert math.isclose(r.density, want, rel_tol=1e-9)
+
+
+def test_correlations_of_large_values_with_small_spread(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(4000, 2)) @ [[1, 0.4], [0, 1]] + [1e9, -1e7]
+    df = spark.createDataFrame([(float(a), float(b) if k % 3 else None, 0.1) for k, (a, b) in enumerate(x)],
+                               "a double, b double, c double").repartition(7)
+    got = {(r.col_a, r.col_b): (r.n, r.corr) for r in profiling.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    both = x[np.arange(4000) % 3 > 0]
+    assert got["a", "b"] == (len(both), pytest.approx(np.corrcoef(both.T - both.mean(0)[:, None])[0, 1], rel=1e-6))
+    assert got["a", "c"] == (4000, None)
