@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.operators import arrears
 from loanlens.operators import features as feat
 from loanlens.session import workspace
 from loanlens.sources import landing
@@ -53,6 +54,11 @@ def previous_loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "previous_application"))
 
 
+def loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments and arrears of every earlier loan."""
+    return arrears.loan_arrears(read_table(spark, data_dir, "installments"), read_table(spark, data_dir, "previous_application"))
+
+
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core applicant attributes with the credit-to-income ratio."""
     return feat.application_features(read_table(spark, data_dir, "application"))

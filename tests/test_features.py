@@ -21,6 +21,7 @@ FEATURE_JOBS = [
     "previous_loan_summary",
     "application_features",
     "bureau_balance_features",
+    "loan_arrears",
 ]
 
 
