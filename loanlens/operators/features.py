@@ -395,6 +395,13 @@ def build_feature_table(application: DataFrame, previous: DataFrame, bureau: Dat
             .join(installment_features(installments, previous), CLIENT, "left"))
 
 
+def client_histories(previous: DataFrame, bureau: DataFrame, pos_cash: DataFrame, installments: DataFrame) -> DataFrame:
+    """The history features alone, for every client with an earlier application or credit, whether they apply now or
+    not."""
+    clients = previous.select(CLIENT).union(bureau.select(CLIENT)).where(F.col(CLIENT).isNotNull())
+    return build_feature_table(clients, previous, bureau, pos_cash, installments)
+
+
 def rows_used(application: DataFrame, previous: DataFrame, bureau: DataFrame,
               pos_cash: DataFrame, installments: DataFrame) -> DataFrame:
     """``(table_name, rows_read, rows_used, clients)``: how many rows of each table belong to an

@@ -9,10 +9,12 @@ from __future__ import annotations
 import hashlib
 import inspect
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions import columns
 from loanlens.operators import arrears
 from loanlens.operators import features as feat
 from loanlens.session import workspace
@@ -118,24 +120,34 @@ def feature_store(spark: SparkSession, data_dir: str, applicants: str = "applica
     """The folder for feature tables built from the source tables as they are now, by the present code:
     a table written anew, or other feature code, leads to another folder."""
     state = [f"{name} {landing.table_state(spark, table_path(data_dir, name))}" for name in (applicants, *HISTORY_TABLES)]
-    text = "|".join([posixpath.normpath(data_dir), inspect.getsource(feat), *state])
+    text = "|".join([posixpath.normpath(data_dir), inspect.getsource(feat), inspect.getsource(columns), *state])
     return workspace(spark, "features", hashlib.sha1(text.encode()).hexdigest()[:16])
 
 
-def stored_feature_table(spark: SparkSession, data_dir: str, applicants: str = "application") -> DataFrame:
-    """The client feature table, built and stored once for each state of the source tables."""
-    base = feature_store(spark, data_dir, applicants)
+def _stored(spark: SparkSession, base: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The newest complete table below ``base``, built and written first if there is none."""
     for run in reversed(landing.list_dirs(spark, base)):
         if landing.complete(spark, posixpath.join(base, run)):
             return spark.read.parquet(posixpath.join(base, run))
     path = landing.new_run(base)
-    feature_table(spark, data_dir, applicants).write.parquet(path)
+    build().write.parquet(path)
     return spark.read.parquet(path)
 
 
+def stored_feature_table(spark: SparkSession, data_dir: str, applicants: str = "application") -> DataFrame:
+    """The client feature table, built and stored once for each state of the source tables."""
+    return _stored(spark, feature_store(spark, data_dir, applicants), lambda: feature_table(spark, data_dir, applicants))
+
+
+def stored_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history features of every client that has any, stored likewise, for applications that arrive later."""
+    base = posixpath.join(feature_store(spark, data_dir, HISTORY_TABLES[0]), "histories")
+    return _stored(spark, base, lambda: feat.client_histories(*[read_table(spark, data_dir, name) for name in HISTORY_TABLES]))
+
+
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feature table from landed CSV copies of the source tables, store it for the model
-    jobs, and report for each table the rows read, the rows that belong to an applicant, and how many applicants have any."""
+    """Build the feature table from landed CSV copies of the source tables, store it for the model jobs, and report
+    for each table the rows read, the rows that belong to an applicant, and how many applicants have any."""
     tables = load_tables(spark, data_dir, ("application", *HISTORY_TABLES))
     run = landing.new_run(workspace(spark, "landing"))
     landing.land_tables(tables, run)

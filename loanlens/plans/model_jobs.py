@@ -7,6 +7,8 @@ its parameters and input (fitting and saving it first when there is none).
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import math
 import posixpath
 
@@ -15,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions import trees
 from loanlens.operators import calibration, evaluation, explain, models, policy, sampling
 from loanlens.plans.feature_jobs import feature_store, feature_table, stored_feature_table
 from loanlens.plans.sampling_jobs import split_ids
@@ -218,7 +221,7 @@ def _round_auc(vectors: DataFrame, ensemble, bins: int = 1 << 20) -> list[tuple[
     auc = (hist.withColumn("nb", F.coalesce(F.sum("neg").over(below), F.lit(0)))
            .groupBy("round").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                  F.sum(F.col("pos") * (F.col("nb") + F.col("neg") / 2.0)).alias("w"))
-           .select("round", (F.col("w") / (F.col("P") * F.col("N"))).alias("auc")))
+           .select("round", (F.col("w") / (F.col("P").cast("double") * F.col("N"))).alias("auc")))
     return sorted((int(r["round"]), float(r["auc"])) for r in auc.collect())
 
 
@@ -287,8 +290,9 @@ def _attributions(md: ModelData, rows: DataFrame) -> DataFrame:
 
 def _stored_attributions(md: ModelData, rows: DataFrame, folder: str) -> DataFrame:
     """Attributions written once to the shared folder and read back, so the
-    summaries reuse them instead of recomputing the trees."""
-    base = workspace(md.spark, "attributions", folder, posixpath.basename(posixpath.dirname(md.path)))
+    summaries reuse them instead of recomputing the trees. Other code for them leads to another folder."""
+    code = hashlib.sha1("".join(map(inspect.getsource, (explain, trees))).encode()).hexdigest()[:12]
+    base = workspace(md.spark, "attributions", folder, posixpath.basename(posixpath.dirname(md.path)), code)
     for run in reversed(landing.list_dirs(md.spark, base)):
         path = posixpath.join(base, run)
         if landing.complete(md.spark, path):

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.operators import features as feat
-from loanlens.operators import policy
+from loanlens.operators import models, policy
 
 CLIENT = "SK_ID_CURR"
 BATCH = "_batch"
@@ -47,6 +48,21 @@ def start_decision_stream(scored: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
+def start_scoring_stream(applications: DataFrame, histories: DataFrame, model: PipelineModel, table: str, checkpoint: str,
+                         available_now: bool = True, **trigger) -> StreamingQuery:
+    """Score a stream of applications with a saved model and append one decision per client to ``table``.
+
+    Each application gets its client's row of ``histories``, which may be missing. Clients are made distinct before
+    they are scored, so a re-sent application costs nothing.
+    """
+    arrived = applications.where(F.col(CLIENT).isNotNull()).dropDuplicates([CLIENT])
+    scored = models.score(model, arrived.join(histories, CLIENT, "left"), [CLIENT])
+    writer = (policy.decision_policy(scored).writeStream.format("parquet").option("path", table)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(**trigger)
+    return writer.start()
+
+
 def installment_state(installments: DataFrame, previous: DataFrame) -> DataFrame:
     """Streaming per-client sums of instalment rows, bridged to owners
     through the (static) distinct loan keys of ``previous_application``."""

@@ -157,3 +157,14 @@ def test_changed_table_gives_a_new_feature_table(spark, sf0001, tmp_path):
     fewer.to_parquet(target / "part-0.parquet" if target.is_dir() else target)
     assert jobs.feature_store(spark, str(tmp_path)) != store
     assert 0 < jobs.stored_feature_table(spark, str(tmp_path)).count() < before
+
+
+def test_changed_helpers_give_new_stored_features(spark, sf0001, monkeypatch):
+    """Features and attributions depend on helper modules, so a change of their code leads to another folder."""
+    import inspect
+
+    from loanlens.functions import columns
+
+    before, source = jobs.feature_store(spark, sf0001), inspect.getsource
+    monkeypatch.setattr(inspect, "getsource", lambda m: source(m) + ("# changed" if m is columns else ""))
+    assert jobs.feature_store(spark, sf0001) != before

@@ -231,3 +231,23 @@ def test_attributions_carry_the_raw_values(spark, sf001, small):
     raw = {r[0]: r[1] for r in md.val.select("SK_ID_CURR", F.col(name).cast("double")).collect()}
     rows = model_jobs._attributions(md, md.val).where(F.col("feature") == name).collect()
     assert len(rows) == len(raw) and all(r.num_value == raw[r.SK_ID_CURR] for r in rows)
+
+
+def test_arriving_applications_are_scored_like_a_batch(spark, sf001, small, tmp_path):
+    """The stream stops after the first file and goes on with the others; one application is sent again and one is of a
+    client without any history, with a category that no training client had (both made up for the test)."""
+    from loanlens.plans.feature_jobs import stored_histories
+    from loanlens.streaming import jobs as streams
+
+    _, md = small
+    new = spark.read.parquet(f"{sf001}/application_test.parquet")
+    odd = new.limit(1).withColumn("SK_ID_CURR", F.lit(-7).cast("long")).withColumn("NAME_INCOME_TYPE", F.lit("Astronaut"))
+    table, checkpoint = streams.stream_paths(str(tmp_path / "out"))
+    for rows in (new.where("SK_ID_CURR % 2 = 0"), new.where("SK_ID_CURR % 2 = 1").union(new.limit(5)).union(odd)):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        arriving = spark.readStream.schema(new.schema).parquet(str(tmp_path / "in"))
+        streams.start_scoring_stream(arriving, stored_histories(spark, sf001), md.model, table, checkpoint).awaitTermination()
+    got = {r.SK_ID_CURR: (r.score, r.decision) for r in spark.read.parquet(table).collect()}
+    assert spark.read.parquet(table).count() == len(got) and 0 <= got.pop(-7)[0] <= 1
+    want = {r.SK_ID_CURR: (pytest.approx(r.score, abs=1e-9), r.decision) for r in model_jobs.score_new_applicants(spark, sf001).collect()}
+    assert got == want
