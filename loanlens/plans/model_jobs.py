@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import inspect
-import math
 import posixpath
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import trees
-from loanlens.operators import calibration, evaluation, explain, models, policy, sampling
+from loanlens.operators import calibration, evaluation, explain, models, policy, rounds, sampling
 from loanlens.plans.feature_jobs import feature_store, feature_table, stored_feature_table
 from loanlens.plans.sampling_jobs import split_ids
 from loanlens.session import workspace
@@ -32,8 +31,6 @@ RISKY_CUT = 0.2
 MAX_ROUNDS = 5_000
 PATIENCE = 200
 LOG_EVERY = 100
-# Scores, rows times rounds, that a task holds at once while it measures the rounds.
-ROUND_SCORES = 4_000_000
 
 
 class ModelData:
@@ -190,53 +187,6 @@ def calibrate_weighted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def _round_auc(vectors: DataFrame, ensemble, bins: int = 1 << 20) -> list[tuple[int, float]]:
-    """Validation AUC after every boosting round.
-
-    Each task turns its rows' per-round probabilities into partial
-    (round, score bin) label counts, so only bounded histograms are
-    shuffled; per-round AUC then runs over at most ``bins`` rows per round.
-    """
-    rounds = len(ensemble.trees)
-
-    def per_round(batches):
-        import pandas as pd
-        step = max(1, ROUND_SCORES // rounds)
-        for pdf in (whole[at:at + step] for whole in batches for at in range(0, len(whole), step)):
-            X = np.vstack(pdf["x"].to_numpy())
-            y = pdf[LABEL].to_numpy().astype(np.int64)
-            prob = 1.0 / (1.0 + np.exp(-2.0 * ensemble.round_margins(X)))
-            b = np.minimum((prob * bins).astype(np.int64), bins - 1)
-            r = np.broadcast_to(np.arange(rounds), b.shape)
-            yy = np.broadcast_to(y[:, None], b.shape)
-            frame = pd.DataFrame({"round": r.reshape(-1) + 1, "bin": b.reshape(-1), "y": yy.reshape(-1)})
-            g = frame.groupby(["round", "bin"])["y"].agg(["sum", "count"]).reset_index()
-            yield pd.DataFrame({"round": g["round"], "bin": g["bin"], "pos": g["sum"],
-                                "neg": g["count"] - g["sum"]})
-
-    hist = (vectors.mapInPandas(per_round, "round int, bin long, pos long, neg long")
-            .groupBy("round", "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
-    from pyspark.sql import Window
-    below = Window.partitionBy("round").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    auc = (hist.withColumn("nb", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-           .groupBy("round").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                 F.sum(F.col("pos") * (F.col("nb") + F.col("neg") / 2.0)).alias("w"))
-           .select("round", (F.col("w") / (F.col("P").cast("double") * F.col("N"))).alias("auc")))
-    return sorted((int(r["round"]), float(r["auc"])) for r in auc.collect())
-
-
-def stopping_round(aucs: list[tuple[int, float]], patience: int) -> tuple[int, bool]:
-    """The best round so far when ``patience`` rounds have brought no gain, and whether that happened.
-    Later rounds play no part, so the answer doesn't depend on how many were fitted."""
-    best_round, best_auc = 0, -math.inf
-    for round_, auc in aucs:
-        if auc > best_auc:
-            best_round, best_auc = round_, auc
-        elif round_ - best_round >= patience:
-            return best_round, True
-    return best_round, False
-
-
 def train_weighted_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted boosted trees with early stopping on validation AUC.
 
@@ -250,8 +200,8 @@ def train_weighted_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     while True:
         md = ModelData(spark, data_dir, "weighted", models.with_rounds(models.WEIGHTED, cap))
         vectors = models.feature_vectors(md.model, md.val, [CLIENT, LABEL])
-        aucs = _round_auc(vectors, md.ensemble)
-        best_round, stopped = stopping_round(aucs, PATIENCE)
+        aucs = rounds.round_aucs(vectors, md.ensemble)
+        best_round, stopped = rounds.stopping_round(aucs, PATIENCE)
         for r, a in aucs:
             if r % LOG_EVERY == 0:
                 print(f"round {r}: validation auc {a:.6f}")

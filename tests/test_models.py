@@ -134,7 +134,7 @@ def test_held_out_accuracy_on_a_known_signal(spark):
 
 
 def test_training_stops_at_the_first_peak():
-    from loanlens.plans.model_jobs import stopping_round
+    from loanlens.operators.rounds import stopping_round
     peaks = [(r, 0.7 if r == 10 else 0.8 if r == 300 else 0.5) for r in range(1, 501)]
     assert stopping_round(peaks, 200) == (10, True)
     assert stopping_round(peaks[:250], 200) == (10, True)
