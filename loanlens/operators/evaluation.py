@@ -293,6 +293,30 @@ def brier_score(scored: DataFrame, label: str = LABEL, score: str = SCORE) -> Da
                     F.avg(F.pow(F.col("_s") - F.col("_y"), 2)).alias("brier"))
 
 
+def compare_scores(scores: dict[str, DataFrame], labels: DataFrame, key: str = "SK_ID_CURR", max_fpr: float = 0.15,
+                   label: str = LABEL, score: str = SCORE) -> DataFrame:
+    """One row for each model: ROC AUC, Brier score and the best recall with a false-positive rate of ``max_fpr`` at most, on
+    the clients that every model scored.
+
+    ``scores`` has a ``(key, score)`` frame for each model, one row a client. The measures are rounded to four decimals, and
+    null where they don't exist. ``scored`` counts a model's own clients, ``compared`` those that all have in common.
+    """
+    known = {name: df.where(F.col(score).isNotNull() & ~F.isnan(F.col(score))).select(key, F.col(score).alias(f"_{i}"))
+             for i, (name, df) in enumerate(scores.items())}
+    common = labels.select(key, label).where(F.col(key).isNotNull()).dropDuplicates([key])
+    for df in known.values():
+        common = common.join(df, key)
+    common = common.persist()
+    rows, n = [], common.count()
+    for i, (name, df) in enumerate(known.items()):
+        one = common.select(label, F.col(f"_{i}").alias(score))
+        recall = threshold_sweep(one, label=label, score=score).where(F.col("fp_rate") <= max_fpr).agg(F.max("recall")).first()[0]
+        rows.append((name, df.count(), n, roc_auc(one, label, score).first().auc, brier_score(one, label, score).first().brier, recall))
+    common.unpersist()
+    table = _spark(labels).createDataFrame(rows, "model string, scored bigint, compared bigint, auc double, brier double, recall double")
+    return round_metrics(table, 4)
+
+
 def calibration_curve(scored: DataFrame, n_bins: int = 10, label: str = LABEL,
                       score: str = SCORE) -> DataFrame:
     """Mean score and observed rate in equal bins of [0, 1].

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
@@ -194,6 +196,14 @@ def fit_or_load(spark: SparkSession, name: str, train: DataFrame, params: Boosti
     return PipelineModel.load(path), path
 
 
+def fit_or_load_all(spark: SparkSession, wanted: dict[str, DataFrame], params: BoostingParams, source: str) -> dict[str, PipelineModel]:
+    """A saved or new model for each name and its training rows. New ones are fitted side by side: a round of boosting is
+    many small steps, which leave most of a cluster idle."""
+    fit = inheritable_thread_target(spark)(lambda name: fit_or_load(spark, name, wanted[name], params, source)[0])
+    with ThreadPoolExecutor(max(1, len(wanted))) as pool:
+        return dict(zip(wanted, pool.map(fit, wanted)))
+
+
 def load_ensemble(spark: SparkSession, model_path: str, model: PipelineModel) -> Ensemble:
     """The saved trees as NumPy arrays (bounded by the model's size)."""
     stages = posixpath.join(model_path, "stages")

@@ -114,6 +114,13 @@ def stratified_split(df: DataFrame, label: str = "TARGET", key: str = CLIENT,
         F.when(F.col("_rank") <= limit, F.lit("val")).otherwise(F.lit("train")).alias("split"))
 
 
+def stratified_folds(df: DataFrame, folds: int = 5, label: str = "TARGET", key: str = CLIENT, seed: int = 42) -> DataFrame:
+    """``(key, fold)``: distinct keys dealt to folds 0 to ``folds - 1``. Any two folds' counts of a
+    class differ by one at most; keys without a label are a class too."""
+    keys = df.where(F.col(key).isNotNull()).select(key, F.coalesce(F.col(label).cast("int"), F.lit(-1)).alias("_class")).dropDuplicates([key])
+    return hash_rank(keys, key, seed, "fold", group="_class").select(key, ((F.col("_rank") - 1) % folds).cast("int").alias("fold"))
+
+
 def nested_subsets(df: DataFrame, sizes: list[int], seed: int = 42,
                    key: str = CLIENT) -> DataFrame:
     """``(subset_size, key)`` for nested seeded subsets: one random order of

@@ -51,6 +51,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return reader.schema(schema).option("columnNameOfCorruptRecord", BROKEN).csv(path).toDF(*[c.strip() for c in header], BROKEN)
 
 
+def read_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Only the schema's columns of a comma-delimited file with a header, however wide the file is; the others aren't parsed
+    into values. Empty fields and values that don't convert are null."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", spans_lines(spark, path))
+    names = [c.strip() for c in reader.csv(path).columns]
+    missing = [c for c in schema.names if c not in names]
+    if missing:
+        raise ValueError(f"Columns missing from the file: {', '.join(missing)}")
+    whole = StructType()
+    for name in names:
+        whole = whole.add(name, schema[name].dataType if name in schema.names else StringType())
+    return reader.schema(whole).csv(path).select(*[quoted(c) for c in schema.names])
+
+
 def typed(records: DataFrame, schema: StructType) -> DataFrame:
     """The records with the schema's columns converted in one struct ``row``, and ``fits``: whether every value
     converts.

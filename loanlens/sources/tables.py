@@ -66,40 +66,9 @@ def load_tables(spark: SparkSession, data_dir: str,
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Expose a catalog to ``spark.sql`` as temporary views."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             columns: list[str] | None = None) -> DataFrame:
-    """A CSV table with a header row; a declared schema, else inferred types.
-
-    Asking for ``columns`` only selects them, and Spark prunes the scan.
-    """
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = trim_headers(reader.csv(path))
-    return df.select(*columns) if columns else df
-
-
 def trim_headers(df: DataFrame) -> DataFrame:
     """Strip surrounding whitespace from column names."""
     names = [c.strip() for c in df.columns]
     if names == df.columns:
         return df
     return df.toDF(*names)
-
-
-def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Turn floating-point NaN into SQL NULL, so that NaN means missing."""
-    wanted = set(columns) if columns is not None else None
-    exprs = []
-    for field in df.schema.fields:
-        name = field.name
-        if isinstance(field.dataType, (DoubleType, FloatType)) and (wanted is None or name in wanted):
-            exprs.append(F.nanvl(F.col(name), F.lit(None).cast(field.dataType)).alias(name))
-        else:
-            exprs.append(F.col(name))
-    return df.select(*exprs)
