@@ -3,7 +3,8 @@
 Four kinds of evidence are multiplied by Bayes' rule: the likelihood of the text's letter triples, the language that the
 markup declares, the suffix of the address, and a prior for the host. How far a declared language or a suffix can be trusted is
 learned from the texts they come with. A host's prior leans on its domain's, that on its suffix's, and that on
-the whole corpus, the more so the fewer pages it has. All of these are grouped sums of the text's own probabilities.
+the whole corpus, the more so the fewer pages it has. All of these are grouped sums of the texts' probabilities, from which a
+text's own are taken out again: it is evidence once, not also as a part of its host.
 """
 
 from __future__ import annotations
@@ -79,15 +80,15 @@ def identify(rows: DataFrame, names: list[str], shares: np.ndarray, text: str =
     """Add ``language`` and its ``probability`` to rows with ``host`` and ``declared``, which may be null.
 
     A row without any letters is judged by its other evidence. Ties go to the first name. Without any known language
-    the result is null.
+    the result is null. Other columns stay, whatever their names; the text and earlier columns named like the results go.
     """
-    others = [c for c in rows.columns if c not in (text, "language", "probability", "_text")]
+    others = [c for c in rows.columns if c not in (text, "language", "probability")]
     if not names:
         return rows.select(*others, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
     ensure_checkpoint_dir(rows.sparkSession)
 
     def likelihood(part: pa.RecordBatch) -> list:
-        found, first = triples(Texts(part.column(text)))
+        found, first = triples(Texts(part.column("text")))
         n = np.diff(first)
         sums = np.vstack([np.zeros(len(names)), np.cumsum(shares[found], axis=0)])
         fit = (sums[first[1:]] - sums[first[:-1]]) * (np.minimum(n, TRIPLES) / np.maximum(n, 1))[:, None]
@@ -95,29 +96,36 @@ def identify(rows: DataFrame, names: list[str], shares: np.ndarray, text: str =
         return [pa.array(list(odds / odds.sum(axis=1, keepdims=True)), pa.list_(pa.float64()))]
 
     k = range(len(names))
-    known = (map_texts(rows, likelihood, "_text array<double>", others, text)
-             .withColumn("_suffix", F.substring_index("host", ".", -1)).withColumn("_domain", F.substring_index("host", ".", -2)).checkpoint())
+    inner = rows.select(F.struct(*others).alias("row"), "host", "declared", F.col(text).alias("text"))
+    known = (map_texts(inner, likelihood, "own array<double>", ["row", "host", "declared"], "text")
+             .withColumn("suffix", F.substring_index("host", ".", -1)).withColumn("domain", F.substring_index("host", ".", -2)).checkpoint())
 
     def summed(by: list[str], name: str) -> DataFrame:
-        return known.groupBy(*by).agg(F.array(*[F.sum(F.col("_text")[i]) for i in k]).alias(name))
-
-    total = summed([], "_all").select(F.transform("_all", lambda x: (x + 1) / (F.aggregate("_all", F.lit(0.0), lambda a, b: a + b) + len(names))).alias("_all"))
-    out = known.crossJoin(F.broadcast(total))  # one row
-
-    def shrunk(counts: str, wider: Column) -> Column:
-        sums = F.coalesce(F.col(counts), F.array(*[F.lit(0.0)] * len(names)))
-        n = F.aggregate(sums, F.lit(0.0), lambda a, b: a + b)
-        return F.zip_with(sums, wider, lambda x, p: (x + PRIOR_PAGES * p) / (n + PRIOR_PAGES))
-
-    for by in ("declared", "_suffix", "_domain", "host"):
-        out = out.join(summed([by], f"_n{by}").where(F.col(by).isNotNull()), by, "left")
-    prior = F.col("_all")
-    for by in ("_suffix", "_domain", "host"):
-        out = out.withColumn(f"_p{by}", shrunk(f"_n{by}", prior))
-        prior = F.col(f"_p{by}")
+        return known.groupBy(*by).agg(F.array(*[F.sum(F.col("own")[i]) for i in k]).alias(name))
+
+    def total(sums: Column) -> Column:
+        return F.aggregate(sums, F.lit(0.0), lambda a, b: a + b)
+
+    def without_own(sums: Column) -> Column:
+        return F.zip_with(sums, "own", lambda x, own: F.greatest(x - own, F.lit(0.0)))
+
+    out = known.crossJoin(F.broadcast(summed([], "everything")))  # one row
+    out = out.withColumn("everything", without_own(F.col("everything")))
+    out = out.withColumn("everything", F.transform("everything", lambda x: (x + 1) / (total(F.col("everything")) + len(names))))
+
+    def shrunk(by: str, wider: Column) -> Column:
+        sums = F.when(F.col(by).isNull(), F.array(*[F.lit(0.0)] * len(names))).otherwise(without_own(F.col(f"n_{by}")))
+        return F.zip_with(sums, wider, lambda x, p: (x + PRIOR_PAGES * p) / (total(sums) + PRIOR_PAGES))
+
+    for by in ("declared", "suffix", "domain", "host"):
+        out = out.join(summed([by], f"n_{by}").where(F.col(by).isNotNull()), by, "left")
+    prior = F.col("everything")
+    for by in ("suffix", "domain", "host"):
+        out = out.withColumn(f"p_{by}", shrunk(by, prior))
+        prior = F.col(f"p_{by}")
     # P(declared | language) is in proportion to P(language | declared) / P(language); the same holds for the suffix, which the prior contains.
-    out = out.withColumn("_said", F.zip_with(shrunk("_ndeclared", F.col("_all")), F.col("_all"), lambda x, p: x / p))
-    joint = F.zip_with(F.zip_with(F.col("_text"), F.col("_said"), lambda x, y: x * y), prior, lambda x, y: x * y)
-    out = out.withColumn("_joint", joint).withColumn("_best", F.array_max("_joint"))
-    language = F.element_at(F.array(*map(F.lit, names)), F.array_position("_joint", F.col("_best")).cast("int"))
-    return out.select(*others, language.alias("language"), (F.col("_best") / F.aggregate("_joint", F.lit(0.0), lambda a, b: a + b)).alias("probability"))
+    out = out.withColumn("said", F.zip_with(shrunk("declared", F.col("everything")), F.col("everything"), lambda x, p: x / p))
+    joint = F.zip_with(F.zip_with(F.col("own"), F.col("said"), lambda x, y: x * y), prior, lambda x, y: x * y)
+    out = out.withColumn("joint", joint).withColumn("best", F.array_max("joint"))
+    language = F.element_at(F.array(*map(F.lit, names)), F.array_position("joint", F.col("best")).cast("int"))
+    return out.select("row.*", language.alias("language"), (F.col("best") / total(F.col("joint"))).alias("probability"))
