@@ -2,14 +2,16 @@
 
 Each record is a gzip member of its own. Pages with equal payloads are stored once: the one with the
 largest key is a response, the others are revisits that refer to it. The reader takes byte ranges of archives as
-tasks. It checks each member's checksum, version line, lengths and payload digest; after a failed check it
-looks for the next valid member or version line, goes on from there, and reports the bytes between as a gap.
+tasks, and archives may come from any writer. It checks each member's checksum, version line and lengths, and the digests where
+they are stated; after a failed check it looks for the next valid member or version line, goes on from there, and reports the
+bytes between as a gap. A member is unpacked whole, so an archive packed as a single one needs as much memory as it holds.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,7 +30,10 @@ READ_TASKS = 10_000
 READ_BYTES = 1 << 18
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-FIELDS = ("file string, start long, end long, gap boolean, record long, record_type string, refers_to long, url string, "
+#: Record ids made here, which hold a page's key.
+OWN_ID = re.compile(r"urn:page:(-?\d+)")
+DIGESTS = ("sha1", "sha256", "sha512", "md5")
+FIELDS = ("file string, start long, end long, gap boolean, record long, record_id string, record_type string, refers_to long, refers_to_id string, url string, "
           "payload_bytes long, payload_digest string, payload binary")
 
 
@@ -52,7 +57,7 @@ def record(key: int, url: str | None, payload: bytes, refers_to: int | None) ->
 def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html", least: int = 0) -> DataFrame:
     """Write one record for each page into archives in ``folder``, which all executors must share. A null payload is empty.
 
-    Payloads under ``least`` bytes are always stored as responses. Returns ``(file, bytes, records)`` of the
+    Payloads under ``least`` bytes are always stored as responses, and pages with the same key as records with the same id. Returns ``(file, bytes, records)`` of the
     finished archives; files that a lost task left behind aren't listed.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -99,8 +104,8 @@ class Archive:
     def at(self, start: int, n: int = READ_BYTES) -> bytes:
         return self.file.read_at(min(n, self.size - start), start) if start < self.size else b""
 
-    def member(self, start: int) -> tuple[dict, int] | None:
-        """The record that starts here and where it ends; None if any check fails."""
+    def member(self, start: int) -> tuple[list[dict], int] | None:
+        """The record that starts here, or all records of a compressed member, and where it ends; None if any check fails."""
         head = self.at(start, 16)
         if head.startswith(GZIP):
             unpack, parts, at = zlib.decompressobj(31), [], start
@@ -115,19 +120,24 @@ class Archive:
                         return None
             except zlib.error:
                 return None
-            parsed = parse(b"".join(parts))
-            return parsed and (parsed[0], at - len(unpack.unused_data))
+            data, done, records = b"".join(parts), 0, []
+            while done < len(data):
+                if not (parsed := parse(data, done)):
+                    return None
+                records.append(parsed[0])
+                done = parsed[1]
+            return (records, at - len(unpack.unused_data)) if records else None
         if head.startswith(VERSION):
             data, n = b"", READ_BYTES
             while b"\r\n\r\n" not in data and len(data) < self.size - start:
                 data, n = self.at(start, n), 2 * n
-                if any(b":" not in line for line in data.split(b"\r\n\r\n")[0].split(b"\r\n")[1:-1]):
+                if any(b":" not in line and line[:1] not in b" \t" for line in data.split(b"\r\n\r\n")[0].split(b"\r\n")[1:-1]):
                     return None
             length = content_length(data)
-            if length is None:
+            if length is None or b"\r\n\r\n" not in data:
                 return None
             parsed = parse(self.at(start, data.index(b"\r\n\r\n") + 8 + length))
-            return parsed and (parsed[0], start + parsed[1])
+            return parsed and ([parsed[0]], start + parsed[1])
         return None
 
     def next_valid(self, start: int) -> int:
@@ -148,7 +158,8 @@ class Archive:
         at = start if start == 0 else self.next_valid(start)
         while at < min(end, self.size):
             if found := self.member(at):
-                yield at, found[1], found[0]
+                for one in found[0]:
+                    yield at, found[1], one
                 at = found[1]
             else:
                 after = self.next_valid(at + 1)
@@ -156,41 +167,67 @@ class Archive:
                 at = after
 
 
-def content_length(data: bytes) -> int | None:
-    head, end, _ = data.partition(b"\r\n\r\n")
-    for line in head.split(b"\r\n")[1:]:
+def content_length(head: bytes) -> int | None:
+    """The length that a record's header states."""
+    for line in head.partition(b"\r\n\r\n")[0].split(b"\r\n")[1:]:
         name, _, value = line.partition(b":")
-        if name.strip().lower() == b"content-length" and value.strip().isdigit() and end:
+        if name.strip().lower() == b"content-length" and value.strip().isdigit():
             return int(value)
     return None
 
 
-def parse(data: bytes) -> tuple[dict, int] | None:
-    """The fields of a record and its length, if its parts agree with each other."""
-    length = content_length(data)
-    if length is None or not data.startswith(VERSION):
-        return None
-    start = data.index(b"\r\n\r\n") + 4
-    block, tail = data[start:start + length], data[start + length:start + length + 4]
-    if len(block) != length or tail != b"\r\n\r\n":
+def agrees(stated: str | None, data: bytes) -> bool:
+    """Whether data has the stated digest, in base 32 or hexadecimal. Digests of unknown kinds aren't held against it."""
+    kind, _, value = (stated or "").rpartition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in DIGESTS:
+        return True
+    found = hashlib.new(kind, data).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(found).decode().rstrip("="), found.hex().upper())
+
+
+def number(name: str | None) -> int | None:
+    """The page's key in a record id made here; None for others."""
+    own = OWN_ID.fullmatch(name or "")
+    return int(own[1]) if own else None
+
+
+def parse(data: bytes, at: int = 0) -> tuple[dict, int] | None:
+    """The fields of the record at a position, and where it ends, if its parts agree with each other.
+
+    The payload of an HTTP message is its body, as it was sent; other records are payload as a whole, and revisits have none.
+    """
+    start = data.find(b"\r\n\r\n", at) + 4
+    if start < 4 or not data.startswith(VERSION, at):
         return None
-    try:
-        head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in data[:start].decode().split("\r\n")[1:])}
-        kind, key = head["warc-type"], int(head["warc-record-id"][len("<urn:page:"):-1])
-        other = int(head["warc-refers-to"][len("<urn:page:"):-1]) if "warc-refers-to" in head else None
-        stated, size = head["warc-payload-digest"].removeprefix("sha1:"), int(head["x-payload-length"])
-    except (KeyError, ValueError):
+    length = content_length(data[at:start])
+    if length is None or data[start + length:start + length + 4] != b"\r\n\r\n":
         return None
-    payload = None if kind == "revisit" else block.partition(b"\r\n\r\n")[2]
-    if payload is not None and (digest(payload) != stated or len(payload) != size):
+    lines = re.sub(r"\r\n[ \t]+", " ", data[at:start].decode("utf-8", "replace")).split("\r\n")[1:]
+    head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
+    kind, size = head.get("warc-type"), head.get("x-payload-length")
+    names = [head[x].strip("<>") if x in head else None for x in ("warc-record-id", "warc-refers-to")]
+    block = data[start:start + length]
+    if not kind or not names[0] or (size and not size.isdigit()) or not agrees(head.get("warc-block-digest"), block):
         return None
-    return {"record": key, "record_type": kind, "refers_to": other, "url": head.get("warc-target-uri"), "payload_bytes": size,
-            "payload_digest": stated, "payload": payload}, start + length + 4
+    stated, payload = head.get("warc-payload-digest"), None
+    if kind != "revisit":
+        message, _, payload = block.partition(b"\r\n\r\n") if head.get("content-type", "").lower().startswith("application/http") else (b"", b"", block)
+        # The digest of a body sent in chunks may be that of the chunks or that of what they hold.
+        if (size and len(payload) != int(size)) or (b"\ntransfer-encoding:" not in message.lower() and not agrees(stated, payload)):
+            return None
+        size = len(payload)
+    return {"record": number(names[0]), "record_id": names[0], "record_type": kind, "refers_to": number(names[1]), "refers_to_id": names[1],
+            "url": head.get("warc-target-uri"), "payload_bytes": None if size is None else int(size),
+            "payload_digest": stated.rpartition(":")[2] if stated else None if payload is None else digest(payload), "payload": payload}, start + length + 4
 
 
 def read(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """Every record of the archives ``(file, bytes)``, and a row with ``gap`` set for each run of unreadable bytes.
-    Without ``payloads`` they are checked but not returned."""
+
+    Each record has its id; ``record`` and ``refers_to`` are the page keys in ids that ``write`` made. Without ``payloads``
+    they are checked but not returned.
+    """
     splits = archives.select("file", "bytes", F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(SPLIT_BYTES))).alias("start"))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
