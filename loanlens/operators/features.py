@@ -243,10 +243,14 @@ def pos_cash_features(pos_cash: DataFrame, previous: DataFrame) -> DataFrame:
     counts in "all". An empty slice gives 0; a slice whose measures are all
     missing gives a NULL mean and a 0 late share.
     """
+    return pos_cash_features_of_loans(bridge_to_clients(pos_cash_partials(pos_cash), previous))
+
+
+def pos_cash_features_of_loans(loans: DataFrame) -> DataFrame:
+    """The same features from each loan's owner and partial sums."""
     sums = ["rows", "dpd_sum", "dpd_n", "late"]
     parts = [f"{s}_{sl}" for sl in ("all", "rec", "old") for s in sums]
-    client = (bridge_to_clients(pos_cash_partials(pos_cash), previous)
-              .groupBy(CLIENT)
+    client = (loans.groupBy(CLIENT)
               .agg(*[F.coalesce(F.sum(p), F.lit(0)).alias(p) for p in parts],
                    F.max("last_late_month").alias("last_late_month")))
 
@@ -327,8 +331,12 @@ def installment_features(installments: DataFrame, previous: DataFrame) -> DataFr
     One row per client of ``previous_application``; a client whose loans have
     no instalment rows gets 0, 0, 0, 1, 0, 0 and NULL recency.
     """
-    client = (bridge_to_clients(installment_partials(installments), previous)
-              .groupBy(CLIENT)
+    return installment_features_of_loans(bridge_to_clients(installment_partials(installments), previous))
+
+
+def installment_features_of_loans(loans: DataFrame) -> DataFrame:
+    """The same features from each loan's owner and partial sums."""
+    client = (loans.groupBy(CLIENT)
               .agg(*[F.coalesce(F.sum(p), F.lit(0)).alias(p) for p in INSTALLMENT_SUMS],
                    F.max("dpd_max_all").alias("dpd_max_all"),
                    F.sum("paid").alias("paid"),
@@ -388,18 +396,42 @@ def build_feature_table(application: DataFrame, previous: DataFrame, bureau: Dat
     All four joins share the client key, so the aggregates and the spine are
     shuffled once on it and the joins reuse that partitioning.
     """
+    return _with_histories(application, previous, bureau, pos_cash_features(pos_cash, previous), installment_features(installments, previous))
+
+
+def _with_histories(application: DataFrame, previous: DataFrame, bureau: DataFrame, pos: DataFrame, inst: DataFrame) -> DataFrame:
     return (distinct_applicants(application)
             .join(previous_application_features(previous), CLIENT, "left")
             .join(bureau_features(bureau), CLIENT, "left")
-            .join(pos_cash_features(pos_cash, previous), CLIENT, "left")
-            .join(installment_features(installments, previous), CLIENT, "left"))
+            .join(pos, CLIENT, "left")
+            .join(inst, CLIENT, "left"))
+
+
+def summarize_loans(previous: DataFrame, pos_cash: DataFrame, installments: DataFrame) -> DataFrame:
+    """``(SK_ID_PREV, SK_ID_CURR, pos, inst)``: every earlier loan with its owner and the partial sums of its balance and
+    instalment rows, null where it has none.
+
+    Stored once, it stands in for the two history tables, which are by far the largest: features for any set of
+    applicants then come from a row for each loan, without reading or shuffling the histories again.
+    """
+    out = loan_owners(previous)
+    for name, partials in (("pos", pos_cash_partials(pos_cash)), ("inst", installment_partials(installments))):
+        sums = F.struct(*[c for c in partials.columns if c != LOAN])
+        out = out.join(partials.select(LOAN, sums.alias(name)), LOAN, "left")
+    return out
+
+
+def feature_table_of_loans(application: DataFrame, previous: DataFrame, bureau: DataFrame, loans: DataFrame) -> DataFrame:
+    """The client feature table from summarized loans instead of the history tables."""
+    return _with_histories(application, previous, bureau, pos_cash_features_of_loans(loans.select(CLIENT, "pos.*")),
+                           installment_features_of_loans(loans.select(CLIENT, "inst.*")))
 
 
-def client_histories(previous: DataFrame, bureau: DataFrame, pos_cash: DataFrame, installments: DataFrame) -> DataFrame:
+def client_histories(previous: DataFrame, bureau: DataFrame, loans: DataFrame) -> DataFrame:
     """The history features alone, for every client with an earlier application or credit, whether they apply now or
     not."""
     clients = previous.select(CLIENT).union(bureau.select(CLIENT)).where(F.col(CLIENT).isNotNull())
-    return build_feature_table(clients, previous, bureau, pos_cash, installments)
+    return feature_table_of_loans(clients, previous, bureau, loans)
 
 
 def rows_used(application: DataFrame, previous: DataFrame, bureau: DataFrame,

@@ -134,15 +134,26 @@ def _stored(spark: SparkSession, base: str, build: Callable[[], DataFrame]) -> D
     return spark.read.parquet(path)
 
 
+def _history_store(spark: SparkSession, data_dir: str, name: str) -> str:
+    return posixpath.join(feature_store(spark, data_dir, HISTORY_TABLES[0]), name)
+
+
+def stored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every earlier loan with the sums of its history rows, stored once for each state of the source tables."""
+    return _stored(spark, _history_store(spark, data_dir, "loans"), lambda: feat.summarize_loans(
+        *[read_table(spark, data_dir, name) for name in ("previous_application", "pos_cash", "installments")]))
+
+
 def stored_feature_table(spark: SparkSession, data_dir: str, applicants: str = "application") -> DataFrame:
-    """The client feature table, built and stored once for each state of the source tables."""
-    return _stored(spark, feature_store(spark, data_dir, applicants), lambda: feature_table(spark, data_dir, applicants))
+    """The client feature table, built from the stored loans and stored once for each state of the source tables."""
+    return _stored(spark, feature_store(spark, data_dir, applicants), lambda: feat.feature_table_of_loans(
+        *[read_table(spark, data_dir, name) for name in (applicants, "previous_application", "bureau")], stored_loans(spark, data_dir)))
 
 
 def stored_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history features of every client that has any, stored likewise, for applications that arrive later."""
-    base = posixpath.join(feature_store(spark, data_dir, HISTORY_TABLES[0]), "histories")
-    return _stored(spark, base, lambda: feat.client_histories(*[read_table(spark, data_dir, name) for name in HISTORY_TABLES]))
+    return _stored(spark, _history_store(spark, data_dir, "histories"), lambda: feat.client_histories(
+        *[read_table(spark, data_dir, name) for name in ("previous_application", "bureau")], stored_loans(spark, data_dir)))
 
 
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

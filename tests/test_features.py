@@ -146,6 +146,18 @@ def test_dataset_from_text_copies_equals_the_feature_table(spark, odd_dir):
     assert_rows_match(jobs.stored_feature_table(spark, odd_dir).collect(), want.collect())
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_stored_loans_stand_in_for_the_histories(spark, request, which):
+    """The features come out alike, and neither history table is read or shuffled again."""
+    data_dir = request.getfixturevalue(which)
+    previous, bureau = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("previous_application", "bureau"))
+    table = feat.feature_table_of_loans(spark.read.parquet(f"{data_dir}/application_test.parquet"), previous, bureau, jobs.stored_loans(spark, data_dir))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "SK_ID_PREV" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+    assert not [f for f in table.inputFiles() if "/pos_cash" in f or "/installments" in f]
+    assert_rows_match(table.collect(), jobs.feature_table(spark, data_dir, "application_test").collect())
+
+
 def test_changed_table_gives_a_new_feature_table(spark, sf0001, tmp_path):
     for name in ("application", *jobs.HISTORY_TABLES):
         shutil.copytree(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet", copy_function=shutil.copyfile) if os.path.isdir(f"{sf0001}/{name}.parquet") \
