@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from loanlens.functions.columns import present, unpivot_columns
+from loanlens.functions.columns import unpivot_columns
 from loanlens.functions.quantiles import exact_quantiles
 
 CLIENT, LOAN, CREDIT = "SK_ID_CURR", "SK_ID_PREV", "SK_ID_BUREAU"
 LEAST_SHARE = 0.0001
 
 
+def count_distinct_rows(rows: DataFrame) -> int:
+    """How many different rows a table has. Only a digest of 128 bits is shuffled for each row, so two different rows are taken
+    for one with a chance of about 1 in 10^14 even among 10^12 rows."""
+    columns = [f"`{c}`" for c in rows.columns]
+    whole = ", ".join([*columns, *[f"isnull({c})" for c in columns]])  # the hash itself passes over nulls
+    return rows.selectExpr(f"xxhash64({whole}) AS a", f"xxhash64('second half', {whole}) AS b").distinct().count()
+
+
 def check_tables(tables: dict[str, DataFrame], quarantine: str) -> DataFrame:
     """``(table_name, rows, repeated_rows, orphan_rows, owner_conflicts)`` of every source table.
 
@@ -30,7 +38,7 @@ def check_tables(tables: dict[str, DataFrame], quarantine: str) -> DataFrame:
                "bureau_balance": (CREDIT, credits), "pos_cash": (LOAN, loans), "installments": (LOAN, loans)}
     out = []
     for name, rows in tables.items():
-        distinct = rows.distinct().count()
+        distinct = count_distinct_rows(rows)
         if name not in parents:
             out.append((name, rows.count(), distinct, 0, 0))
             continue
@@ -59,29 +67,27 @@ def population_stability(train: DataFrame, new: DataFrame, key: str = CLIENT) ->
     text = [f.name for f in fields if isinstance(f.dataType, StringType)]
     numbers = [f.name for f in fields if isinstance(f.dataType, NumericType)]
 
-    def counted(columns: list[str], number: bool) -> DataFrame:
-        """How often each value of each column occurs in either table."""
-        sides = []
-        for rows, p in ((train.distinct(), 1), (new, 0)):
-            if number:
-                rows = rows.select(*[present(F.col(f"`{c}`").cast("double")).alias(c) for c in columns])
-            sides.append(unpivot_columns(rows, columns).withColumns({"p": F.lit(p), "q": F.lit(1 - p)}))
-        return sides[0].union(sides[1]).groupBy("column_name", "value").agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
-
-    spark = train.sparkSession
-    parts = []
-    if text:
-        parts.append(counted(text, False).select("column_name", F.col("value").alias("class"), "p", "q"))
+    spark, known = train.sparkSession, train.distinct()
+    cuts = {}
     if numbers:
-        training = unpivot_columns(train.distinct().select(*[F.col(f"`{c}`").cast("double").alias(c) for c in numbers]), numbers)
+        training = unpivot_columns(known.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in numbers]), numbers)
         found = exact_quantiles(training, ["column_name"], "value", [k / 10 for k in range(1, 10)], interpolate=False)
-        cuts = spark.createDataFrame([(c, sorted(set(found.get((c,), {}).values()))) for c in numbers],
-                                     "column_name string, cuts array<double>")
-        below = F.size(F.filter("cuts", lambda cut: cut < F.col("value"))).cast("string")
-        parts.append(counted(numbers, True).join(F.broadcast(cuts), "column_name")
-                     .groupBy("column_name", F.when(F.col("value").isNotNull(), below).alias("class"))
-                     .agg(F.sum("p").alias("p"), F.sum("q").alias("q")))
-    classes = parts[0] if len(parts) == 1 else parts[0].union(parts[1])
+        cuts = {c: sorted(set(found.get((c,), {}).values())) for c in numbers}
+
+    def class_of(column: str) -> str:
+        """The class of a column's value as SQL text; for numbers, how many cuts lie below."""
+        if column not in cuts:
+            return f"`{column}`"
+        value = f"CAST(`{column}` AS DOUBLE)"
+        below = " + ".join(f"CASE WHEN {value} > CAST('{cut!r}' AS DOUBLE) THEN 1 ELSE 0 END" for cut in cuts[column]) or "0"
+        return f"CASE WHEN {value} IS NOT NULL AND NOT isnan({value}) THEN CAST({below} AS STRING) END AS `{column}`"
+
+    def classed(rows: DataFrame, p: int) -> DataFrame:
+        return unpivot_columns(rows.selectExpr(*map(class_of, text + numbers)), text + numbers).withColumns({"p": F.lit(p), "q": F.lit(1 - p)})
+
+    # Values become classes during the scan, so each task sends one count for each class.
+    classes = (classed(known, 1).union(classed(new, 0)).groupBy("column_name", F.col("value").alias("class"))
+               .agg(F.sum("p").alias("p"), F.sum("q").alias("q")))
     totals = classes.groupBy("column_name").agg(F.sum("p").alias("_all_p"), F.sum("q").alias("_all_q"))
     p, q = (F.greatest(F.try_divide(F.col(c), F.col(f"_all_{c}")), F.lit(LEAST_SHARE)) for c in "pq")
     index = (classes.join(totals, "column_name").groupBy("column_name")

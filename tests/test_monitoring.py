@@ -19,6 +19,13 @@ def test_table_checks_match_sql(spark, request, which):
     compare_with_sql(monitoring_jobs.check_source_tables(spark, data_dir), data_dir, sql_text("check_source_tables"))
 
 
+def test_distinct_rows_are_told_apart(spark):
+    rows = [(None, 5, 0.0), (5, None, 0.0), (5, None, -0.0), (None, None, float("nan")), (None, None, None), (None, None, float("nan"))]
+    df = spark.createDataFrame(rows, "a int, b int, `c d` double")
+    assert monitoring.count_distinct_rows(df) == df.distinct().count() == 4
+    assert monitoring.count_distinct_rows(df.limit(0)) == 0
+
+
 def test_orphans_are_set_apart(spark, odd_dir, tmp_path):
     tables = load_tables(spark, odd_dir)
     for r in monitoring.check_tables(tables, str(tmp_path / "q")).collect():
