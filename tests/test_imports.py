@@ -43,3 +43,25 @@ def test_missing_columns_are_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id\n1\n")
     with pytest.raises(ValueError, match="amount, note"):
         imports.import_files(spark, {"a": str(tmp_path / "a.csv")}, {"a": SCHEMA}, str(tmp_path / "out"))
+
+
+def test_only_the_wanted_columns_are_read(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(TEXT)
+    schema = StructType().add("id", "long").add("amount", "double")
+    found = imports.read_columns(spark, str(tmp_path / "in.csv"), schema)
+    rows = {r.id: str(r.amount) for r in found.collect()}
+    assert (rows[1], rows[2], rows[3], rows[4], rows[9]) == ("1.5", "None", "nan", "None", "-1000.0")
+    assert found.schema.simpleString() == schema.simpleString()
+    with pytest.raises(ValueError, match="score"):
+        imports.read_columns(spark, str(tmp_path / "in.csv"), schema.add("score", "double"))
+
+
+def test_models_are_compared_on_common_clients(spark):
+    from loanlens.operators.evaluation import compare_scores
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (3, 1), (4, 1)], "SK_ID_CURR long, TARGET int")
+    a = spark.createDataFrame([(1, 0.1), (2, 0.6), (3, 0.9), (4, None)], "SK_ID_CURR long, score double")
+    b = spark.createDataFrame([(1, 0.5), (2, 0.2), (3, 0.3), (4, 0.9)], "SK_ID_CURR long, score double")
+    rows = [tuple(r) for r in compare_scores({"a": a, "b": b}, labels).collect()]
+    assert rows == [("a", 3, 3, 1.0, 0.1267, 1.0), ("b", 4, 3, 0.5, 0.26, 0.0)]
+    none = compare_scores({"a": a.limit(0), "b": b}, labels).collect()
+    assert [(r.scored, r.compared, r.auc, r.brier) for r in none] == [(0, 0, None, None), (4, 0, None, None)]
