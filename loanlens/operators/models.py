@@ -35,6 +35,9 @@ LABEL = "TARGET"
 # send missing values their own way.
 MISSING_FILL = -1.0e300
 WEIGHT = "_weight"
+#: Training rows that are worth a task of their own, and the most that a task holds. Each round of boosting
+#: runs some fifteen short stages, so tasks beyond the cluster's cores only add to its time.
+TASK_ROWS, MOST_TASK_ROWS = 2_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,12 @@ def add_class_weights(train: DataFrame, label: str = LABEL) -> tuple[DataFrame,
     return train.withColumn(WEIGHT, F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0))), w
 
 
+def spread(vectors: DataFrame, rows: int) -> DataFrame:
+    """The rows in equal parts: one for each core at most, unless a part would then be too large."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return vectors.repartition(max(1, min(cores, -(-rows // TASK_ROWS)), -(-rows // MOST_TASK_ROWS)))
+
+
 def fit_model(train: DataFrame, params: BoostingParams, label: str = LABEL,
               key: str = CLIENT) -> PipelineModel:
     """Fit the feature pipeline and boosted trees on the training rows."""
@@ -115,7 +124,10 @@ def fit_model(train: DataFrame, params: BoostingParams, label: str = LABEL,
     assembler = VectorAssembler(inputCols=[_num_col(c) for c in spec.numeric]
                                 + [_idx_col(c) for c in spec.categorical], outputCol="features")
     prepared = PipelineModel([indexer, filler, assembler])
-    vectors = prepared.transform(data)
+    kept = [label, WEIGHT] if params.weighted else [label]
+    vectors = spread(prepared.transform(data).select(*kept, "features"), data.count()).persist()
+    vectors.count()
+    data.unpersist()
     arity = max([len(labels) + 1 for labels in indexer.labelsArray] + [2])
     gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=params.rounds,
                         stepSize=params.step, maxDepth=params.depth,
@@ -126,7 +138,7 @@ def fit_model(train: DataFrame, params: BoostingParams, label: str = LABEL,
     if params.weighted:
         gbt = gbt.setWeightCol(WEIGHT)
     trees = gbt.fit(vectors)
-    data.unpersist()
+    vectors.unpersist()
     return PipelineModel([indexer, filler, assembler, trees])
 
 

@@ -41,6 +41,15 @@ def test_validation_rows_are_the_split(spark, sf001, small):
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
+def test_training_rows_fill_few_equal_tasks(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 9_000, 1, 200)
+    assert models.spread(rows, 9_000).rdd.getNumPartitions() == min(cores, 5)
+    assert max(models.spread(rows, 9_000).rdd.glom().map(len).collect()) <= 9_000 / min(cores, 5) + 200
+    monkeypatch.setattr(models, "MOST_TASK_ROWS", 9_000 // (3 * cores))
+    assert models.spread(rows, 9_000).rdd.getNumPartitions() >= 3 * cores
+
+
 def test_numpy_trees_match_mllib(small):
     for md in small:
         vec = models.feature_vectors(md.model, md.val, ["SK_ID_CURR"]).collect()
