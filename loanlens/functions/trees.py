@@ -17,12 +17,17 @@ summing over leaves gives the attribution of every feature.
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
 import numpy as np
 
 
+#: Features on a path up to which a leaf's shares are listed for every set of them.
+LISTED = 10
+
+
 @dataclass
 class Tree:
     feature: np.ndarray      # split feature per node, -1 for a leaf
@@ -68,25 +73,50 @@ class Tree:
         leaves = self.feature < 0
         return float(np.sum(self.value[leaves] * self.cover[leaves]) / self.cover[0])
 
-    def shap(self, X: np.ndarray, out: np.ndarray, scale: float) -> None:
-        """Add ``scale`` times this tree's path-dependent Shapley values to ``out``."""
-        go_left = self.decisions(X)
-        rows = X.shape[0]
-        ones = np.ones(rows, dtype=bool)
-        stack = [(0, {})]
+    @functools.cached_property
+    def paths(self) -> list[tuple[list[int], list[list[tuple[int, bool]]], np.ndarray, np.ndarray | None]]:
+        """For each leaf below a split: the features on its path, the edges of each (node, and whether to its left), their zero
+        fractions, and the leaf's share of each feature for every set of features that a row may follow. Long paths have too
+        many sets; they have the leaf's value alone."""
+        found, stack = [], [(0, {})]
         while stack:
             node, path = stack.pop()
-            f = self.feature[node]
-            if f < 0:
-                if path:
-                    _leaf_shap(self.value[node] * scale, path, out)
-                continue
-            for child, goes in ((self.left[node], go_left[node]), (self.right[node], ~go_left[node])):
-                ratio = self.cover[child] / self.cover[node] if self.cover[node] > 0 else 0.0
-                o, z = path.get(f, (ones, 1.0))
-                new = dict(path)
-                new[f] = (o & goes, z * ratio)
-                stack.append((child, new))
+            f = int(self.feature[node])
+            if f >= 0:
+                for child, goes in ((self.left[node], True), (self.right[node], False)):
+                    ratio = self.cover[child] / self.cover[node] if self.cover[node] > 0 else 0.0
+                    edges, z = path.get(f, ([], 1.0))
+                    stack.append((child, path | {f: ([*edges, (node, goes)], z * ratio)}))
+            elif path:
+                found.append((self.value[node], path))
+        out = []
+        for d in sorted({len(path) for _, path in found}):
+            alike = [(v, path) for v, path in found if len(path) == d]
+            value = np.array([v for v, _ in alike])
+            zero = np.array([[z for _, z in path.values()] for _, path in alike])
+            if d <= LISTED:
+                sets = (np.arange(1 << d)[:, None] >> np.arange(d) & 1).astype(np.float64)
+                shares = value[:, None, None] * leaf_shares(sets, zero)
+            else:
+                shares = value
+            out += [([*path], [edges for edges, _ in path.values()], z, s) for (_, path), z, s in zip(alike, zero, shares)]
+        return out
+
+    def shap(self, X: np.ndarray, out: np.ndarray, scale: float) -> None:
+        """Add ``scale`` times this tree's path-dependent Shapley values to ``out``."""
+        left = self.decisions(X)
+        goes = {True: left, False: ~left}
+        for features, edges, zero, shares in self.paths:
+            follows = [np.logical_and.reduce([goes[side][node] for node, side in e]) for e in edges]
+            if len(features) <= LISTED:
+                at = np.zeros(len(X), np.intp)
+                for j, one in enumerate(follows):
+                    at |= one.astype(np.intp) << j
+                parts = (scale * shares).T[:, at]
+            else:
+                parts = scale * shares * leaf_shares(np.array(follows, np.float64).T, zero[None])[0].T
+            for f, part in zip(features, parts):
+                out[:, f] += part
 
 
 _WEIGHTS: dict[int, np.ndarray] = {}
@@ -99,25 +129,20 @@ def _shapley_weights(d: int) -> np.ndarray:
     return _WEIGHTS[d]
 
 
-def _leaf_shap(v: float, path: dict, out: np.ndarray) -> None:
-    feats = list(path)
-    d = len(feats)
-    o = [path[f][0].astype(np.float64) for f in feats]
-    z = [path[f][1] for f in feats]
-    w = _shapley_weights(d)
-    rows = out.shape[0]
-    for i, fi in enumerate(feats):
-        poly = np.zeros((rows, d))
-        poly[:, 0] = 1.0
-        deg = 0
-        for j in range(d):
-            if j == i:
-                continue
-            nxt = poly * z[j]
-            nxt[:, 1:deg + 2] += poly[:, :deg + 1] * o[j][:, None]
-            poly = nxt
-            deg += 1
-        out[:, fi] += v * (o[i] - z[i]) * (poly @ w)
+def leaf_shares(follows: np.ndarray, zero: np.ndarray) -> np.ndarray:
+    """(leaves, rows, features) shares of leaves of value one. ``follows`` (rows, features) has the one fractions,
+    ``zero`` (leaves, features) the zero fractions."""
+    d = zero.shape[1]
+    out = np.empty((len(zero), *follows.shape))
+    for i in range(d):
+        poly = np.zeros((len(zero), len(follows), d))
+        poly[..., 0] = 1.0
+        for j in (j for j in range(d) if j != i):
+            rest = poly * zero[:, j, None, None]
+            rest[..., 1:] += poly[..., :-1] * follows[:, j, None]
+            poly = rest
+        out[..., i] = (follows[:, i] - zero[:, i, None]) * (poly @ _shapley_weights(d))
+    return out
 
 
 @dataclass
@@ -151,7 +176,7 @@ class Ensemble:
     def shap_log_odds(self, X: np.ndarray) -> np.ndarray:
         """(rows, features) exact attributions in log-odds; with the base
         value they add up to ``2F``."""
-        out = np.zeros((X.shape[0], self.n_features))
+        out = np.zeros((self.n_features, X.shape[0])).T  # a feature's values side by side
         for t, w in zip(self.trees, self.weights):
             t.shap(X, out, 2.0 * w)
         return out

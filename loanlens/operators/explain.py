@@ -52,7 +52,9 @@ def tree_attributions(vectors: DataFrame, ensemble: Ensemble, names: list[str],
                 "base_value": np.full(rows * m, base),
             })
 
-    return vectors.mapInPandas(explain, ATTRIBUTION_SCHEMA)
+    # A few clients fill little of a partition, but keep a core busy.
+    spread = vectors.repartition(vectors.sparkSession.sparkContext.defaultParallelism, CLIENT)
+    return spread.mapInPandas(explain, ATTRIBUTION_SCHEMA)
 
 
 def strongest_reasons(attributions: DataFrame, top: int = 9) -> DataFrame:

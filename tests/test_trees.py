@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 
+from loanlens.functions import trees
 from loanlens.functions.trees import (
     ensemble_from_nodes,
     kernel_design,
@@ -89,6 +90,22 @@ def test_tree_shap_matches_brute_force():
         np.testing.assert_allclose(got[r], _brute_shap(ens, X[r]), rtol=1e-9, atol=1e-12)
 
 
+def test_long_paths_are_explained_alike(monkeypatch):
+    ens, again = (_random_ensemble(np.random.default_rng(3), n_features=5, depth=5) for _ in range(2))
+    X = _rows(np.random.default_rng(4), 40, 5)
+    listed = ens.shap_log_odds(X)
+    monkeypatch.setattr(trees, "LISTED", 2)
+    np.testing.assert_allclose(again.shap_log_odds(X), listed, rtol=1e-9, atol=1e-12)
+
+
+def test_leaf_shares_are_worked_out_once(monkeypatch):
+    ens = _random_ensemble(np.random.default_rng(5))
+    X = _rows(np.random.default_rng(6), 20, ens.n_features)
+    first = ens.shap_log_odds(X)
+    monkeypatch.setattr(trees, "leaf_shares", None)
+    np.testing.assert_array_equal(ens.shap_log_odds(X), first)
+
+
 def test_tree_shap_adds_up_to_log_odds():
     rng = np.random.default_rng(1)
     ens = _random_ensemble(rng, n_features=5, n_trees=6, depth=4)
