@@ -10,8 +10,10 @@ from __future__ import annotations
 import hashlib
 import inspect
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +35,18 @@ PATIENCE = 200
 LOG_EVERY = 100
 
 
+def split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored features of training and of validation clients."""
+    labelled = stored_feature_table(spark, data_dir).join(split_ids(spark, data_dir), CLIENT)
+    return tuple(labelled.where(F.col("split") == part).drop("split") for part in ("train", "val"))
+
+
 class ModelData:
     """Feature table, split and saved model of one input folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str, params: models.BoostingParams):
         self.spark, self.data_dir, self.name, self.params = spark, data_dir, name, params
-        self.features = stored_feature_table(spark, data_dir)
-        split = split_ids(spark, data_dir)
-        labelled = self.features.join(split, CLIENT)
-        self.train = labelled.where(F.col("split") == "train").drop("split")
-        self.val = labelled.where(F.col("split") == "val").drop("split")
+        self.train, self.val = split_features(spark, data_dir)
         self.model, self.path = models.fit_or_load(spark, name, self.train, params,
                                                    feature_store(spark, data_dir))
         self._ensemble = None
@@ -65,6 +69,13 @@ def weighted(spark: SparkSession, data_dir: str) -> ModelData:
     return ModelData(spark, data_dir, "weighted", models.WEIGHTED)
 
 
+def both_models(spark: SparkSession, data_dir: str) -> list[ModelData]:
+    """The unweighted and the class-weighted model, fitted side by side."""
+    split_features(spark, data_dir)  # stored once, before both ask for them
+    with ThreadPoolExecutor(2) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(lambda made: made(spark, data_dir)), (unweighted, weighted)))
+
+
 def _show(title: str, df: DataFrame) -> None:
     print(f"{title}:")
     for r in df.collect():
@@ -124,7 +135,7 @@ def justify_new_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_model_and_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the unweighted and the class-weighted model on the validation clients, each with the
     reject threshold that suits its own scores. The one with the higher AUC is saved with its threshold."""
-    fitted, rows = [unweighted(spark, data_dir), weighted(spark, data_dir)], []
+    fitted, rows = both_models(spark, data_dir), []
     for md in fitted:
         scored = md.val_scores().persist()
         best = evaluation.best_fbeta_threshold(scored).first()
