@@ -7,8 +7,10 @@ or with too many or too few fields, is set apart whole and unchanged, so that it
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -89,13 +91,24 @@ def import_files(spark: SparkSession, files: dict[str, str], schemas: dict[str,
     """Import each file as the table of its name into a new folder below ``base``.
 
     Accepted rows go to ``tables/<name>.parquet``, where the other jobs can read them as source tables, and rejected
-    records as text to ``quarantine/<name>``.
+    records as text to ``quarantine/<name>``. What was parsed stays in ``parsed/<name>``.
     """
-    run, out = new_run(base), []
-    for name, path in files.items():
-        records = typed(read_records(spark, path), schemas[name])
-        rows, rejected = posixpath.join(run, "tables", f"{name}.parquet"), posixpath.join(run, "quarantine", name)
-        records.where("fits").select("row.*").write.parquet(rows)
-        records.where("not fits").drop("row", "fits").write.parquet(rejected)
-        out.append(Imported(name, rows, rejected, spark.read.parquet(rows).count(), spark.read.parquet(rejected).count()))
-    return out
+    run = new_run(base)
+
+    def import_file(name: str) -> Imported:
+        records = typed(read_records(spark, files[name]), schemas[name])
+        parsed, rows, rejected = (posixpath.join(run, *to) for to in (("parsed", name), ("tables", f"{name}.parquet"), ("quarantine", name)))
+        # Text is parsed once, and both parts are then copied from the result.
+        text = F.struct(*[quoted(c) for c in records.columns if c not in ("row", "fits")]).alias("record")
+        schema = StructType().add("row", schemas[name]).add(records.select(text).schema["record"]).add("part", StringType())
+        (records.select(F.when(F.col("fits"), F.col("row")).alias("row"), F.when(~F.col("fits"), text).alias("record"),
+                        F.when(F.col("fits"), "rows").otherwise("rejected").alias("part"))
+         .write.partitionBy("part").parquet(parsed))
+        both = spark.read.schema(schema).parquet(parsed)
+        both.where("part = 'rows'").select("row.*").write.parquet(rows)
+        both.where("part = 'rejected'").select("record.*").write.parquet(rejected)
+        return Imported(name, rows, rejected, spark.read.parquet(rows).count(), spark.read.parquet(rejected).count())
+
+    # Side by side, since the small files alone leave most of a cluster idle.
+    with ThreadPoolExecutor(4) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(import_file), files))

@@ -32,6 +32,23 @@ def test_records_are_typed_or_rejected(spark, tmp_path):
     assert spark.read.parquet(done.rows).schema.simpleString() == SCHEMA.simpleString()
 
 
+def test_text_is_parsed_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "in.csv").write_text(TEXT)
+    parsed, read = spark.sparkContext.accumulator(0), imports.read_records
+
+    def counted(session, path):
+        def count(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+        records = read(session, path)
+        return records.mapInArrow(count, records.schema)
+
+    monkeypatch.setattr(imports, "read_records", counted)
+    done, = imports.import_files(spark, {"things": str(tmp_path / "in.csv")}, {"things": SCHEMA}, str(tmp_path / "out"))
+    assert (done.n_rows, done.n_rejected, parsed.value) == (4, 4, 8)
+
+
 def test_files_without_records_over_lines_can_be_cut(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id\n"x, ""y"""\n')
     (tmp_path / "b.csv").write_text('id\n"x\ny"\n')
