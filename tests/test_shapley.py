@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
@@ -31,7 +31,7 @@ def enumerated(x, background, f):
 
 
 @pytest.mark.parametrize("orders", [120, 40])
-def test_logistic_model_is_explained(spark, orders):
+def test_logistic_model_is_explained(spark, tmp_path, orders):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(60, 4))
     label = (x @ [2, -1, 0.5, 0] + rng.normal(size=60) > 0).astype(int)
@@ -39,7 +39,9 @@ def test_logistic_model_is_explained(spark, orders):
                                  "SK_ID_CURR long, a double, b double, c double, d double, label int")
     names = ["a", "b", "c", "d"]
     assemble = VectorAssembler(inputCols=names, outputCol="_x")
-    model = LogisticRegression(featuresCol="_x", labelCol="label", regParam=0.1).fit(assemble.transform(rows))
+    # A model just fitted holds on to its session, which Spark can't send to tasks once it has observed a query. A saved one doesn't.
+    LogisticRegression(featuresCol="_x", labelCol="label", regParam=0.1).fit(assemble.transform(rows)).save(str(tmp_path / "model"))
+    model = LogisticRegressionModel.load(str(tmp_path / "model"))
 
     def scorer(df):
         return (model.transform(assemble.transform(df)).withColumn("score", vector_to_array("probability")[1])
