@@ -2,13 +2,17 @@
 
 Documents are read in overlapping passages of words, weighted by TF-IDF: document frequencies come from
 the whole corpus. Items are cut into passages no longer than those, since a short
-passage is never close to a long item as a whole. Singular value decompositions of the items' weighted passages give latent
-spaces, in which passages are compared by cosine. A space serves no more passages of items than it has dimensions, so that
-word-for-word copies keep their full cosine however large the benchmark is. A short item among other words has a small cosine,
-so a passage is a candidate too if it holds enough of the item's own weight: of a word-for-word copy, one passage always
-holds half. A passage whose words hardly occur in a space can't reach either and is passed over by its weights alone. Candidates are then checked in the text: the longest common subsequence of words with the
-item, and how much of the item's answer, its last sentence, is there. The item's numbers must be there as well: exercises
-that differ in nothing else are different ones.
+passage is never close to a long item as a whole. Two searches compare them.
+
+* By words: the cosine of the weighted words. A short item among other words has a small cosine, so a passage is a candidate
+  too if it holds enough of the item's own weight: of a word-for-word copy, one passage always holds half.
+* By meaning: a randomised singular value decomposition of all passages, worked out where the documents are, gives a latent
+  space with far fewer dimensions than there are passages. Words that occur among the same others lie close in it, and so do
+  passages that say the same in other words.
+
+Candidates are then checked in the text: the longest common subsequence of words with the
+item, and how much of the item's answer, its last sentence, is there. For candidates by meaning, words that are close in the
+latent space count as common. The item's numbers must be there as well: exercises that differ in nothing else are different ones.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import dataclasses
 import functools
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +32,18 @@ from pyspark.sql import functions as F
 from loanlens.llm.text import Texts, slices
 
 PASSAGE, STRIDE = 32, 16
-#: Passages of items in one latent space, and passages of documents compared with them at once.
-RANK, TOGETHER = 256, 512
+#: Passages of items, and passages of documents, compared at once.
+GROUP, TOGETHER = 256, 512
 #: Least cosine of a candidate or least share of an item's weight in it, and least shares of an item's words and of its answer's words found in order.
 COSINE, COMMON, ANSWER = 0.3, 0.6, 0.5
+#: Least cosine of passages and of words in the latent space, and the least share of an item's words that a paraphrase keeps.
+MEANING, ALIKE, KEPT = 0.3, 0.7, 0.25
+#: Slots in which words are counted, and the most frequent ones that have a place in the latent space.
+SLOTS, KNOWN = 1 << 18, 1 << 14
+#: Dimensions of the latent space, and those of the random sketch that it is found from.
+RANK, SKETCH = 64, 80
+#: Numbers that one task adds up at a time.
+PAGE = 1 << 12
 #: Bytes of the items searched for in one pass over the documents, about; more are taken in blocks.
 BLOCK_BYTES = 1 << 19
 
@@ -99,141 +111,288 @@ def numbers(text: str) -> np.ndarray:
     return texts.hashes(starts, ends)[digits[ends] > digits[starts]]
 
 
-def common_words(item: np.ndarray, text: np.ndarray) -> int:
+def common_words(item: np.ndarray, text: np.ndarray, alike: np.ndarray | None = None) -> int:
     """Length of the longest common subsequence. Bit ``i`` of the state is clear where a longest
-    subsequence first reaches word ``i`` of the item, so a whole row of the usual table takes one addition."""
-    places: dict[int, int] = {}
-    for i, w in enumerate(item.tolist()):
-        places[w] = places.get(w, 0) | 1 << i
+    subsequence first reaches word ``i`` of the item, so a whole row of the usual table takes one addition.
+    ``alike`` (words of the text, words of the item) marks different words that count as common too."""
+    if alike is None:
+        places: dict[int, int] = {}
+        for i, w in enumerate(item.tolist()):
+            places[w] = places.get(w, 0) | 1 << i
+        hits = [places[w] for w in text.tolist() if w in places]
+    else:
+        hits = [int.from_bytes(row.tobytes(), "little") for row in np.packbits(alike | (text[:, None] == item), axis=1, bitorder="little")]
     full = state = (1 << len(item)) - 1
-    for w in text.tolist():
-        if hit := state & places.get(w, 0):
+    for places_of_word in hits:
+        if hit := state & places_of_word:
             state = (state + hit | state - hit) & full
     return len(item) - state.bit_count()
 
 
 @dataclasses.dataclass
-class Space:
-    """A latent space for ``RANK`` passages of items at most, which holds each of them whole."""
-    #: Row of ``basis`` for each word of the vocabulary and, last, for all others; -1 for words outside this space.
+class Blocks:
+    """Words of many texts in blocks of ``STRIDE``; a passage is two blocks in a row, or a short text's only one."""
+    #: Positions of each block's words, and the number of words where it has fewer. The last block is empty.
+    at: np.ndarray
+    #: Text and two blocks of each passage, and the positions of its first word and behind its last.
+    owner: np.ndarray
+    block: np.ndarray
+    following: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    @staticmethod
+    def of(first: np.ndarray) -> Blocks:
+        n = -(-np.diff(first) // STRIDE)
+        text, head = np.repeat(np.arange(len(n)), n), np.cumsum(n) - n
+        start = first[text] + STRIDE * (np.arange(len(text)) - head[text])
+        at = start[:, None] + np.arange(STRIDE)
+        at[at >= first[text + 1][:, None]] = first[-1]
+        more = np.append(text[1:] == text[:-1], False)[:len(text)]
+        block = np.flatnonzero(more | (n[text] == 1))
+        return Blocks(np.vstack([at, np.full((1, STRIDE), first[-1])]), text[block], block, np.where(more[block], block + 1, len(text)),
+                      start[block], np.minimum(start[block] + PASSAGE, first[text[block] + 1]))
+
+    def lengths(self, weights: np.ndarray) -> np.ndarray:
+        """The length of each passage as a vector, from the weight of every word."""
+        total = np.concatenate([[0], np.cumsum(weights ** 2)])
+        return np.sqrt(np.maximum(total[self.end] - total[self.start], 1e-12))
+
+    def sums(self, table: np.ndarray, rows: np.ndarray, some: np.ndarray) -> np.ndarray:
+        """The table's rows added up over the words of some passages. ``rows`` has each word's row and, last, that of no word."""
+        both = np.union1d(self.block[some], self.following[some])
+        at = rows[self.at[both]]
+        out = table[at[:, 0]]
+        for k in range(1, STRIDE):
+            out += table[at[:, k]]
+        return out[np.searchsorted(both, self.block[some])] + out[np.searchsorted(both, self.following[some])]
+
+
+@dataclasses.dataclass
+class Corpus:
+    """What all passages say about words: how much each one weighs, and where the frequent ones lie in the latent space."""
+    #: Weight of each slot, and its row in the tables below, whose last row is empty and serves all words without a place.
+    weights: np.ndarray
     rows: np.ndarray
-    #: Weighted latent vectors of the words, and the latent vectors of the items' passages, of length one.
-    basis: np.ndarray
-    latent: np.ndarray
-    #: The length of each latent vector before, and its item.
+    #: What a word adds to a passage's latent vector, and the word's own direction.
+    parts: np.ndarray
+    words: np.ndarray
+
+    def latent(self, slots: np.ndarray, blocks: Blocks) -> np.ndarray:
+        """The latent vector of each passage, divided by the length that the passage has with all its words: how much of it the
+        space knows counts too."""
+        rows, out = np.append(self.rows[slots], len(self.parts) - 1), np.empty((len(blocks.start), self.parts.shape[1]), np.float32)
+        for k in range(0, len(out), TOGETHER):
+            out[k:k + TOGETHER] = blocks.sums(self.parts, rows, np.arange(k, min(k + TOGETHER, len(out))))
+        return out / np.maximum(np.linalg.norm(out, axis=1), blocks.lengths(self.weights[slots]).astype(np.float32))[:, None]
+
+    def alike(self, text: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Which words of a text are close to which of an item's."""
+        return self.words[self.rows[slot(text)]] @ self.words[self.rows[slot(item)]].T >= ALIKE
+
+
+@dataclasses.dataclass
+class Group:
+    """Up to ``GROUP`` passages of items."""
+    #: Row of ``table`` for each word of the vocabulary and, last, for all others: the last row, which is empty.
+    rows: np.ndarray
+    #: What a word adds to the product with each passage, and the passages' lengths and items.
+    table: np.ndarray
     norm: np.ndarray
     owner: np.ndarray
 
 
 @dataclasses.dataclass
 class Index:
-    """The items of one block: their words, the words' weights, and the latent spaces to search."""
+    """The items of one block: their words, and their passages by words and by meaning."""
     ids: list
     items: list[np.ndarray]
     answers: list[np.ndarray]
     numbers: list[np.ndarray]
     vocabulary: np.ndarray
+    #: Weights of the vocabulary's words and, last, of all others.
     weights: np.ndarray
-    #: Weight of words outside the vocabulary.
-    other: float
-    spaces: list[Space]
-
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """Positions in the vocabulary, its length for other words."""
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary))
+    groups: list[Group]
+    corpus: Corpus
+    latent: np.ndarray
+    owner: np.ndarray
 
-    def candidates(self, at: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    def by_words(self, at: np.ndarray, blocks: Blocks) -> Iterator[tuple[int, int, float]]:
         """``(passage, item, cosine)`` of the passages near one of an item's; ``at`` has the place of each word in the vocabulary."""
-        mass = np.append(self.weights, self.other)[at] ** 2
-        total = np.concatenate([[0], np.cumsum(mass)])
-        norm = np.sqrt(np.maximum(total[end] - total[start], 1e-12))
-        for space in self.spaces:
-            rows = space.rows[at]
-            inside = np.flatnonzero(rows >= 0)
-            rows, known = rows[inside], np.concatenate([[0], np.cumsum(mass[inside])])
-            low, high = np.searchsorted(inside, start), np.searchsorted(inside, end)
-            held = np.sqrt(np.maximum(known[high] - known[low], 0))
-            likely = np.flatnonzero((high > low) & (held >= COSINE * np.minimum(norm, space.norm.min())))
+        weights = self.weights[at]
+        norm = blocks.lengths(weights)
+        for group in self.groups:
+            rows, none = group.rows[at], len(group.table) - 1
+            held = blocks.lengths(np.where(rows < none, weights, 0))
+            likely = np.flatnonzero(held >= COSINE * np.minimum(norm, group.norm.min()))
+            rows = np.append(rows, none)
             for k in range(0, len(likely), TOGETHER):
                 some = likely[k:k + TOGETHER]
-                n = high[some] - low[some]
-                first = np.cumsum(n) - n
-                vectors = np.add.reduceat(space.basis[rows[np.repeat(low[some] - first, n) + np.arange(n.sum())]], first)
-                product = vectors @ space.latent.T
-                for p, i in zip(*np.nonzero(product >= COSINE * np.minimum(norm[some, None], space.norm))):
-                    yield int(some[p]), int(space.owner[i]), float(product[p, i] / norm[some[p]])
+                product = blocks.sums(group.table, rows, some)
+                for p, i in zip(*np.nonzero(product >= COSINE * np.minimum(norm[some, None], group.norm))):
+                    yield int(some[p]), int(group.owner[i]), float(product[p, i] / norm[some[p]])
+
+    def by_meaning(self, hashes: np.ndarray, blocks: Blocks) -> Iterator[tuple[int, int, float]]:
+        """``(passage, item, cosine)`` of the passages near one of an item's in the latent space."""
+        latent = self.corpus.latent(slot(hashes), blocks)
+        for k in range(0, len(latent), TOGETHER):
+            product = latent[k:k + TOGETHER] @ self.latent.T
+            for p, i in zip(*np.nonzero(product >= MEANING)):
+                yield k + int(p), int(self.owner[i]), float(product[p, i])
+
+    def common(self, i: int, around: np.ndarray, meaning: bool) -> float | None:
+        """The share of an item's words found in order, None if it isn't there."""
+        item, answer = self.items[i], self.answers[i]
+        share = common_words(item, around) / len(item)
+        alike = None
+        if meaning and KEPT <= share < COMMON:
+            alike = self.corpus.alike(around, item)
+            share = common_words(item, around, alike) / len(item)
+        if share < COMMON or common_words(self.numbers[i], around) < COMMON * len(self.numbers[i]):
+            return None
+        alike = None if alike is None else self.corpus.alike(around, answer)
+        return share if common_words(answer, around, alike) >= ANSWER * len(answer) else None
 
     def search(self, array: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """``(text, item, cosine, share of words in common)`` of every leak found in some texts."""
         hashes, first = words(array)
-        n_words = np.diff(first)
-        passages = np.maximum(1, -(-(n_words - PASSAGE) // STRIDE) + 1) * (n_words > 0)
-        owner = np.repeat(np.arange(len(n_words)), passages)
-        start = first[owner] + STRIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(passages) - passages, passages))
-        end = np.minimum(start + PASSAGE, first[owner + 1])
+        blocks = Blocks.of(first)
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        near: dict[tuple[int, int], float] = {}
-        for p, i, cosine in self.candidates(self.lookup(hashes), start, end):
-            near[i, p] = max(near.get((i, p), 0.0), cosine)
-        checked = (-1, -1, 0)
-        for (i, p), cosine in sorted(near.items()):
-            item, text = self.items[i], int(owner[p])
-            # A long item has many passages near each other. One check, reaching further, serves those within a quarter of its length.
-            step = len(item) // (4 * STRIDE) * STRIDE
-            if checked[:2] == (i, text) and start[p] <= checked[2] + step:
-                if (text, i) in best:
-                    best[text, i] = max(best[text, i], (best[text, i][0], cosine))
-                continue
-            checked = (i, text, int(start[p]))
-            reach = len(item) + step
-            around = hashes[max(first[text], start[p] - reach):min(first[text + 1], end[p] + reach)]
-            share = common_words(item, around) / len(item)
-            if (share >= COMMON and common_words(self.answers[i], around) >= ANSWER * len(self.answers[i])
-                    and common_words(self.numbers[i], around) >= COMMON * len(self.numbers[i])):
-                best[text, i] = max(best.get((text, i), (0.0, 0.0)), (share, cosine))
+        for meaning, candidates in ((False, self.by_words(find_words(self.vocabulary, hashes), blocks)), (True, self.by_meaning(hashes, blocks))):
+            near: dict[tuple[int, int], float] = {}
+            for p, i, cosine in candidates:
+                near[i, p] = max(near.get((i, p), 0.0), cosine)
+            checked = (-1, -1, 0)
+            for (i, p), cosine in sorted(near.items()):
+                text, start = int(blocks.owner[p]), int(blocks.start[p])
+                if meaning and (text, i) in best:
+                    continue
+                # A long item has many passages near each other. One check, reaching further, serves those within a quarter of its length.
+                step = len(self.items[i]) // (4 * STRIDE) * STRIDE
+                if checked[:2] == (i, text) and start <= checked[2] + step:
+                    if (text, i) in best:
+                        best[text, i] = max(best[text, i], (best[text, i][0], cosine))
+                    continue
+                checked = (i, text, start)
+                reach = len(self.items[i]) + step
+                share = self.common(i, hashes[max(first[text], start - reach):min(first[text + 1], blocks.end[p] + reach)], meaning)
+                if share is not None:
+                    best[text, i] = max(best.get((text, i), (0.0, 0.0)), (share, cosine))
         for (text, i), (share, cosine) in best.items():
             yield text, i, cosine, share
 
 
-def document_frequencies(docs: DataFrame, vocabulary: np.ndarray, text: str) -> tuple[np.ndarray, int]:
-    """In how many documents each word of the vocabulary occurs, and how many documents there are."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, found = 0, np.zeros(len(vocabulary), np.int64)
+def slot(hashes: np.ndarray) -> np.ndarray:
+    """The slot in which a word is counted."""
+    return (hashes % np.uint64(SLOTS)).astype(np.int64)
+
+
+def add_up(docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of what ``work`` makes of each task's texts, ``size`` numbers each time. Tasks add them up page by page."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = np.pad(work(batches), (0, -size % PAGE))
+        cuts = pa.array(np.arange(0, len(numbers) + 1, PAGE, dtype=np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(cuts) - 1)), pa.ListArray.from_arrays(cuts, pa.array(numbers))], names=["page", "numbers"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        numbers = pc.list_flatten(parts.column("numbers")).to_numpy().reshape(-1, PAGE).sum(axis=0)
+        return pa.table({"page": parts.column("page")[:1], "numbers": [numbers]})
+
+    schema = "page long, numbers array<double>"
+    out = np.zeros((-(-size // PAGE), PAGE))
+    for row in docs.select("text").mapInArrow(write, schema).groupBy("page").applyInArrow(add, schema).toArrow().to_batches():
+        out[row.column("page").to_numpy()] = row.column("numbers").flatten().to_numpy().reshape(-1, PAGE)
+    return out.ravel()[:size]
+
+
+def find_words(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Positions of words in the vocabulary, its length for other words."""
+    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    return np.where(vocabulary[at] == hashes, at, len(vocabulary))
+
+
+def word_weights(docs: DataFrame, place: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the words at each of ``size`` places, and in how many documents they occur. Words beyond the last place aren't counted."""
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        found = np.zeros(size + 1)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, first = words(part.column("text"))
+                at, owner = place(hashes), np.repeat(np.arange(part.num_rows), np.diff(first))
+                pairs = np.sort((owner * size + at)[at < size])
+                found[:-1] += np.bincount(pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]] % size, minlength=size)
+                found[-1] += part.num_rows
+        return found
+
+    found = add_up(docs, count, size + 1)
+    return np.log((found[-1] + 1) / (found[:-1] + 0.5)).clip(0.01), found[:-1]
+
+
+def read_corpus(docs: DataFrame) -> Corpus:
+    """Weigh the words and find the latent space of all passages.
+
+    With ``A`` for the weighted passages, each of length one, and random directions ``G``, tasks add up ``A' A G`` over their
+    passages. The strongest directions of ``A`` follow from these sums alone (Nystrom's method), so one pass is enough. The sums
+    are as large as the space whatever a task reads, so there is one task for each core.
+    """
+    weights, frequency = word_weights(docs, slot, SLOTS)
+    # Words of a single document have no company to be known by.
+    known = np.argsort(-frequency, kind="stable")[:KNOWN]
+    known = known[frequency[known] > 1]
+    rows = np.full(SLOTS, len(known), np.int32)
+    rows[known] = np.arange(len(known))
+    if not len(known):
+        return Corpus(weights, rows, np.zeros((1, 1), np.float32), np.zeros((1, 1), np.float32))
+    weight = np.append(weights[known], 0)[:, None].astype(np.float32)
+    random = np.linalg.qr(np.random.default_rng(42).normal(size=(len(known), min(SKETCH, len(known)))))[0]
+    directions = np.vstack([random, np.zeros((1, random.shape[1]))]).astype(np.float32) * weight
+    shared = docs.sparkSession.sparkContext.broadcast((weights, rows, weight[:, 0], directions))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        weights, rows, weight, directions = shared.value
+        out = np.zeros(directions.shape[::-1])
         for batch in batches:
-            for part in slices(batch, text):
-                hashes, first = words(part.column(text))
-                at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-                hit = vocabulary[at] == hashes
-                owner = np.repeat(np.arange(part.num_rows), np.diff(first))
-                pairs = np.unique(owner[hit] * len(vocabulary) + at[hit])
-                found += np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
-                n += part.num_rows
-        some = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1)), pa.array(np.append(found[some], n))], names=["word", "n"])
-
-    rows = docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(len(vocabulary) + 1, np.int64)
-    out[rows["word"].to_numpy(int)] = rows["n"]
-    return out[:-1], int(out[-1])
-
-
-def latent_space(passages: list[np.ndarray], owner: np.ndarray, weights: np.ndarray) -> Space:
-    """The right singular vectors of some passages' weights. There are as many as passages, so none loses a part. A word counts
-    once in a passage, so half of a copy's weight always reaches half of the passage's length."""
+            for part in slices(batch, "text"):
+                hashes, first = words(part.column("text"))
+                blocks = Blocks.of(first)
+                at = np.append(rows[slot(hashes)], len(weight) - 1)
+                size = blocks.lengths(weights[slot(hashes)])
+                around = np.zeros((len(blocks.at), len(out)), np.float32)
+                for k in range(0, len(size), TOGETHER):
+                    some = np.arange(k, min(k + TOGETHER, len(size)))
+                    product = blocks.sums(directions, at, some) / size[some, None].astype(np.float32) ** 2
+                    around[blocks.block[some]] += product
+                    around[blocks.following[some]] += product
+                places = at[blocks.at].ravel()
+                for total, column in zip(out, around.T):
+                    total += np.bincount(places, np.repeat(column, STRIDE), len(total))
+        return (out * weight).T[:-1].ravel()
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    sums = add_up(docs.coalesce(cores), sketch, random.size).reshape(random.shape)
+    core = random.T @ sums
+    size, turn = np.linalg.eigh((core + core.T) / 2)
+    kept = size > 1e-6 * size[-1]
+    left, strength, _ = np.linalg.svd(sums @ (turn[:, kept] / np.sqrt(size[kept])), full_matrices=False)
+    basis = np.vstack([left[:, :RANK], np.zeros((1, min(RANK, left.shape[1])))])
+    direction = basis * strength[:RANK]
+    direction /= np.maximum(np.linalg.norm(direction, axis=1, keepdims=True), 1e-12)
+    return Corpus(weights, rows, (basis * weight).astype(np.float32), direction.astype(np.float32))
+
+
+def group_passages(passages: list[np.ndarray], owner: np.ndarray, weights: np.ndarray) -> Group:
+    """Tables of some passages' weighted words. A word counts once in a passage, so half of a copy's weight always reaches half
+    of the passage's length."""
     known, at = np.unique(np.concatenate(passages), return_inverse=True)
-    matrix = np.zeros((len(passages), len(known)))
-    matrix[np.repeat(np.arange(len(passages)), [len(x) for x in passages]), at] = weights[known][at]
-    norm = np.linalg.norm(matrix, axis=1)
-    matrix /= norm[:, None]
-    _, size, right = np.linalg.svd(matrix, full_matrices=False)
-    right = right[size > 1e-9 * size[0]]
-    rows = np.full(len(weights) + 1, -1, np.int32)
+    matrix = np.zeros((len(known) + 1, len(passages)))
+    matrix[at, np.repeat(np.arange(len(passages)), [len(x) for x in passages])] = weights[known][at]
+    norm = np.linalg.norm(matrix, axis=0)
+    rows = np.full(len(weights), len(known), np.int32)
     rows[known] = np.arange(len(known))
-    return Space(rows, (right * weights[known]).T.astype(np.float32, order="C"), (matrix @ right.T).astype(np.float32), norm, owner)
+    return Group(rows, (matrix * np.append(weights[known], 0)[:, None] / norm).astype(np.float32), norm, owner)
 
 
-def build_index(docs: DataFrame, benchmark: DataFrame, text: str, item: str) -> Index | None:
+def build_index(docs: DataFrame, corpus: Corpus, benchmark: DataFrame, text: str, item: str) -> Index | None:
     """Index a block of items; None if none of them has a word."""
     rows = benchmark.select(item, text).toPandas()
     hashes, first = words(pa.array(rows[text], pa.string()))
@@ -241,16 +400,18 @@ def build_index(docs: DataFrame, benchmark: DataFrame, text: str, item: str) ->
     if not len(full):
         return None
     vocabulary = np.unique(hashes)
-    frequency, n = document_frequencies(docs, vocabulary, "text")
-    weights = np.log((n + 1) / (frequency + 0.5)).clip(0.01)
+    weights, _ = word_weights(docs, functools.partial(find_words, vocabulary), len(vocabulary))
+    weights = np.append(weights, np.median(weights))
     items = [hashes[first[i]:first[i + 1]] for i in full]
     last = [[x for x in SENTENCE_END.split(rows[text][i]) if re.search(r"[^\W_]", x)] for i in full]
     answers = [a if len(a := words(pa.array(x[-1:], pa.string()))[0]) else i for x, i in zip(last, items)]
-    cut = [np.array_split(np.searchsorted(vocabulary, x), -(-len(x) // PASSAGE)) for x in items]
+    cut = [np.array_split(x, -(-len(x) // PASSAGE)) for x in items]
     passages, owner = [x for parts in cut for x in parts], np.repeat(np.arange(len(items)), [len(parts) for parts in cut])
-    spaces = [latent_space(passages[k:k + RANK], owner[k:k + RANK], weights) for k in range(0, len(passages), RANK)]
+    places = [np.searchsorted(vocabulary, x) for x in passages]
+    groups = [group_passages(places[k:k + GROUP], owner[k:k + GROUP], weights) for k in range(0, len(places), GROUP)]
+    latent = corpus.latent(slot(np.concatenate(passages)), Blocks.of(np.cumsum([0, *map(len, passages)])))
     return Index([rows[item][i].item() if hasattr(rows[item][i], "item") else rows[item][i] for i in full], items, answers,
-                 [numbers(rows[text][i]) for i in full], vocabulary, weights, float(np.median(weights)), spaces)
+                 [numbers(rows[text][i]) for i in full], vocabulary, weights, groups, corpus, latent, owner)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
@@ -264,9 +425,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     n_blocks = -(-(benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
     schema = docs.select(key).schema.add(item, benchmark.schema[item].dataType).add("cosine", "double").add("common", "double")
     out = docs.sparkSession.createDataFrame([], schema)
+    corpus = read_corpus(docs) if n_blocks else None
     for k in range(n_blocks):
         block = benchmark if n_blocks == 1 else benchmark.where(F.pmod(F.xxhash64(item, "text"), F.lit(n_blocks)) == k)
-        index = build_index(docs, block, "text", item)
+        index = build_index(docs, corpus, block, "text", item)
         if index is None:
             continue
         shared = docs.sparkSession.sparkContext.broadcast(index)

@@ -175,6 +175,28 @@ def test_short_items_among_rare_words(spark):
     assert {(i, i) for i in range(len(items))} <= {(r.doc_id, r.item_id) for r in found.where("common = 1").collect()}
 
 
+def test_leaks_in_other_words(spark):
+    """Made-up subjects have two names each and companions of their own. Leaks swap every name, so half of the words differ."""
+    rng = random.Random(13)
+    made = made_up_words(rng, 240)
+    subjects = [(made[6 * k:6 * k + 2], made[6 * k + 2:6 * k + 6]) for k in range(40)]
+
+    def prose(n):
+        return [(k, rng.randrange(2), rng.randrange(4)) for k in rng.choices(range(40), k=n)]
+
+    def text(parts, swapped=0):
+        return " ".join(f"{subjects[k][0][name ^ swapped]} {subjects[k][1][companion]}" for k, name, companion in parts)
+
+    items = [prose(12) for _ in range(40)]
+    docs = [(i, " ".join([text(prose(i % 30)), text(items[i], swapped=1), text(prose(20))])) for i in range(40)]
+    docs += [(100 + i, text(prose(60))) for i in range(1500)]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame([(i, text(x)) for i, x in enumerate(items)], "item_id long, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    right = {(i, i) for i in range(40)}
+    assert len(pairs & right) >= 36 and len(pairs - right) <= 4
+
+
 def test_languages(spark, sf001):
     out = jobs.identify_languages(spark, sf001).persist()
     truth = jobs.table(spark, sf001, "documents").where(F.length("text") > 50).select("doc_id", "lang")
