@@ -9,8 +9,9 @@ The join is exact. Texts with equal sets form a class, and only classes are comp
    family of near copies that shares hundreds of shingles is compared once or a few times, not once for each shingle.
 3. Groups are cut into tiles of bounded size, and each pair of blocks is one tile. A first pass over the tiles holds
    hashed bitmaps only, whose width follows the size band of the set. A bit that only one side has proves a
-   shingle that the other lacks, which bounds the overlap from above. Sets that could match no other are done.
-   The second pass intersects the sorted shingles of the others exactly. A tile reports links that join
+   shingle that the other lacks, which bounds the overlap from above. Sets that could match no other are done;
+   the others are joined to families of possible copies. The second pass cuts families into tiles, so that each set's
+   shingles are sent once and not for each of its groups, and intersects them exactly. A tile reports links that join
    its parts together, at most one for each member, never all pairs.
 4. Links are contracted to connected components by alternating star steps.
 """
@@ -180,13 +181,14 @@ def bitmaps(keys: np.ndarray, first: np.ndarray) -> list[bytes]:
 
 
 def possible_partners(sizes: np.ndarray, maps: list[np.ndarray], block: np.ndarray) -> np.ndarray:
-    """Which sets of a tile have another that their bitmaps don't rule out."""
+    """The family, numbered from 1, of each set of a tile: sets that are joined by pairs which their bitmaps don't rule out.
+    A set without such a pair has 0."""
     order = np.argsort(sizes, kind="stable")
     sizes, block = sizes[order], block[order]
     across = len(np.unique(block)) > 1
     width = np.array([len(maps[i]) for i in order])
     bands = {w: (int(np.searchsorted(width, w)), np.stack([maps[i] for i in order[width == w]])) for w in np.unique(width)}
-    hit = np.zeros(len(order), bool)
+    family = np.zeros(len(order), np.int64)
     for i, size in enumerate(sizes):
         low, mine = int(np.searchsorted(sizes, (LEAST * size + 99) // 100)), maps[order[i]]
         while low < i:  # one band at a time, with the own bitmap folded to its width
@@ -197,11 +199,14 @@ def possible_partners(sizes: np.ndarray, maps: list[np.ndarray], block: np.ndarr
             most = np.minimum(size - np.bitwise_count(own & ~other).sum(axis=1, dtype=np.int64),
                               sizes[near] - np.bitwise_count(other & ~own).sum(axis=1, dtype=np.int64))
             found = near[(100 * most >= LEAST * (size + sizes[near] - most)) & ((block[near] != block[i]) | (not across))]
-            hit[found] = True
-            hit[i] |= len(found) > 0
+            if len(found):
+                joined = np.unique(np.append(family[found], family[i]))
+                family[found] = family[i] = name = joined[-1] or i + 1
+                for other in joined[joined > 0][:-1]:
+                    family[family == other] = name
             low = near[-1] + 1
-    out = np.zeros(len(order), bool)
-    out[order] = hit
+    out = np.zeros(len(order), np.int64)
+    out[order] = family
     return out
 
 
@@ -258,8 +263,10 @@ def similar_sets(docs: DataFrame, described: DataFrame, members: DataFrame, text
 
     def screen(tile: pa.Table) -> pa.Table:
         maps = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("_bits")]
-        hit = possible_partners(tile.column("n_shingles").to_numpy(), maps, tile.column("k").to_numpy())
-        return tile.select(["group", "set", "_text", "n_shingles"]).filter(pa.array(hit))
+        family = possible_partners(tile.column("n_shingles").to_numpy(), maps, tile.column("k").to_numpy())
+        ids = tile.column("set").to_numpy()[family > 0]
+        _, first, which = np.unique(family[family > 0], return_index=True, return_inverse=True)
+        return pa.table({"a": ids, "b": ids[first][which]})
 
     def compare(tile: pa.Table) -> pa.Table:
         ids = tile.column("set").to_numpy()
@@ -275,8 +282,9 @@ def similar_sets(docs: DataFrame, described: DataFrame, members: DataFrame, text
                 yield pa.RecordBatch.from_arrays([part.column("_text"), pa.array(
                     [pack(keys[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["_text", "shingles"])
 
-    left = (tiles(members.join(known, "set"), "n_shingles / 3").groupBy("group", "i", "j")
-            .applyInArrow(screen, "group long, set long, _text long, n_shingles long").distinct().checkpoint())
+    families = components(tiles(members.join(known, "set"), "n_shingles / 3").groupBy("group", "i", "j").applyInArrow(screen, "a long, b long"))
+    left = (known.drop("_bits").join(families.withColumnsRenamed({"node": "set", "root": "group"}), "set")
+            .select("group", "set", "_text", "n_shingles").checkpoint())
     picked = docs.sparkSession.sparkContext.broadcast(hash_filter(left, "_text"))
     sets = (docs.select(F.xxhash64(text).alias("_text"), text).mapInArrow(arrays, "_text long, shingles binary")
             .dropDuplicates(["_text"]))

@@ -99,3 +99,20 @@ def test_bitmaps_rule_out_no_similar_pair():
     hit = ngram_join.possible_partners(np.array([len(x) for x in sets]), maps, np.zeros(len(sets), int))
     similar = [any(i != j and len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
     assert all(hit[np.array(similar)]) and not all(hit)
+
+
+def test_shingles_of_a_text_are_sent_once(spark, monkeypatch):
+    """Near copies share many shingles, and so many groups, but each is compared in one place."""
+    rng = random.Random(8)
+    rows = []
+    for _ in range(6):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        rows += [(len(rows) + i, edited(words, rng, 0.01)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tiled, tiles = [], ngram_join.tiles
+    monkeypatch.setattr(ngram_join, "tiles", lambda members, size: tiled.append(members) or tiles(members, size))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_near_copies(docs).collect()}
+    assert found == plain_components(rows)
+    screened, compared = tiled
+    assert screened.count() > screened.select("set").distinct().count()
+    assert compared.count() == compared.select("set").distinct().count()
