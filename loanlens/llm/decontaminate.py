@@ -24,6 +24,7 @@ import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -311,38 +312,43 @@ def find_words(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
 
-def word_weights(docs: DataFrame, place: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the words at each of ``size`` places, and in how many documents they occur. Words beyond the last place aren't counted."""
+def word_weights(docs: DataFrame, *places: tuple[Callable[[np.ndarray], np.ndarray], int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Weights of the words at each place, and in how many documents they occur, for each way of placing words and its number of
+    places. Words beyond the last place aren't counted. One pass over the documents serves all ways."""
+    starts = np.cumsum([0, *(size for _, size in places)])
+
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        found = np.zeros(size + 1)
+        found = np.zeros(starts[-1] + 1)
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = words(part.column("text"))
-                at, owner = place(hashes), np.repeat(np.arange(part.num_rows), np.diff(first))
-                pairs = np.sort((owner * size + at)[at < size])
-                found[:-1] += np.bincount(pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]] % size, minlength=size)
+                owner = np.repeat(np.arange(part.num_rows), np.diff(first))
+                for (place, size), start in zip(places, starts):
+                    at = place(hashes)
+                    pairs = np.sort((owner * size + at)[at < size])
+                    found[start:start + size] += np.bincount(pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]] % size, minlength=size)
                 found[-1] += part.num_rows
         return found
 
-    found = add_up(docs, count, size + 1)
-    return np.log((found[-1] + 1) / (found[:-1] + 0.5)).clip(0.01), found[:-1]
+    found = add_up(docs, count, starts[-1] + 1)
+    return [(np.log((found[-1] + 1) / (part + 0.5)).clip(0.01), part) for part in np.split(found[:-1], starts[1:-1])]
 
 
-def read_corpus(docs: DataFrame) -> Corpus:
-    """Weigh the words and find the latent space of all passages.
+def read_corpus(docs: DataFrame, vocabulary: np.ndarray) -> tuple[Corpus, np.ndarray]:
+    """Weigh the words and find the latent space of all passages. The exact weights of a vocabulary come with it.
 
     With ``A`` for the weighted passages, each of length one, and random directions ``G``, tasks add up ``A' A G`` over their
     passages. The strongest directions of ``A`` follow from these sums alone (Nystrom's method), so one pass is enough. The sums
     are as large as the space whatever a task reads, so there is one task for each core.
     """
-    weights, frequency = word_weights(docs, slot, SLOTS)
+    (weights, frequency), (exact, _) = word_weights(docs, (slot, SLOTS), (functools.partial(find_words, vocabulary), len(vocabulary)))
     # Words of a single document have no company to be known by.
     known = np.argsort(-frequency, kind="stable")[:KNOWN]
     known = known[frequency[known] > 1]
     rows = np.full(SLOTS, len(known), np.int32)
     rows[known] = np.arange(len(known))
     if not len(known):
-        return Corpus(weights, rows, np.zeros((1, 1), np.float32), np.zeros((1, 1), np.float32))
+        return Corpus(weights, rows, np.zeros((1, 1), np.float32), np.zeros((1, 1), np.float32)), exact
     weight = np.append(weights[known], 0)[:, None].astype(np.float32)
     random = np.linalg.qr(np.random.default_rng(42).normal(size=(len(known), min(SKETCH, len(known)))))[0]
     directions = np.vstack([random, np.zeros((1, random.shape[1]))]).astype(np.float32) * weight
@@ -377,7 +383,7 @@ def read_corpus(docs: DataFrame) -> Corpus:
     basis = np.vstack([left[:, :RANK], np.zeros((1, min(RANK, left.shape[1])))])
     direction = basis * strength[:RANK]
     direction /= np.maximum(np.linalg.norm(direction, axis=1, keepdims=True), 1e-12)
-    return Corpus(weights, rows, (basis * weight).astype(np.float32), direction.astype(np.float32))
+    return Corpus(weights, rows, (basis * weight).astype(np.float32), direction.astype(np.float32)), exact
 
 
 def group_passages(passages: list[np.ndarray], owner: np.ndarray, weights: np.ndarray) -> Group:
@@ -392,15 +398,10 @@ def group_passages(passages: list[np.ndarray], owner: np.ndarray, weights: np.nd
     return Group(rows, (matrix * np.append(weights[known], 0)[:, None] / norm).astype(np.float32), norm, owner)
 
 
-def build_index(docs: DataFrame, corpus: Corpus, benchmark: DataFrame, text: str, item: str) -> Index | None:
-    """Index a block of items; None if none of them has a word."""
-    rows = benchmark.select(item, text).toPandas()
+def build_index(corpus: Corpus, rows: pd.DataFrame, vocabulary: np.ndarray, weights: np.ndarray, text: str, item: str) -> Index:
+    """Index a block of items, given its words and their weights."""
     hashes, first = words(pa.array(rows[text], pa.string()))
     full = np.flatnonzero(np.diff(first))
-    if not len(full):
-        return None
-    vocabulary = np.unique(hashes)
-    weights, _ = word_weights(docs, functools.partial(find_words, vocabulary), len(vocabulary))
     weights = np.append(weights, np.median(weights))
     items = [hashes[first[i]:first[i + 1]] for i in full]
     last = [[x for x in SENTENCE_END.split(rows[text][i]) if re.search(r"[^\W_]", x)] for i in full]
@@ -425,12 +426,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     n_blocks = -(-(benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
     schema = docs.select(key).schema.add(item, benchmark.schema[item].dataType).add("cosine", "double").add("common", "double")
     out = docs.sparkSession.createDataFrame([], schema)
-    corpus = read_corpus(docs) if n_blocks else None
+    corpus = None
     for k in range(n_blocks):
         block = benchmark if n_blocks == 1 else benchmark.where(F.pmod(F.xxhash64(item, "text"), F.lit(n_blocks)) == k)
-        index = build_index(docs, corpus, block, "text", item)
-        if index is None:
+        rows = block.select(item, "text").toPandas()
+        vocabulary = np.unique(words(pa.array(rows["text"], pa.string()))[0])
+        if not len(vocabulary):
             continue
+        if corpus is None:
+            corpus, weights = read_corpus(docs, vocabulary)
+        else:
+            weights = word_weights(docs, (functools.partial(find_words, vocabulary), len(vocabulary)))[0][0]
+        index = build_index(corpus, rows, vocabulary, weights, "text", item)
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -232,3 +232,14 @@ def test_a_text_is_no_evidence_for_its_own_host(spark):
     out = {r.id: r for r in language.identify(spark.createDataFrame(rows, schema), names, shares).collect()}
     assert len({round(out[i].probability, 12) for i in (0, 1, 2)}) == 1 and out[4].language == "yy"
     assert all((out[i].own, out[i].everything, out[i].suffix, out[i].joint, out[i].row, out[i].host) == (i, 1, 2, "j", 3, r[2]) for i, r in enumerate(rows))
+
+
+def test_words_of_documents_and_items_are_counted_together(spark, monkeypatch):
+    """One pass weighs all words and one finds the latent space, before the search itself."""
+    passes, add_up = [], decontaminate.add_up
+    monkeypatch.setattr(decontaminate, "add_up", lambda docs, work, size: passes.append(size) or add_up(docs, work, size))
+    item = "which river runs through the old town and under nine stone bridges before it meets the sea"
+    docs = spark.createDataFrame([(1, f"they asked {item} again"), (2, "nothing of the kind was said here"), (3, None)], "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)]
+    assert len(passes) == 2
